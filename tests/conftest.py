@@ -24,10 +24,8 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session(cores=4, shuffle_partitions=8, app="verdant-tests")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        scratch = tempfile.mkdtemp(prefix="verdant-tests-")
-        session.sparkContext.setCheckpointDir(scratch)
-        session.conf.set("spark.checkpoint.dir", scratch)
+    if not session.sparkContext.getConf().get("spark.checkpoint.dir", None):
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="verdant-tests-"))
     yield session
 
 

@@ -52,13 +52,19 @@ def sensor_history(readings: DataFrame) -> DataFrame:
 _DASHBOARD_COLUMNS = ["temperature", "humidity", "air_quality", "weight"]
 
 
+def top_per_device(rows: DataFrame, k: int = DASHBOARD_SIZE) -> DataFrame:
+    """The ``k`` rows of each device with the latest ``ts`` (ties to the higher reading id), ranked."""
+    w = Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
+    return rows.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+
+
+DASHBOARD_COLUMNS = ["device_id", "rank", "reading_id", "ts", *_DASHBOARD_COLUMNS, "carbon_index"]
+
+
 def recent_sensor_readings(readings: DataFrame, k: int = DASHBOARD_SIZE) -> DataFrame:
     """The ``k`` newest readings of each device by event time; rank 1 is the newest."""
-    w = Window.partitionBy("device_id").orderBy(F.col("ts").desc(), F.col("reading_id").desc())
-    ranked = readings.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select(
-        "device_id", "rank", "reading_id", "ts", *_DASHBOARD_COLUMNS, carbon_index().alias("carbon_index")
-    )
+    rows = readings.select("device_id", "reading_id", "ts", *_DASHBOARD_COLUMNS, carbon_index().alias("carbon_index"))
+    return top_per_device(rows, k).select(*DASHBOARD_COLUMNS)
 
 
 def latest_sensor_snapshot(readings: DataFrame) -> DataFrame:

@@ -249,3 +249,47 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """All members ranked by score."""
     events, members = _tables(spark, data_dir, "challenge_events", "members")
     return community.leaderboard(community.challenge_scores(events, members), members)
+
+
+def merge_member_scores(spark: SparkSession, members: DataFrame, events: DataFrame, target: str) -> DataFrame:
+    """Fold challenge events into the member table so each event counts once, across reruns.
+
+    Applied event ids are kept in ``<target>/applied_events``; only events not yet
+    there (and of stored members) are appended. The merged member table is then
+    rebuilt from the stored members and the applied log, so applying the same
+    events again, or in several batches, gives the same table. ``updated_at``
+    moves to the latest arrival of the member's applied events when that is later.
+    """
+    known = events.join(members.select("member_id"), "member_id", "left_semi")
+    applied_path = f"{target}/applied_events"
+    try:
+        applied = spark.read.parquet(applied_path)
+        fresh = known.join(applied.select("event_id"), "event_id", "left_anti")
+    except Exception as err:
+        if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
+            raise
+        fresh = known
+    fresh.select("event_id", "member_id", "ts", "received_at").write.mode("append").parquet(applied_path)
+    community.unknown_member_events(events, members).write.mode("overwrite").parquet(f"{target}/rejects")
+
+    per_member = spark.read.parquet(applied_path).groupBy("member_id").agg(
+        F.count(F.lit(1)).alias("_points"), F.max("received_at").alias("_last")
+    )
+    merged = members.join(per_member, "member_id", "left").select(
+        "member_id",
+        "org_id",
+        "name",
+        (F.col("green_score") + F.coalesce(F.col("_points"), F.lit(0))).alias("green_score"),
+        "created_at",
+        F.when(F.col("_last").isNull(), F.col("updated_at"))
+        .otherwise(F.greatest(F.col("updated_at"), F.col("_last")))
+        .alias("updated_at"),
+    )
+    merged.write.mode("overwrite").parquet(f"{target}/members")
+    return spark.read.parquet(f"{target}/members")
+
+
+def member_score_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upsert challenge points into the published member table; reruns change nothing."""
+    events, members = _tables(spark, data_dir, "challenge_events", "members")
+    return merge_member_scores(spark, members, events, store_dir(spark, data_dir, "member_score_merge"))

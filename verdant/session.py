@@ -38,18 +38,20 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "verda
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    Jobs cut lineage and publish tables below it. When the session names no such
-    folder (a local run), one is chosen under the session's warehouse folder and
-    registered as the checkpoint folder, so later calls agree.
+    Jobs cut lineage and publish tables below it. A folder registered with
+    ``setCheckpointDir`` is used when the setting is absent. When the session
+    names neither (a local run), one is chosen under the session's warehouse
+    folder and registered as the checkpoint folder, so later calls agree.
     """
-    configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if not configured and sc.getCheckpointDir():
+        configured = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_verdant_checkpoints"
-        spark.sparkContext.setCheckpointDir(configured)
-        spark.conf.set("spark.checkpoint.dir", configured)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
     return configured.rstrip("/")
 
 
