@@ -5,6 +5,7 @@ from verdant.functions.text import (
     decimal_or_null,
     is_decimal,
     leading_number,
+    select_where,
     strip_ws,
 )
 from verdant.functions.calendar import (
@@ -22,6 +23,7 @@ __all__ = [
     "leading_number",
     "month_start",
     "parse_wallclock",
+    "select_where",
     "strip_ws",
     "utc_date",
 ]

@@ -11,31 +11,41 @@ from pyspark.sql import functions as F
 
 from verdant.functions.text import strip_ws
 
-# Accepted wall-clock layouts, with the rewrite of each into ISO "yyyy-MM-dd HH:mm:ss".
-# Formats: yyyy-MM-dd HH:mm:ss, yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm, yyyy-MM-dd,
-# MM/dd/yyyy HH:mm:ss, MM/dd/yyyy HH:mm, MM/dd/yyyy.
-WALLCLOCK_LAYOUTS = [
-    (r"^(\d{4}-\d{2}-\d{2})[ T](\d{2}:\d{2}:\d{2})$", "$1 $2"),
-    (r"^(\d{4}-\d{2}-\d{2}) (\d{2}:\d{2})$", "$1 $2:00"),
-    (r"^(\d{4}-\d{2}-\d{2})$", "$1 00:00:00"),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2}:\d{2})$", "$3-$1-$2 $4"),
-    (r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}:\d{2})$", "$3-$1-$2 $4:00"),
-    (r"^(\d{2})/(\d{2})/(\d{4})$", "$3-$1-$2 00:00:00"),
-]
+# Accepted wall-clock layouts (checked on the trimmed text) and how each is rewritten
+# to ISO "yyyy-MM-dd HH:mm:ss" before a strict cast. Formats: yyyy-MM-dd HH:mm:ss,
+# yyyy-MM-ddTHH:mm:ss, yyyy-MM-dd HH:mm, yyyy-MM-dd, MM/dd/yyyy HH:mm:ss,
+# MM/dd/yyyy HH:mm, MM/dd/yyyy.
+_ISO_SECONDS = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:[0-5]\d$"
+_ISO_MINUTES = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}$"
+_ISO_DATE = r"^\d{4}-\d{2}-\d{2}$"
+_US_SECONDS = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}:[0-5]\d$"
+_US_MINUTES = r"^\d{2}/\d{2}/\d{4} \d{2}:\d{2}$"
+_US_DATE = r"^\d{2}/\d{2}/\d{4}$"
 
 
 def parse_wallclock(c: Column) -> Column:
     """Parse a trimmed wall-clock text in one of the accepted layouts to ``timestamp_ntz``.
 
-    Null when the text has another shape or names no real calendar time
-    (such as February 30 or hour 25).
+    Null when the text has another shape or names no real calendar time (such as
+    February 30 or hour 25): the rewritten ISO text goes through a strict cast.
+    The text is trimmed once and each layout costs one pattern test, so the
+    common layout is decided by the first test.
     """
     t = strip_ws(c)
-    iso = F
-    for pattern, rewrite in WALLCLOCK_LAYOUTS:
-        iso = iso.when(t.rlike(pattern), F.regexp_replace(t, pattern, rewrite))
-    seconds_ok = F.substring(iso, 18, 2).try_cast("int") < 60
-    return F.when(seconds_ok, iso.try_cast("timestamp_ntz"))
+
+    def sub(pos: int, n: int) -> Column:
+        return F.substring(t, pos, n)
+
+    us_date = F.concat(sub(7, 4), F.lit("-"), sub(1, 2), F.lit("-"), sub(4, 2))
+    iso = (
+        F.when(t.rlike(_ISO_SECONDS), F.concat(sub(1, 10), F.lit(" "), sub(12, 8)))
+        .when(t.rlike(_ISO_MINUTES), F.concat(t, F.lit(":00")))
+        .when(t.rlike(_ISO_DATE), F.concat(t, F.lit(" 00:00:00")))
+        .when(t.rlike(_US_SECONDS), F.concat(us_date, F.lit(" "), sub(12, 8)))
+        .when(t.rlike(_US_MINUTES), F.concat(us_date, F.lit(" "), sub(12, 5), F.lit(":00")))
+        .when(t.rlike(_US_DATE), F.concat(us_date, F.lit(" 00:00:00")))
+    )
+    return iso.try_cast("timestamp_ntz")
 
 
 def month_start(date_col: Column) -> Column:

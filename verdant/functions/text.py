@@ -11,7 +11,9 @@ Two rules exist:
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Grammar of a decimal number: sign, digits, optional fraction, optional exponent.
@@ -22,9 +24,13 @@ _LEADING_DECIMAL = r"^\s*(" + DECIMAL_PATTERN + ")"
 _INFINITY = float("inf")
 
 
+# White space removed around values: space, tab, line feed, vertical tab, form feed, carriage return.
+WHITE_SPACE = " \t\n\x0b\f\r"
+
+
 def strip_ws(c: Column) -> Column:
     """Remove leading and trailing white space of any kind (spaces, tabs, breaks)."""
-    return F.regexp_replace(c, r"^\s+|\s+$", "")
+    return F.btrim(c, F.lit(WHITE_SPACE))
 
 
 def is_decimal(c: Column) -> Column:
@@ -32,14 +38,15 @@ def is_decimal(c: Column) -> Column:
     return F.coalesce(strip_ws(c).rlike(_FULL_DECIMAL), F.lit(False))
 
 
-def _finite(x: Column) -> Column:
-    return F.when(F.abs(x) < F.lit(_INFINITY), x)
-
-
 def decimal_or_null(c: Column) -> Column:
-    """The finite value of a decimal text, else null (blank, words, NaN, overflow)."""
+    """The finite value of a decimal text, else null (blank, words, NaN, overflow).
+
+    The pattern admits only finite notation; a value too large for a double
+    casts to infinity and is mapped to null by ``nullif``.
+    """
     t = strip_ws(c)
-    return _finite(F.when(t.rlike(_FULL_DECIMAL), t.try_cast("double")))
+    value = F.when(t.rlike(_FULL_DECIMAL), t.try_cast("double"))
+    return F.nullif(F.nullif(value, F.lit(_INFINITY)), F.lit(-_INFINITY))
 
 
 def leading_number(c: Column, default: float | None = 0.0) -> Column:
@@ -47,3 +54,15 @@ def leading_number(c: Column, default: float | None = 0.0) -> Column:
     prefix = F.regexp_extract(c, _LEADING_DECIMAL, 1)
     value = F.when(prefix != "", prefix.try_cast("double"))
     return F.coalesce(value, F.lit(default)) if default is not None else value
+
+
+def select_where(df: DataFrame, columns: list[Column], keep: Callable[[Column], Column]) -> DataFrame:
+    """``select(columns)`` restricted to rows where ``keep(row)`` holds, each column computed once.
+
+    A filter on computed columns is pushed below the projection by the
+    optimizer, so an expensive parse would run twice: once to test the row and
+    once to output it. Building the row as a one-element array and dropping it
+    with a higher-order ``filter`` keeps a single evaluation per row.
+    """
+    row = F.struct(*columns)
+    return df.select(F.inline(F.filter(F.array(row), keep)))

@@ -13,7 +13,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions import calendar_parts, decimal_or_null, month_start, parse_wallclock
+from verdant.functions import calendar_parts, decimal_or_null, month_start, parse_wallclock, select_where
 from verdant.operators.ranking import sequence_number
 
 SERIES = "meter_id"
@@ -31,9 +31,15 @@ def parse_readings(raw: DataFrame) -> DataFrame:
 
 def clean_readings(raw: DataFrame) -> DataFrame:
     """Valid readings: ``meter_id, ts, consumption, upload_id``; invalid rows dropped."""
-    parsed = parse_readings(raw)
-    return parsed.where(F.col("ts").isNotNull() & F.col("consumption").isNotNull()).select(
-        "meter_id", "ts", "consumption", "upload_id"
+    return select_where(
+        raw,
+        [
+            F.col("meter_id"),
+            parse_wallclock(F.col("reading_time")).alias("ts"),
+            decimal_or_null(F.col("kiloliters")).alias("consumption"),
+            F.col("upload_id"),
+        ],
+        lambda r: r["ts"].isNotNull() & r["consumption"].isNotNull(),
     )
 
 

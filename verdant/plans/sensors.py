@@ -106,7 +106,7 @@ def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sensor_posts.accepted_readings(parsed_posts(spark, data_dir))
+    return sensor_posts.accepted_posts(read_table(spark, data_dir, "sensor_posts"))
 
 
 def ingest_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:

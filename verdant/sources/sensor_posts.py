@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions import decimal_or_null, is_decimal, strip_ws
+from verdant.functions import decimal_or_null, is_decimal, select_where, strip_ws
 
 MEASURES = [
     "temperature",
@@ -79,8 +79,7 @@ def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
     return ts, ts.isNull()
 
 
-def parse_sensor_posts(posts: DataFrame) -> DataFrame:
-    """All posts with typed readings plus ``reason`` (null when the post is accepted)."""
+def _typed_columns(posts: DataFrame) -> tuple[DataFrame, list[Column]]:
     body = F.try_parse_json(F.col("body"))
     with_body = posts.select("post_id", "device_id", "received_at", body.alias("_v"))
     is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
@@ -97,14 +96,20 @@ def parse_sensor_posts(posts: DataFrame) -> DataFrame:
         .when(bad_value, F.lit("bad_value"))
         .when(bad_ts, F.lit("bad_timestamp"))
     )
-    return with_body.select(
+    return with_body, [
         F.col("post_id").alias("reading_id"),
-        "device_id",
+        F.col("device_id"),
         *[columns[m].alias(m) for m in MEASURES],
         ts.alias("ts"),
-        "received_at",
+        F.col("received_at"),
         reason.alias("reason"),
-    )
+    ]
+
+
+def parse_sensor_posts(posts: DataFrame) -> DataFrame:
+    """All posts with typed readings plus ``reason`` (null when the post is accepted)."""
+    with_body, columns = _typed_columns(posts)
+    return with_body.select(*columns)
 
 
 def accepted_readings(parsed: DataFrame) -> DataFrame:
@@ -113,3 +118,10 @@ def accepted_readings(parsed: DataFrame) -> DataFrame:
 
 def rejected_posts(parsed: DataFrame) -> DataFrame:
     return parsed.where(F.col("reason").isNotNull()).select(F.col("reading_id").alias("post_id"), "reason")
+
+
+def accepted_posts(posts: DataFrame) -> DataFrame:
+    """Typed readings of accepted posts, each body parsed once."""
+    with_body, columns = _typed_columns(posts)
+    kept = select_where(with_body, columns, lambda r: r["reason"].isNull())
+    return kept.select(*READING_COLUMNS)
