@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tests.compare import assert_same
-from verdant.plans import meter_sql, meters
+from verdant.plans import loads, meter_sql, meters, models
 
 CASES = [
     ("clean_readings", meters.clean_readings, meter_sql.CLEAN_READINGS_SQL),
@@ -43,6 +43,12 @@ CASES = [
     ("forecast_summary", meters.forecast_summary, meter_sql.FORECAST_SUMMARY_SQL),
     ("forecast_band", meters.forecast_band, meter_sql.FORECAST_BAND_SQL),
     ("trend_residuals", meters.trend_residuals, meter_sql.TREND_RESIDUALS_SQL),
+    ("standardize_monthly", models.standardize_monthly, meter_sql.STANDARDIZE_MONTHLY_SQL),
+    ("training_sequences", models.training_sequences, meter_sql.TRAINING_SEQUENCES_SQL),
+    ("latest_sequence", models.latest_sequence, meter_sql.LATEST_SEQUENCE_SQL),
+    ("training_split", models.training_split, meter_sql.TRAINING_SPLIT_SQL),
+    ("meter_history_load", loads.meter_history_load, meter_sql.METER_HISTORY_SQL),
+    ("table_roundtrip", loads.table_roundtrip, meter_sql.CALENDAR_FEATURES_SQL),
 ]
 
 

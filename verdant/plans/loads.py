@@ -8,52 +8,51 @@ from pyspark.sql import functions as F
 from verdant.functions import calendar_parts
 from verdant.operators import readings
 from verdant.plans.meters import raw_readings
-from verdant.session import store_dir
+from verdant.plans.publish import replace_by_key
+from verdant.session import shared_dir, store_dir
 
 READINGS_COLUMNS = ["upload_id", "meter_id", "ts", "consumption", "date", "hour", "month", "year", "day_of_week"]
 
 
-def _overwrite_partitions(df: DataFrame, path: str, *cols: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*cols).parquet(path)
-
-
 def load_meter_history(raw: DataFrame, target: str) -> None:
     """Write valid readings, quarantined rows and a batch log below ``target``.
 
-    Readings are partitioned by ``year``, ``month`` and ``upload_id``; the
-    quarantine and the batch log by ``upload_id``. Every write replaces exactly the
-    partitions of the batches it holds (dynamic partition overwrite, committed
-    atomically per job), so loading a batch again, after a failure or a late
-    re-send, replaces that batch's rows instead of adding to them, and late
-    batches land in the months of their readings.
+    Readings are partitioned by ``year`` and ``month``, so late batches land in the
+    months of their readings and readers prune by month. Each write replaces the
+    rows of the batches (``upload_id``) it holds and leaves other batches alone
+    (``replace_by_key``), so loading a batch again, after a failure or a late
+    re-send, replaces that batch's rows instead of adding to them. The quarantine
+    and the batch log are keyed the same way.
     """
+    shared_dir(raw.sparkSession)
     parsed = readings.parse_readings(raw)
     ok = F.col("ts").isNotNull() & F.col("consumption").isNotNull()
     valid = parsed.where(ok).select("upload_id", "meter_id", "ts", "consumption").withColumns(
         calendar_parts(F.col("ts"))
     )
-    _overwrite_partitions(valid, f"{target}/readings", "year", "month", "upload_id")
+    replace_by_key(valid, f"{target}/readings", "upload_id", ["year", "month"])
 
     reason = F.when(F.col("ts").isNull() & F.col("consumption").isNull(), F.lit("bad_time_and_value")).when(
         F.col("ts").isNull(), F.lit("bad_time")
     ).otherwise(F.lit("bad_value"))
     quarantine = parsed.where(~ok).select(
-        "upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at", reason.alias("reason")
+        "upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at", reason.alias("reason"),
+        F.year("loaded_at").alias("load_year"),
     )
-    _overwrite_partitions(quarantine, f"{target}/quarantine", "upload_id")
+    replace_by_key(quarantine, f"{target}/quarantine", "upload_id", ["load_year"])
 
     batches = parsed.groupBy("upload_id").agg(
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(ok).alias("rows_kept"),
         F.max("loaded_at").alias("loaded_at"),
-    )
-    _overwrite_partitions(batches, f"{target}/batches", "upload_id")
+    ).withColumn("load_year", F.year("loaded_at"))
+    replace_by_key(batches, f"{target}/batches", "upload_id", ["load_year"])
 
 
 def read_meter_history(spark: SparkSession, target: str) -> DataFrame:
     table = spark.read.parquet(f"{target}/readings")
     return table.select(
-        F.col("upload_id").cast("bigint"),
+        "upload_id",
         "meter_id",
         "ts",
         "consumption",
@@ -70,3 +69,19 @@ def meter_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     target = store_dir(spark, data_dir, "meter_history_load")
     load_meter_history(raw_readings(spark, data_dir), target)
     return read_meter_history(spark, target)
+
+
+def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid readings with calendar parts written as a table partitioned by year and month, then read back.
+
+    The write replaces the whole table; readers then prune partitions by year and
+    month. The result read back equals the readings written.
+    """
+    target = store_dir(spark, data_dir, "table_roundtrip")
+    valid = readings.calendar_features(readings.clean_readings(raw_readings(spark, data_dir)))
+    valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target}/readings")
+    back = spark.read.parquet(f"{target}/readings")
+    return back.select(
+        "meter_id", "ts", "consumption", "date", "hour",
+        F.col("month").cast("int"), F.col("year").cast("int"), "day_of_week",
+    )

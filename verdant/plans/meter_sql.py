@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB dialect) for the meter jobs, over the raw ``meter_readings`` table.
 
-Each constant states, in plain SQL, what the matching job in ``verdant.plans.meters``
-or ``verdant.plans.forecasts`` returns. The test suite runs both and compares them.
+Each constant states, in plain SQL, what the matching job in ``verdant.plans.meters``,
+``verdant.plans.models`` or ``verdant.plans.loads`` returns. The test suite runs both and compares them.
 The SQL is written for clarity, not speed; it is not used by the jobs.
 """
 
@@ -166,6 +166,12 @@ SELECT meter_id, ts, consumption, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INT
        CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week
 FROM valid"""
 
+METER_HISTORY_SQL = _with(VALID_CTE) + """
+SELECT upload_id, meter_id, ts, consumption, CAST(ts AS DATE) AS date, CAST(hour(ts) AS INTEGER) AS hour,
+       CAST(month(ts) AS INTEGER) AS month, CAST(year(ts) AS INTEGER) AS year,
+       CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week
+FROM valid"""
+
 MONTHLY_TOTALS_SQL = _BASE + "SELECT meter_id, month_start, total, readings FROM monthly"
 
 SPIKE_ALERTS_SQL = _with(VALID_CTE, MONTHLY_CTE, SPIKES_CTE) + "SELECT * FROM spikes"

@@ -128,3 +128,24 @@ def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         return spark.createDataFrame([], MODEL_FORECAST_SCHEMA)
     fitted, scaler = stored
     return model.model_forecast(monthly(spark, data_dir), fitted, scaler)
+
+
+def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the fitted forecaster and scaler, load them back, and score the training samples with both.
+
+    Returns ``meter_id, month_start, label, fitted, loaded``: predictions of the
+    model in memory and of the model read back, which must be equal.
+    """
+    paths = _paths(spark, data_dir)
+    samples = model.eligible_samples(monthly(spark, data_dir)).checkpoint()
+    fitted = _fit(samples)
+    if fitted is None:
+        return spark.createDataFrame(
+            [], "meter_id bigint, month_start date, label double, fitted double, loaded double"
+        )
+    fitted.write().overwrite().save(paths["model"] + "_roundtrip")
+    loaded = PipelineModel.load(paths["model"] + "_roundtrip")
+    keys = ["meter_id", "month_start"]
+    before = fitted.transform(samples).select(*keys, "label", F.col("prediction").alias("fitted"))
+    after = loaded.transform(samples).select(*keys, F.col("prediction").alias("loaded"))
+    return before.join(after, keys)

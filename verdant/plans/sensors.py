@@ -110,25 +110,25 @@ def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings of every accepted post.
+    """Typed readings of every accepted post, as held by the published readings table.
 
-    Rejected posts are written with their reason; accepted readings are appended
-    to the readings table, skipping reading ids it already holds, so a rerun adds
-    nothing.
+    Posts are parsed once (persisted for the two outputs). Rejected posts are
+    written with their reason; accepted readings are appended to the readings
+    table, skipping reading ids it already holds, so a rerun adds nothing.
     """
-    parsed = parsed_posts(spark, data_dir)
     target = store_dir(spark, data_dir, "ingest_sensor_json")
+    parsed = parsed_posts(spark, data_dir).persist()
     sensor_posts.rejected_posts(parsed).write.mode("overwrite").parquet(f"{target}/rejected_posts")
-    readings = sensor_posts.accepted_readings(parsed)
-    fresh = readings
+    fresh = sensor_posts.accepted_readings(parsed)
     try:
         held = spark.read.parquet(f"{target}/readings").select("reading_id")
-        fresh = readings.join(held, "reading_id", "left_anti")
+        fresh = fresh.join(held, "reading_id", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
     fresh.write.mode("append").parquet(f"{target}/readings")
-    return readings
+    parsed.unpersist()
+    return spark.read.parquet(f"{target}/readings").select(*sensor_posts.READING_COLUMNS)
 
 
 def sensor_footprint(spark: SparkSession, data_dir: str) -> DataFrame:

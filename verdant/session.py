@@ -56,6 +56,10 @@ def shared_dir(spark: SparkSession) -> str:
     return configured.rstrip("/")
 
 
+# Version of the layout of published tables; a new layout is written beside, never over, an old one.
+STORE_LAYOUT = "v2"
+
+
 def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     """Folder of one job's published tables for one input data folder.
 
@@ -63,5 +67,5 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     over the same input finds its own earlier output and can stay idempotent.
     """
     source_key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return f"{shared_dir(spark)}/verdant/{source_key}/{job}"
+    return f"{shared_dir(spark)}/verdant/{STORE_LAYOUT}/{source_key}/{job}"
 

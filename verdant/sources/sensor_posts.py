@@ -1,10 +1,13 @@
 """Typed sensor readings from posted JSON bodies.
 
-Bodies are parsed once into Spark's ``variant`` type. Each measure is then read
-by its JSON type: numbers as they are, strings only when their trimmed text is
-blank (null) or a decimal number, anything else rejects the post. A missing
-timestamp defaults to the arrival time; ISO-8601 text needs ``Z`` or an offset;
-a number is epoch milliseconds.
+Bodies are parsed once with ``from_json`` against a fixed schema. Measures are
+read as text: Spark's JSON reader gives a number its literal text and any other
+value (boolean, object, array) its JSON text, so one rule covers them all: null
+or absent gives null, blank text gives null, a decimal gives its value, and
+anything else rejects the post. Only ``timestamp`` keeps its JSON type (as a
+``variant``), because a number there means epoch milliseconds while text must be
+ISO-8601 with ``Z`` or an offset. A missing timestamp defaults to the arrival time.
+Bodies that are not JSON objects land in the corrupt-record column and are rejected.
 """
 
 from __future__ import annotations
@@ -30,67 +33,48 @@ READING_COLUMNS = ["reading_id", "device_id", *MEASURES, "ts", "received_at"]
 
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
+_CORRUPT = "_corrupt_body"
+BODY_SCHEMA = ", ".join([f"{m} string" for m in MEASURES] + ["timestamp variant", f"{_CORRUPT} string"])
 
 
-def _field(body: Column, name: str) -> Column:
-    return F.variant_get(body, f"$.{name}", "variant")
-
-
-def _kind(field: Column) -> Column:
-    return F.schema_of_variant(field)
-
-
-def _absent(field: Column) -> Column:
-    return field.isNull() | F.is_variant_null(field)
-
-
-def _measure(field: Column) -> tuple[Column, Column]:
-    """(value, bad) of one measure field."""
-    kind = _kind(field)
-    text = F.try_variant_get(field, "$", "string")
-    is_number = kind.rlike(_NUMERIC_KIND)
-    is_text = kind == "STRING"
-    blank_text = is_text & (strip_ws(text) == "")
-    value = (
-        F.when(_absent(field), F.lit(None).cast("double"))
-        .when(is_number, F.try_variant_get(field, "$", "double"))
-        .when(blank_text, F.lit(None).cast("double"))
-        .when(is_text, decimal_or_null(text))
-    )
-    bad = ~_absent(field) & ~is_number & ~blank_text & ~(is_text & is_decimal(text))
+def _measure(text: Column) -> tuple[Column, Column]:
+    """(value, bad) of one measure given as JSON text."""
+    blank = strip_ws(text) == ""
+    value = F.when(~blank, decimal_or_null(text))
+    bad = text.isNotNull() & ~blank & ~is_decimal(text)
     return value, bad
 
 
 def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
-    """(ts, bad) of the timestamp field."""
-    kind = _kind(field)
+    """(ts, bad) of the timestamp field, kept as a variant."""
+    absent = field.isNull() | F.is_variant_null(field)
+    kind = F.schema_of_variant(field)
     text = F.try_variant_get(field, "$", "string")
     is_number = kind.rlike(_NUMERIC_KIND)
     is_text = kind == "STRING"
     trimmed = strip_ws(text)
     iso = F.when(is_text & trimmed.rlike(_ISO_INSTANT), trimmed.try_cast("timestamp"))
     millis = F.try_variant_get(field, "$", "double")
-    from_number = F.when(is_number, F.timestamp_micros((millis * 1000).cast("long")))
     ts = (
-        F.when(_absent(field) | (is_text & (trimmed == "")), received_at)
-        .when(is_number, from_number)
+        F.when(absent | (is_text & (trimmed == "")), received_at)
+        .when(is_number, F.timestamp_micros((millis * 1000).cast("long")))
         .otherwise(iso)
     )
     return ts, ts.isNull()
 
 
 def _typed_columns(posts: DataFrame) -> tuple[DataFrame, list[Column]]:
-    body = F.try_parse_json(F.col("body"))
-    with_body = posts.select("post_id", "device_id", "received_at", body.alias("_v"))
-    is_object = F.coalesce(F.schema_of_variant("_v").startswith("OBJECT"), F.lit(False))
+    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    with_body = posts.select("post_id", "device_id", "received_at", parsed.alias("_j"))
+    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
 
     columns = {}
     bad_value = F.lit(False)
     for name in MEASURES:
-        value, bad = _measure(_field(F.col("_v"), name))
+        value, bad = _measure(F.col(f"_j.{name}"))
         columns[name] = value
         bad_value = bad_value | bad
-    ts, bad_ts = _timestamp(_field(F.col("_v"), "timestamp"), F.col("received_at"))
+    ts, bad_ts = _timestamp(F.col("_j.timestamp"), F.col("received_at"))
     reason = (
         F.when(~is_object, F.lit("bad_json"))
         .when(bad_value, F.lit("bad_value"))
