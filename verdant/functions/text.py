@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 # Grammar of a decimal number: sign, digits, optional fraction, optional exponent.
 DECIMAL_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
 
-_FULL_DECIMAL = "^" + DECIMAL_PATTERN + "$"
+FULL_DECIMAL_PATTERN = "^" + DECIMAL_PATTERN + "$"
 _LEADING_DECIMAL = r"^\s*(" + DECIMAL_PATTERN + ")"
 _INFINITY = float("inf")
 
@@ -35,7 +35,7 @@ def strip_ws(c: Column) -> Column:
 
 def is_decimal(c: Column) -> Column:
     """True when the trimmed text is a decimal number; false for null."""
-    return F.coalesce(strip_ws(c).rlike(_FULL_DECIMAL), F.lit(False))
+    return F.coalesce(strip_ws(c).rlike(FULL_DECIMAL_PATTERN), F.lit(False))
 
 
 def decimal_or_null(c: Column) -> Column:
@@ -45,7 +45,7 @@ def decimal_or_null(c: Column) -> Column:
     casts to infinity and is mapped to null by ``nullif``.
     """
     t = strip_ws(c)
-    value = F.when(t.rlike(_FULL_DECIMAL), t.try_cast("double"))
+    value = F.when(t.rlike(FULL_DECIMAL_PATTERN), t.try_cast("double"))
     return F.nullif(F.nullif(value, F.lit(_INFINITY)), F.lit(-_INFINITY))
 
 

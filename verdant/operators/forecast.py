@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.operators.readings import day_totals
+
 # Forecast constants: weights of the three latest months (oldest first), the trend
 # weight, the clip band around the latest month, the damping of the second month,
 # and the confidence values of each path.
@@ -162,8 +164,14 @@ def day_factor_arrays(valid: DataFrame) -> DataFrame:
     all observed day means; 1 for unseen days, for meters with 30 readings or
     fewer, and when that mean is 0.
     """
-    per_day = valid.groupBy("meter_id", F.dayofmonth("ts").alias("day")).agg(
-        F.avg("consumption").alias("day_mean"), F.count(F.lit(1)).alias("n_day")
+    return day_factor_arrays_from_days(day_totals(valid))
+
+
+def day_factor_arrays_from_days(days: DataFrame) -> DataFrame:
+    """``day_factor_arrays`` computed from per-date sums and counts (``readings.day_totals``)."""
+    per_day = days.groupBy("meter_id", F.dayofmonth("date").alias("day")).agg(
+        (F.sum("day_sum") / F.sum("day_readings")).alias("day_mean"),
+        F.sum("day_readings").alias("n_day"),
     )
     per_meter = per_day.groupBy("meter_id").agg(
         F.map_from_entries(F.collect_list(F.struct("day", "day_mean"))).alias("_means"),

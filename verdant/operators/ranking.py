@@ -7,6 +7,9 @@ band). Bucket sizes are counted with a partial aggregate, a running sum over the
 small count table gives each bucket its offset, and ``row_number`` runs only
 inside each bucket. The count table has one row per bucket, so adaptive execution
 can broadcast it when, and only when, its measured size allows.
+
+The count reads only the bucket columns of the input (partial aggregation, small
+shuffle); callers whose input is expensive to compute pass a materialised one.
 """
 
 from __future__ import annotations
@@ -31,8 +34,8 @@ def sequence_number(
     of a later one). ``partition_by`` columns may hold nulls, which form a group.
     """
     bucket_names = [b[0] for b in buckets]
-    with_buckets = df.withColumns({b[0]: b[1] for b in buckets})
     group = [*partition_by, *bucket_names]
+    with_buckets = df.withColumns({b[0]: b[1] for b in buckets})
 
     counts = with_buckets.groupBy(*group).agg(F.count(F.lit(1)).alias("_bucket_rows"))
     bucket_order = [F.col(n).asc_nulls_first() if asc else F.col(n).desc_nulls_last() for n, _, asc in buckets]

@@ -56,6 +56,22 @@ def monthly_totals(valid: DataFrame) -> DataFrame:
     )
 
 
+def day_totals(valid: DataFrame) -> DataFrame:
+    """Sum and count of readings per meter and date: a small base for monthly and day-of-month views."""
+    return valid.groupBy("meter_id", F.to_date("ts").alias("date")).agg(
+        F.sum("consumption").alias("day_sum"),
+        F.count(F.lit(1)).alias("day_readings"),
+    )
+
+
+def monthly_from_days(days: DataFrame) -> DataFrame:
+    """Monthly totals rolled up from ``day_totals``."""
+    return days.groupBy("meter_id", month_start(F.col("date")).alias("month_start")).agg(
+        F.sum("day_sum").alias("total"),
+        F.sum("day_readings").alias("readings"),
+    )
+
+
 def cleaning_report(raw: DataFrame) -> DataFrame:
     """Rows in and kept per load batch; ``warning`` when fewer than half survive."""
     parsed = parse_readings(raw)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.operators import community
-from verdant.session import store_dir
+from verdant.session import shared_dir, store_dir
 from verdant.sources.tables import read_table
 
 # Sign-ups replayed one at a time in request order, carrying the emails and keys taken so far.
@@ -246,9 +246,11 @@ def challenge_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All members ranked by score."""
+    """All members ranked by score (the per-member scores are materialised once for the ranking passes)."""
     events, members = _tables(spark, data_dir, "challenge_events", "members")
-    return community.leaderboard(community.challenge_scores(events, members), members)
+    shared_dir(spark)
+    scores = community.challenge_scores(events, members).checkpoint()
+    return community.leaderboard(scores, members)
 
 
 def merge_member_scores(spark: SparkSession, members: DataFrame, events: DataFrame, target: str) -> DataFrame:

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import forecast, readings
-from verdant.plans.meters import valid_readings
+from verdant.operators import forecast
+from verdant.plans.meters import forecast_inputs
 from verdant.session import store_dir
 
 CSV_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -49,15 +49,11 @@ def read_hourly_csv(spark: SparkSession, path: str) -> DataFrame:
     return back.select("meter_id", "horizon", "target_month", "Datetime", "AWU_kiloliters")
 
 
-def _daily_meta(valid: DataFrame) -> DataFrame:
-    fc = forecast.forecasts(readings.monthly_totals(valid))
-    return forecast.spread_daily(fc, forecast.day_factor_arrays(valid))
-
-
 def write_forecast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly forecasts of both horizons written as CSV files, returned as read back."""
     path = store_dir(spark, data_dir, "write_forecast_csv") + "/hourly"
-    daily = _daily_meta(valid_readings(spark, data_dir)).checkpoint()
+    m, factors = forecast_inputs(spark, data_dir)
+    daily = forecast.spread_daily(forecast.forecasts(m), factors).checkpoint()
     write_hourly_csv(_hourly_with_month(daily), path)
     return read_hourly_csv(spark, path)
 
@@ -69,10 +65,9 @@ def hourly_forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:
     short history; returns the monthly summary joined with the forecast band.
     """
     target = store_dir(spark, data_dir, "hourly_forecast_export")
-    valid = valid_readings(spark, data_dir)
-    m = readings.monthly_totals(valid).checkpoint()
+    m, factors = forecast_inputs(spark, data_dir)
     fc = forecast.forecasts(m)
-    daily = forecast.spread_daily(fc, forecast.day_factor_arrays(valid)).checkpoint()
+    daily = forecast.spread_daily(fc, factors).checkpoint()
 
     write_hourly_csv(_hourly_with_month(daily), f"{target}/hourly")
     daily.select("meter_id", "horizon", "target_month", "date", "value").write.mode("overwrite").parquet(

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.operators import alerts, consumption, forecast, readings
+from verdant.session import shared_dir
 from verdant.sources.tables import read_table
 
 
@@ -24,6 +25,31 @@ def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.monthly_totals(valid_readings(spark, data_dir))
 
 
+def materialised(spark: SparkSession, df: DataFrame) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read from there.
+
+    Used for small intermediates (monthly totals, per-day or per-hour sums) that
+    several branches of one job read: the raw readings are then scanned and
+    parsed once per job instead of once per branch, and lineage is cut.
+    """
+    shared_dir(spark)
+    return df.checkpoint()
+
+
+def monthly_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialised(spark, monthly(spark, data_dir))
+
+
+def days_once(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialised(spark, readings.day_totals(valid_readings(spark, data_dir)))
+
+
+def forecast_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    """(monthly totals, day-of-month factor arrays), both rolled up from one per-day aggregate."""
+    days = days_once(spark, data_dir)
+    return readings.monthly_from_days(days), forecast.day_factor_arrays_from_days(days)
+
+
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Valid readings with parsed wall-clock time and value."""
     return valid_readings(spark, data_dir)
@@ -94,7 +120,8 @@ def day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals and date ranges per meter, by month and overall."""
-    return consumption.period_stats(valid_readings(spark, data_dir))
+    months = materialised(spark, consumption.period_months(valid_readings(spark, data_dir)))
+    return consumption.period_stats_from_months(months)
 
 
 def water_co2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +146,8 @@ def monthly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def meter_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """One dashboard row per meter and month."""
-    return consumption.meter_month_report(valid_readings(spark, data_dir))
+    hours = materialised(spark, consumption.hour_sums(valid_readings(spark, data_dir)))
+    return consumption.meter_month_report_from_hours(hours)
 
 
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,12 +167,12 @@ def high_usage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def leakage_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """All leak alerts per meter, numbered."""
-    return alerts.leakage_alerts(monthly(spark, data_dir))
+    return alerts.leakage_alerts(monthly_once(spark, data_dir))
 
 
 def alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alert count and status label per meter."""
-    return alerts.alert_status(monthly(spark, data_dir))
+    return alerts.alert_status(monthly_once(spark, data_dir))
 
 
 def recent_months(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,7 +202,7 @@ def month_after_next_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def actual_and_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly history with forecast months appended."""
-    return forecast.actual_and_forecast(monthly(spark, data_dir))
+    return forecast.actual_and_forecast(monthly_once(spark, data_dir))
 
 
 def day_of_month_factors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -184,8 +212,7 @@ def day_of_month_factors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast months spread over their days."""
-    valid = valid_readings(spark, data_dir)
-    return forecast.daily_forecast(forecast.forecasts(readings.monthly_totals(valid)), valid)
+    return daily_with_meta(spark, data_dir).select("meter_id", "horizon", "target_month", "date", "value")
 
 
 def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,9 +221,8 @@ def hourly_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_with_meta(spark: SparkSession, data_dir: str) -> DataFrame:
-    valid = valid_readings(spark, data_dir)
-    fc = forecast.forecasts(readings.monthly_totals(valid))
-    return forecast.spread_daily(fc, forecast.day_factor_arrays(valid))
+    m, factors = forecast_inputs(spark, data_dir)
+    return forecast.spread_daily(forecast.forecasts(m), factors)
 
 
 def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -206,10 +232,10 @@ def forecast_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def forecast_band(spark: SparkSession, data_dir: str) -> DataFrame:
     """Heuristic band around each monthly forecast."""
-    return forecast.forecast_band(forecast.forecasts(monthly(spark, data_dir)))
+    return forecast.forecast_band(forecast.forecasts(monthly_once(spark, data_dir)))
 
 
 def trend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend per meter with month and forecast residuals."""
-    m = monthly(spark, data_dir)
+    m = monthly_once(spark, data_dir)
     return forecast.trend_residuals(m, forecast.forecasts(m))

@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from verdant.functions import decimal_or_null, is_decimal, select_where, strip_ws
+from verdant.functions import select_where, strip_ws
+from verdant.functions.text import FULL_DECIMAL_PATTERN
 
 MEASURES = [
     "temperature",
@@ -37,14 +38,6 @@ _CORRUPT = "_corrupt_body"
 BODY_SCHEMA = ", ".join([f"{m} string" for m in MEASURES] + ["timestamp variant", f"{_CORRUPT} string"])
 
 
-def _measure(text: Column) -> tuple[Column, Column]:
-    """(value, bad) of one measure given as JSON text."""
-    blank = strip_ws(text) == ""
-    value = F.when(~blank, decimal_or_null(text))
-    bad = text.isNotNull() & ~blank & ~is_decimal(text)
-    return value, bad
-
-
 def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
     """(ts, bad) of the timestamp field, kept as a variant."""
     absent = field.isNull() | F.is_variant_null(field)
@@ -64,27 +57,46 @@ def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
 
 
 def _typed_columns(posts: DataFrame) -> tuple[DataFrame, list[Column]]:
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
-    with_body = posts.select("post_id", "device_id", "received_at", parsed.alias("_j"))
-    is_object = F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()
+    """Posts typed in stages, and the final columns to select from the last stage.
 
-    columns = {}
+    Each stage is its own projection: every measure is trimmed once, tested
+    against the decimal pattern once and cast once. (Written as one nested
+    expression, the same trims and pattern tests repeat inside conditional
+    branches, which subexpression elimination does not share: about 4x slower.)
+    """
+    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    keys = ["post_id", "device_id", "received_at"]
+    stage = posts.select(*keys, parsed.alias("_j"))
+    stage = stage.select(
+        *keys,
+        (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()).alias("_object"),
+        F.col("_j.timestamp").alias("_ts"),
+        *[strip_ws(F.col(f"_j.{m}")).alias(f"_t_{m}") for m in MEASURES],
+    )
+    stage = stage.select(
+        *keys, "_object", "_ts",
+        *[F.col(f"_t_{m}") for m in MEASURES],
+        *[F.col(f"_t_{m}").rlike(FULL_DECIMAL_PATTERN).alias(f"_ok_{m}") for m in MEASURES],
+    )
     bad_value = F.lit(False)
-    for name in MEASURES:
-        value, bad = _measure(F.col(f"_j.{name}"))
-        columns[name] = value
-        bad_value = bad_value | bad
-    ts, bad_ts = _timestamp(F.col("_j.timestamp"), F.col("received_at"))
+    for m in MEASURES:
+        bad_value = bad_value | (F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "") & ~F.col(f"_ok_{m}"))
+    ts, bad_ts = _timestamp(F.col("_ts"), F.col("received_at"))
+    stage = stage.select(
+        *keys, "_object", bad_value.alias("_bad_value"), ts.alias("_time"),
+        *[F.when(F.col(f"_ok_{m}"), F.col(f"_t_{m}").try_cast("double")).alias(f"_v_{m}") for m in MEASURES],
+    )
     reason = (
-        F.when(~is_object, F.lit("bad_json"))
-        .when(bad_value, F.lit("bad_value"))
-        .when(bad_ts, F.lit("bad_timestamp"))
+        F.when(~F.col("_object"), F.lit("bad_json"))
+        .when(F.col("_bad_value"), F.lit("bad_value"))
+        .when(F.col("_time").isNull(), F.lit("bad_timestamp"))
     )
-    return with_body, [
+    finite = {m: F.when(F.abs(F.col(f"_v_{m}")) < F.lit(float("inf")), F.col(f"_v_{m}")) for m in MEASURES}
+    return stage, [
         F.col("post_id").alias("reading_id"),
         F.col("device_id"),
-        *[columns[m].alias(m) for m in MEASURES],
-        ts.alias("ts"),
+        *[finite[m].alias(m) for m in MEASURES],
+        F.col("_time").alias("ts"),
         F.col("received_at"),
         reason.alias("reason"),
     ]
