@@ -171,3 +171,19 @@ def test_leaderboard_stream_survives_restart(spark, small_dir):
         f"where member_id not in (select member_id from '{small_dir}/members.parquet')"
     ).fetchone()[0]
     assert rejected == unknown
+
+
+def test_model_month_forecasts_blend(spark, medium_dir):
+    got = {(r.meter_id, r.horizon): r for r in models.model_month_forecasts(spark, medium_dir).collect()}
+    statistical = {(r.meter_id, r.horizon) for r in
+                   meters.next_month_forecast(spark, medium_dir).select("meter_id", F.lit(1).alias("horizon")).collect()}
+    statistical |= {(r.meter_id, 2) for r in meters.month_after_next_forecast(spark, medium_dir).collect()}
+    assert set(got) == statistical
+    scaler = {r.meter_id for r in models.load_forecaster(spark, medium_dir)[1].collect()}
+    for (meter, horizon), r in got.items():
+        if meter in scaler:
+            assert r.method == "ML model"
+            allowed = (0.90, 0.70) if horizon == 1 else (0.90 * 0.85, 0.70 * 0.85)
+            assert any(abs(r.confidence - c) < 1e-9 for c in allowed)
+        else:
+            assert r.method == "Statistical method"

@@ -11,8 +11,6 @@ Two rules exist:
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -56,13 +54,13 @@ def leading_number(c: Column, default: float | None = 0.0) -> Column:
     return F.coalesce(value, F.lit(default)) if default is not None else value
 
 
-def select_where(df: DataFrame, columns: list[Column], keep: Callable[[Column], Column]) -> DataFrame:
-    """``select(columns)`` restricted to rows where ``keep(row)`` holds, each column computed once.
+def select_where(df: DataFrame, columns: list[Column], keep: Column) -> DataFrame:
+    """``select(columns)`` restricted to rows where ``keep`` (over the output names) holds.
 
     A filter on computed columns is pushed below the projection by the
     optimizer, so an expensive parse would run twice: once to test the row and
-    once to output it. Building the row as a one-element array and dropping it
-    with a higher-order ``filter`` keeps a single evaluation per row.
+    once to output it. Producing the row through a generator (``inline`` of a
+    one-element array) stops that push-down: each column is computed once and the
+    filter reads the generated values, all inside code generation.
     """
-    row = F.struct(*columns)
-    return df.select(F.inline(F.filter(F.array(row), keep)))
+    return df.select(F.inline(F.array(F.struct(*columns)))).where(keep)

@@ -180,3 +180,53 @@ def model_forecast(monthly: DataFrame, model: PipelineModel, stored_scaler: Data
             F.lit(MODEL_METHOD).alias("method"),
         )
     )
+
+
+SECOND_MONTH_MODEL_CONFIDENCE_FACTOR = 0.85
+
+
+def model_forecasts(monthly: DataFrame, model: PipelineModel, stored_scaler: DataFrame) -> DataFrame:
+    """Both horizons from the model: the next month, then the month after from the history with it appended.
+
+    Columns as ``forecast.forecasts``: meter_id, horizon, target_month, value,
+    last, confidence, method. The second month's confidence is the model rule
+    applied to it, times 0.85.
+    """
+    first = model_forecast(monthly, model, stored_scaler)
+    appended = monthly.select("meter_id", "month_start", "total").unionByName(
+        first.select("meter_id", F.col("target_month").alias("month_start"), F.col("value").alias("total"))
+    )
+    second = model_forecast(appended, model, stored_scaler)
+    h1 = first.select(
+        "meter_id", F.lit(1).alias("horizon"), "target_month", "value", "last", "confidence", "method"
+    )
+    h2 = second.select(
+        "meter_id",
+        F.lit(2).alias("horizon"),
+        "target_month",
+        "value",
+        "last",
+        (F.col("confidence") * F.lit(SECOND_MONTH_MODEL_CONFIDENCE_FACTOR)).alias("confidence"),
+        "method",
+    )
+    return h1.unionByName(h2)
+
+
+def blended_forecasts(statistical: DataFrame, learned: DataFrame) -> DataFrame:
+    """Per meter and horizon, the model's forecast where there is one, else the statistical one.
+
+    Only meters and horizons the statistical path serves (2+ months for the next
+    month, 3+ for the month after) are kept.
+    """
+    keys = ["meter_id", "horizon"]
+    m = learned.select(*keys, *[F.col(c).alias(f"_m_{c}") for c in ["target_month", "value", "last", "confidence", "method"]])
+    joined = statistical.join(m, keys, "left")
+    use_model = F.col("_m_value").isNotNull()
+    return joined.select(
+        *keys,
+        F.when(use_model, F.col("_m_target_month")).otherwise(F.col("target_month")).alias("target_month"),
+        F.when(use_model, F.col("_m_value")).otherwise(F.col("value")).alias("value"),
+        F.when(use_model, F.col("_m_last")).otherwise(F.col("last")).alias("last"),
+        F.when(use_model, F.col("_m_confidence")).otherwise(F.col("confidence")).alias("confidence"),
+        F.when(use_model, F.col("_m_method")).otherwise(F.col("method")).alias("method"),
+    )

@@ -16,8 +16,6 @@ from pyspark.sql import functions as F
 from verdant.functions import calendar_parts, decimal_or_null, month_start, parse_wallclock, select_where
 from verdant.operators.ranking import sequence_number
 
-SERIES = "meter_id"
-
 
 def parse_readings(raw: DataFrame) -> DataFrame:
     """Add parsed ``ts`` and ``consumption`` (null when invalid) to raw meter rows."""
@@ -39,7 +37,7 @@ def clean_readings(raw: DataFrame) -> DataFrame:
             decimal_or_null(F.col("kiloliters")).alias("consumption"),
             F.col("upload_id"),
         ],
-        lambda r: r["ts"].isNotNull() & r["consumption"].isNotNull(),
+        F.col("ts").isNotNull() & F.col("consumption").isNotNull(),
     )
 
 

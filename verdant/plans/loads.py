@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +23,12 @@ def load_meter_history(raw: DataFrame, target: str) -> None:
     rows of the batches (``upload_id``) it holds and leaves other batches alone
     (``replace_by_key``), so loading a batch again, after a failure or a late
     re-send, replaces that batch's rows instead of adding to them. The quarantine
-    and the batch log are keyed the same way.
+    and the batch log are keyed the same way. The parsed rows feed all three
+    outputs, so they are kept (memory, spilling to disk) for the job's duration;
+    a lost executor's share is recomputed from the input.
     """
     shared_dir(raw.sparkSession)
-    parsed = readings.parse_readings(raw)
+    parsed = readings.parse_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
     ok = F.col("ts").isNotNull() & F.col("consumption").isNotNull()
     valid = parsed.where(ok).select("upload_id", "meter_id", "ts", "consumption").withColumns(
         calendar_parts(F.col("ts"))
@@ -47,6 +50,7 @@ def load_meter_history(raw: DataFrame, target: str) -> None:
         F.max("loaded_at").alias("loaded_at"),
     ).withColumn("load_year", F.year("loaded_at"))
     replace_by_key(batches, f"{target}/batches", "upload_id", ["load_year"])
+    parsed.unpersist()
 
 
 def read_meter_history(spark: SparkSession, target: str) -> DataFrame:

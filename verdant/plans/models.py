@@ -11,11 +11,12 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import model, readings
-from verdant.plans.meters import monthly, valid_readings
+from verdant.operators import forecast, model, readings
+from verdant.plans.meters import monthly, monthly_once, valid_readings
 from verdant.session import store_dir
 
 HOLDOUT_CUTOFF = "2024-07-01 00:00:00"
+FORECAST_COLUMNS = ["meter_id", "horizon", "target_month", "value", "last", "confidence", "method"]
 MODEL_FORECAST_SCHEMA = (
     "meter_id bigint, target_month date, last double, value double, confidence double, method string"
 )
@@ -149,3 +150,21 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     before = fitted.transform(samples).select(*keys, "label", F.col("prediction").alias("fitted"))
     after = loaded.transform(samples).select(*keys, F.col("prediction").alias("loaded"))
     return before.join(after, keys)
+
+
+def model_month_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month and month after per meter, from the stored model where it serves the meter.
+
+    Meters the model cannot serve (no stored scaler) get the statistical forecast,
+    as do all meters when no model can be trained.
+    """
+    stored = load_forecaster(spark, data_dir)
+    if stored is None:
+        train_forecaster(spark, data_dir)
+        stored = load_forecaster(spark, data_dir)
+    m = monthly_once(spark, data_dir)
+    statistical = forecast.forecasts(m)
+    if stored is None:
+        return statistical.select(*FORECAST_COLUMNS)
+    fitted, scaler = stored
+    return model.blended_forecasts(statistical, model.model_forecasts(m, fitted, scaler)).select(*FORECAST_COLUMNS)

@@ -119,5 +119,5 @@ def rejected_posts(parsed: DataFrame) -> DataFrame:
 def accepted_posts(posts: DataFrame) -> DataFrame:
     """Typed readings of accepted posts, each body parsed once."""
     with_body, columns = _typed_columns(posts)
-    kept = select_where(with_body, columns, lambda r: r["reason"].isNull())
+    kept = select_where(with_body, columns, F.col("reason").isNull())
     return kept.select(*READING_COLUMNS)
