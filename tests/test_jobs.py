@@ -187,3 +187,18 @@ def test_model_month_forecasts_blend(spark, medium_dir):
             assert any(abs(r.confidence - c) < 1e-9 for c in allowed)
         else:
             assert r.method == "Statistical method"
+
+
+def test_replace_by_key_replaces_only_reloaded_keys(spark):
+    from verdant.plans.publish import replace_by_key
+
+    schema = "batch bigint, month string, value double"
+    path = tempfile.mkdtemp(prefix="verdant-publish-") + "/table"
+    replace_by_key(spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "b", 3.0)], schema), path, "batch", ["month"])
+    replace_by_key(spark.createDataFrame([(3, "c", 4.0)], schema), path, "batch", ["month"])
+    replace_by_key(spark.createDataFrame([(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0)], schema), path, "batch",
+                   ["month"])
+    replace_by_key(spark.createDataFrame([(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0)], schema), path, "batch",
+                   ["month"])
+    got = sorted((r.batch, r.month, r.value) for r in spark.read.parquet(path).collect())
+    assert got == [(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0), (2, "b", 3.0), (3, "c", 4.0)]

@@ -22,21 +22,32 @@ def replace_by_key(rows: DataFrame, path: str, key: str, partition_cols: Sequenc
     Loading a batch again (after a failure or a late re-send) replaces that
     batch's earlier rows instead of adding to them, whatever the order of loads.
     Only the partitions touched are rewritten: those of the new rows and those
-    holding earlier rows of the same keys. Each is rebuilt from its rows of other
-    keys plus the new rows; the rebuilt rows are materialised with
-    ``checkpoint()`` (so the table can be overwritten while it was read) and
-    swapped in with dynamic partition overwrite. Untouched partitions are never
-    read or written.
+    holding earlier rows of the same keys, found in a small index
+    (``<path>/_key_index``: one row per key and partition, hidden from readers of
+    the table). Each touched partition is rebuilt from its rows of other keys plus
+    the new rows; the rebuilt rows are materialised with ``checkpoint()`` (so the
+    table can be overwritten while it was read) and swapped in with dynamic
+    partition overwrite. The join on partition columns lets Spark prune the scan
+    of the existing table to the touched partitions.
     """
     spark = rows.sparkSession
+    cols = list(partition_cols)
+    index_path = f"{path.rstrip('/')}/_key_index"
     writer_options = {"partitionOverwriteMode": "dynamic"}
+    placed = rows.select(key, *cols).distinct()
     existing = _read_if_present(spark, path)
     if existing is None:
-        rows.write.mode("overwrite").options(**writer_options).partitionBy(*partition_cols).parquet(path)
+        rows.write.mode("overwrite").options(**writer_options).partitionBy(*cols).parquet(path)
+        placed.write.mode("overwrite").parquet(index_path)
         return
+    index = _read_if_present(spark, index_path)
+    if index is None:
+        index = existing.select(key, *cols).distinct()
     keys = rows.select(key).distinct()
-    earlier = existing.join(keys, key, "left_semi").select(*partition_cols)
-    touched = rows.select(*partition_cols).unionByName(earlier).distinct()
-    others = existing.join(touched, list(partition_cols), "left_semi").join(keys, key, "left_anti")
+    earlier = index.join(keys, key, "left_semi").select(*cols)
+    touched = rows.select(*cols).unionByName(earlier).distinct()
+    others = existing.join(touched, cols, "left_semi").join(keys, key, "left_anti")
     rebuilt = others.unionByName(rows.select(*existing.columns)).checkpoint()
-    rebuilt.write.mode("overwrite").options(**writer_options).partitionBy(*partition_cols).parquet(path)
+    new_index = index.join(keys, key, "left_anti").unionByName(placed).checkpoint()
+    rebuilt.write.mode("overwrite").options(**writer_options).partitionBy(*cols).parquet(path)
+    new_index.write.mode("overwrite").parquet(index_path)
