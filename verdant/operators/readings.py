@@ -27,18 +27,20 @@ def parse_readings(raw: DataFrame) -> DataFrame:
     )
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
-    """Valid readings: ``meter_id, ts, consumption, upload_id``; invalid rows dropped."""
-    return select_where(
-        raw,
-        [
-            F.col("meter_id"),
-            parse_wallclock(F.col("reading_time")).alias("ts"),
-            decimal_or_null(F.col("kiloliters")).alias("consumption"),
-            F.col("upload_id"),
-        ],
-        F.col("ts").isNotNull() & F.col("consumption").isNotNull(),
-    )
+def clean_readings(raw: DataFrame, with_upload: bool = True) -> DataFrame:
+    """Valid readings: ``meter_id, ts, consumption`` (and ``upload_id``); invalid rows dropped.
+
+    Views that do not need the load batch pass ``with_upload=False`` so the scan
+    does not read that column.
+    """
+    columns = [
+        F.col("meter_id"),
+        parse_wallclock(F.col("reading_time")).alias("ts"),
+        decimal_or_null(F.col("kiloliters")).alias("consumption"),
+    ]
+    if with_upload:
+        columns.append(F.col("upload_id"))
+    return select_where(raw, columns, F.col("ts").isNotNull() & F.col("consumption").isNotNull())
 
 
 def calendar_features(valid: DataFrame) -> DataFrame:

@@ -82,7 +82,7 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     month. The result read back equals the readings written.
     """
     target = store_dir(spark, data_dir, "table_roundtrip")
-    valid = readings.calendar_features(readings.clean_readings(raw_readings(spark, data_dir)))
+    valid = readings.calendar_features(readings.clean_readings(raw_readings(spark, data_dir), with_upload=False))
     valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target}/readings")
     back = spark.read.parquet(f"{target}/readings")
     return back.select(

@@ -18,7 +18,8 @@ def raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def valid_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings.clean_readings(raw_readings(spark, data_dir))
+    """Valid readings without the load batch column (the views below never use it)."""
+    return readings.clean_readings(raw_readings(spark, data_dir), with_upload=False)
 
 
 def monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,8 +52,8 @@ def forecast_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Data
 
 
 def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid readings with parsed wall-clock time and value."""
-    return valid_readings(spark, data_dir)
+    """Valid readings with parsed wall-clock time and value, and their load batch."""
+    return readings.clean_readings(raw_readings(spark, data_dir))
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
