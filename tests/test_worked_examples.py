@@ -171,3 +171,24 @@ def test_day_of_month_factors_need_more_than_30_readings(spark):
                                                          RAW_SCHEMA))
     factors = {r.day: r.factor for r in forecast.day_of_month_factors(more).collect()}
     assert len(factors) == 31 and factors[31] == 1.0 and factors[2] == pytest.approx(2 / (sum(range(1, 31)) / 30))
+
+
+def test_seeded_noise_is_deterministic_and_standard(spark):
+    from verdant.functions import standard_normal
+
+    keys = spark.range(20000).withColumn("z", standard_normal(7, F.col("id")))
+    stats = keys.agg(F.avg("z").alias("m"), F.stddev_pop("z").alias("s")).first()
+    assert abs(stats.m) < 0.05 and abs(stats.s - 1) < 0.05
+    again = spark.range(20000).repartition(5).withColumn("z", standard_normal(7, F.col("id")))
+    assert {r.id: r.z for r in keys.collect()} == {r.id: r.z for r in again.collect()}
+
+
+def test_noise_is_off_unless_seeded(series):
+    plain = {r.meter_id: r.value for r in forecast.forecasts(series).where("horizon = 1").collect()}
+    assert plain == {r.meter_id: r.value for r in forecast.statistical_forecast(series).collect()}
+    noisy = {r.meter_id: (r.value, r.last) for r in forecast.forecasts(series, noise_seed=3).where("horizon = 1").collect()}
+    assert noisy.keys() == plain.keys()
+    for meter, (value, last) in noisy.items():
+        low, high = sorted((0.7 * last, 1.3 * last))
+        assert low - 1e-9 <= value <= high + 1e-9
+    assert noisy == {r.meter_id: (r.value, r.last) for r in forecast.forecasts(series, noise_seed=3).where("horizon = 1").collect()}

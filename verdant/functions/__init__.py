@@ -8,6 +8,7 @@ from verdant.functions.text import (
     select_where,
     strip_ws,
 )
+from verdant.functions.noise import standard_normal
 from verdant.functions.calendar import (
     calendar_parts,
     month_start,
@@ -24,6 +25,7 @@ __all__ = [
     "month_start",
     "parse_wallclock",
     "select_where",
+    "standard_normal",
     "strip_ws",
     "utc_date",
 ]

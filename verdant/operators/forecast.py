@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.functions import standard_normal
 from verdant.operators.readings import day_totals
 
 # Forecast constants: weights of the three latest months (oldest first), the trend
@@ -31,6 +32,12 @@ WEEKEND_FACTOR, WEEKDAY_FACTOR = 1.1, 0.95
 PEAK_HOURS_FACTOR, NIGHT_HOURS_FACTOR, DAY_HOURS_FACTOR = 1.4, 0.3, 1.0
 MIN_READINGS_FOR_DAY_FACTORS = 30
 
+# Optional noise (off unless a seed is given): the statistical forecast adds
+# N(0, 0.05 s), s the population deviation of the last six months; daily values
+# are scaled by N(1, 0.03) at horizon 1 and N(1, 0.05) at horizon 2.
+FORECAST_NOISE_SHARE = 0.05
+DAILY_NOISE_BY_HORIZON = {1: 0.03, 2: 0.05}
+
 
 def recent_months(monthly: DataFrame, k: int = 6) -> DataFrame:
     """The ``k`` latest observed months per meter; recency 1 is the latest."""
@@ -53,21 +60,27 @@ def history_eligibility(monthly: DataFrame) -> DataFrame:
     )
 
 
-def _statistical(monthly: DataFrame) -> DataFrame:
-    """Per meter with 2+ months: n, last_month, a, b, c (c latest), raw and clipped value."""
+def _statistical(monthly: DataFrame, noise_seed: int | None = None) -> DataFrame:
+    """Per meter with 2+ months: n, last_month, a, b, c (c latest), raw and clipped value.
+
+    With ``noise_seed``, N(0, 0.05 s) is added to the raw value before clipping,
+    s being the population deviation of the last six months; the noise depends
+    only on the seed, the meter and the month.
+    """
     p = Window.partitionBy("meter_id")
     ranked = monthly.withColumns(
         {
             "_n": F.count(F.lit(1)).over(p),
             "_r": F.row_number().over(p.orderBy(F.col("month_start").desc())),
         }
-    ).where(F.col("_r") <= 3)
+    ).where(F.col("_r") <= 6)
     last3 = ranked.groupBy("meter_id").agg(
         F.max("_n").alias("n"),
         F.max("month_start").alias("last_month"),
         F.max(F.when(F.col("_r") == 1, F.col("total"))).alias("c"),
         F.max(F.when(F.col("_r") == 2, F.col("total"))).alias("b"),
         F.max(F.when(F.col("_r") == 3, F.col("total"))).alias("a"),
+        F.stddev_pop("total").alias("_recent_sd"),
     )
     a, b, c = F.col("a"), F.col("b"), F.col("c")
     wa, wb, wc = WEIGHTS
@@ -75,12 +88,16 @@ def _statistical(monthly: DataFrame) -> DataFrame:
         F.col("n") >= 3,
         F.lit(wa) * a + F.lit(wb) * b + F.lit(wc) * c + F.lit(TREND_WEIGHT) * (c - a) / 2,
     ).otherwise((b + c) / 2)
+    if noise_seed is not None:
+        noise = standard_normal(noise_seed, F.col("meter_id"), F.col("last_month"))
+        raw = raw + noise * F.lit(FORECAST_NOISE_SHARE) * F.col("_recent_sd")
     value = F.least(F.greatest(F.col("raw"), F.lit(CLIP_LOW) * c), F.lit(CLIP_HIGH) * c)
     return (
         last3.where(F.col("n") >= 2)
         .withColumn("raw", raw)
         .withColumn("value", value)
         .withColumn("last", c)
+        .drop("_recent_sd")
     )
 
 
@@ -96,12 +113,12 @@ def statistical_forecast(monthly: DataFrame) -> DataFrame:
     )
 
 
-def forecasts(monthly: DataFrame) -> DataFrame:
+def forecasts(monthly: DataFrame, noise_seed: int | None = None) -> DataFrame:
     """Both horizons without a model: horizon 1 (2+ months) and horizon 2 (3+ months).
 
     Columns: meter_id, horizon, target_month, value, last, confidence, method.
     """
-    stat = _statistical(monthly)
+    stat = _statistical(monthly, noise_seed)
     first = stat.select(
         "meter_id",
         F.lit(1).alias("horizon"),
@@ -196,17 +213,26 @@ def day_of_month_factors(valid: DataFrame) -> DataFrame:
     ).select("meter_id", (F.col("_pos") + 1).cast("int").alias("day"), "factor")
 
 
-def spread_daily(fc: DataFrame, factors: DataFrame) -> DataFrame:
-    """Daily values with the forecast's confidence and method carried along."""
+def spread_daily(fc: DataFrame, factors: DataFrame, noise_seed: int | None = None) -> DataFrame:
+    """Daily values with the forecast's confidence and method carried along.
+
+    With ``noise_seed`` each day is scaled by N(1, 0.03) at horizon 1 and
+    N(1, 0.05) at horizon 2, seeded by meter, horizon and date.
+    """
     with_factors = fc.join(factors, "meter_id", "left")
     days = with_factors.withColumn(
         "date", F.explode(F.sequence(F.col("target_month"), F.last_day("target_month")))
     )
     factor = F.coalesce(F.element_at("factors", F.dayofmonth("date")), F.lit(1.0))
     week = F.when(F.weekday("date") >= 5, F.lit(WEEKEND_FACTOR)).otherwise(F.lit(WEEKDAY_FACTOR))
-    value = F.greatest(
-        F.lit(0.0), F.col("value") / F.dayofmonth(F.last_day("target_month")) * factor * week
-    )
+    spread = F.col("value") / F.dayofmonth(F.last_day("target_month")) * factor * week
+    if noise_seed is not None:
+        sigma = F.when(F.col("horizon") == 1, F.lit(DAILY_NOISE_BY_HORIZON[1])).otherwise(
+            F.lit(DAILY_NOISE_BY_HORIZON[2])
+        )
+        z = standard_normal(noise_seed, F.col("meter_id"), F.col("horizon"), F.col("date"))
+        spread = spread * (F.lit(1.0) + sigma * z)
+    value = F.greatest(F.lit(0.0), spread)
     return days.select(
         "meter_id", "horizon", "target_month", "date", value.alias("value"), "confidence", "method"
     )

@@ -28,7 +28,9 @@ def replace_by_key(rows: DataFrame, path: str, key: str, partition_cols: Sequenc
     the new rows; the rebuilt rows are materialised with ``checkpoint()`` (so the
     table can be overwritten while it was read) and swapped in with dynamic
     partition overwrite. The join on partition columns lets Spark prune the scan
-    of the existing table to the touched partitions.
+    of the existing table to the touched partitions. When those partitions hold
+    no rows of other keys (a full reload, or a batch alone in its months), the
+    new rows are written directly, without the rebuild.
     """
     spark = rows.sparkSession
     cols = list(partition_cols)
@@ -47,7 +49,11 @@ def replace_by_key(rows: DataFrame, path: str, key: str, partition_cols: Sequenc
     earlier = index.join(keys, key, "left_semi").select(*cols)
     touched = rows.select(*cols).unionByName(earlier).distinct()
     others = existing.join(touched, cols, "left_semi").join(keys, key, "left_anti")
-    rebuilt = others.unionByName(rows.select(*existing.columns)).checkpoint()
-    new_index = index.join(keys, key, "left_anti").unionByName(placed).checkpoint()
+    if others.isEmpty():
+        rebuilt = rows.select(*existing.columns)
+    else:
+        rebuilt = others.unionByName(rows.select(*existing.columns)).checkpoint()
+    kept_index = index.join(keys, key, "left_anti")
+    new_index = placed if kept_index.isEmpty() else kept_index.unionByName(placed).checkpoint()
     rebuilt.write.mode("overwrite").options(**writer_options).partitionBy(*cols).parquet(path)
     new_index.write.mode("overwrite").parquet(index_path)
