@@ -9,13 +9,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs are tuned for: adaptive execution re-plans joins from measured sizes,
 # coalesces small shuffle partitions and splits skewed ones; dynamic partition overwrite
-# lets a job replace only the partitions it rewrites. No result depends on the time zone.
+# lets a job replace only the partitions it rewrites; checkpoint files of intermediates are
+# removed once nothing references them. No result depends on the time zone.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
