@@ -13,6 +13,9 @@ CASES = [
     ("activity_footprint", footprints.activity_footprint, footprints.ACTIVITY_FOOTPRINT_SQL),
     ("usage_suggestions", footprints.usage_suggestions, footprints.USAGE_SUGGESTIONS_SQL),
     ("travel_advice", footprints.travel_advice, footprints.TRAVEL_ADVICE_SQL),
+    ("member_period_footprint", footprints.member_period_footprint, footprints.MEMBER_PERIOD_FOOTPRINT_LATEST_SQL),
+    ("organization_footprint_summary", footprints.organization_footprint_summary,
+     footprints.ORGANIZATION_FOOTPRINT_SUMMARY_SQL),
     ("register_organizations", community.register_organizations, community.REGISTER_ORGANIZATIONS_SQL),
     ("enroll_members", community.enroll_members, community.ENROLL_MEMBERS_SQL),
     ("roster_load", community.roster_load, community.ROSTER_LOAD_SQL),

@@ -36,9 +36,13 @@ USAGE_TIERS = [
 ]
 
 
-def normalize_activity(activities: DataFrame) -> DataFrame:
-    """Form text to monthly quantities: leading numbers or 0; water litres to m3."""
+def normalize_activity(activities: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Form text to monthly quantities: leading numbers or 0; water litres to m3.
+
+    Columns named in ``keep`` (such as ``submitted_at``) are carried along.
+    """
     return activities.select(
+        *keep,
         "activity_id",
         "member_id",
         "period",
@@ -58,11 +62,15 @@ def transport_factor(mode: Column, factors: dict[str, float] | None = None) -> C
     return F.coalesce(F.try_element_at(lookup, mode), F.lit(DEFAULT_TRANSPORT_KG_PER_KM))
 
 
-def transport_emissions(normalized: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
-    """Travel emissions per submission: distance times the mode factor."""
-    factor = F.when(F.col("transport_mode").isNull(), F.lit(DEFAULT_TRANSPORT_KG_PER_KM)).otherwise(
+def _mode_factor(factors: dict[str, float] | None) -> Column:
+    return F.when(F.col("transport_mode").isNull(), F.lit(DEFAULT_TRANSPORT_KG_PER_KM)).otherwise(
         transport_factor(F.col("transport_mode"), factors)
     )
+
+
+def transport_emissions(normalized: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
+    """Travel emissions per submission: distance times the mode factor."""
+    factor = _mode_factor(factors)
     return normalized.select(
         "activity_id",
         "transport_mode",
@@ -72,17 +80,19 @@ def transport_emissions(normalized: DataFrame, factors: dict[str, float] | None
     )
 
 
-def activity_footprint(normalized: DataFrame, factors: dict[str, float] | None = None) -> DataFrame:
-    """kg CO2 per submission with its five parts and their sum."""
-    transport = transport_emissions(normalized, factors).select("activity_id", "transport_kg")
-    parts = normalized.join(transport, "activity_id").select(
+def activity_footprint(
+    normalized: DataFrame, factors: dict[str, float] | None = None, keep: tuple[str, ...] = ()
+) -> DataFrame:
+    """kg CO2 per submission with its five parts and their sum (columns in ``keep`` carried along)."""
+    parts = normalized.select(
+        *keep,
         "activity_id",
         "member_id",
         "period",
         (F.lit(ELECTRICITY_KG_PER_KWH) * F.col("electricity_kwh")).alias("electricity_kg"),
         (F.lit(WATER_KG_PER_M3) * F.col("water_m3")).alias("water_kg"),
         (F.lit(WASTE_KG_PER_KG) * F.col("waste_kg")).alias("waste_kg"),
-        "transport_kg",
+        (F.col("transport_km") * _mode_factor(factors)).alias("transport_kg"),
         (F.lit(GAS_KG_PER_M3) * F.col("gas_m3")).alias("gas_kg"),
     )
     total = F.col("electricity_kg") + F.col("water_kg") + F.col("waste_kg") + F.col("transport_kg") + F.col("gas_kg")
@@ -129,3 +139,37 @@ def travel_advice(trips: DataFrame) -> DataFrame:
     return trips.select("trip_id", F.posexplode(findings).alias("_pos", "finding")).select(
         "trip_id", (F.col("_pos") + 1).cast("int").alias("position"), "finding"
     )
+
+
+def member_period_footprint(footprints: DataFrame) -> DataFrame:
+    """Per member and period, the footprint of the latest submission (resubmissions replace earlier ones).
+
+    ``footprints`` is ``activity_footprint`` output carrying ``submitted_at``.
+    Rows without a member or with a blank period are left out. The latest is the one submitted last, ties to the higher
+    activity id; ``max_by`` keeps it with a partial aggregate, so a member with
+    very many submissions does not overload one task.
+    """
+    parts = ["electricity_kg", "water_kg", "waste_kg", "transport_kg", "gas_kg", "total_kg"]
+    rows = footprints.where(
+        F.col("member_id").isNotNull() & F.col("period").isNotNull() & (strip_ws(F.col("period")) != "")
+    )
+    latest = F.max_by(F.struct("activity_id", *parts), F.struct("submitted_at", "activity_id"))
+    return (
+        rows.groupBy("member_id", "period")
+        .agg(latest.alias("_latest"), F.count(F.lit(1)).alias("submissions"))
+        .select("member_id", "period", "submissions", "_latest.*")
+        .select("member_id", "period", "activity_id", "submissions", *parts)
+    )
+
+
+def organization_footprint_summary(member_periods: DataFrame, members: DataFrame) -> DataFrame:
+    """Per organization and period: members reporting, total and mean kg CO2 of their latest submissions.
+
+    Members whose organization is unknown (no stored member row) are left out.
+    """
+    joined = member_periods.join(members.select("member_id", "org_id"), "member_id")
+    return joined.groupBy("org_id", "period").agg(
+        F.count(F.lit(1)).alias("members"),
+        F.sum("total_kg").alias("total_kg"),
+        F.avg("total_kg").alias("mean_kg"),
+    )

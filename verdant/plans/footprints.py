@@ -82,6 +82,35 @@ SELECT trip_id, CAST(row_number() OVER (PARTITION BY trip_id ORDER BY k) AS INTE
 FROM f WHERE finding IS NOT NULL"""
 
 
+MEMBER_PERIOD_FOOTPRINT_SQL = f"""WITH {NORMALIZED_CTE},
+fp AS (
+  SELECT n.activity_id, n.member_id, n.period, 0.82 * n.electricity_kwh AS electricity_kg,
+         0.34 * n.water_m3 AS water_kg, 2.5 * n.waste_kg AS waste_kg, t.transport_km * t.factor AS transport_kg,
+         2.0 * n.gas_m3 AS gas_kg,
+         0.82 * n.electricity_kwh + 0.34 * n.water_m3 + 2.5 * n.waste_kg + t.transport_km * t.factor + 2.0 * n.gas_m3
+           AS total_kg,
+         a.submitted_at
+  FROM normalized n JOIN transport t USING (activity_id) JOIN activities a USING (activity_id)
+  WHERE n.member_id IS NOT NULL AND n.period IS NOT NULL AND regexp_replace(n.period, '^\\s+|\\s+$', '', 'g') <> ''
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY member_id, period ORDER BY submitted_at DESC, activity_id DESC) AS r,
+         count(*) OVER (PARTITION BY member_id, period) AS submissions
+  FROM fp
+),
+latest AS (
+  SELECT member_id, period, activity_id, submissions, electricity_kg, water_kg, waste_kg, transport_kg, gas_kg, total_kg
+  FROM ranked WHERE r = 1
+)"""
+
+MEMBER_PERIOD_FOOTPRINT_LATEST_SQL = MEMBER_PERIOD_FOOTPRINT_SQL + "\nSELECT * FROM latest"
+
+ORGANIZATION_FOOTPRINT_SUMMARY_SQL = MEMBER_PERIOD_FOOTPRINT_SQL + """
+SELECT m.org_id, l.period, count(*) AS members, sum(l.total_kg) AS total_kg, avg(l.total_kg) AS mean_kg
+FROM latest l JOIN members m USING (member_id)
+GROUP BY m.org_id, l.period"""
+
+
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.normalize_activity(read_table(spark, data_dir, "activities"))
 
@@ -112,3 +141,17 @@ def usage_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 def travel_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rule-based findings per travel questionnaire."""
     return footprint.travel_advice(read_table(spark, data_dir, "trips"))
+
+
+def member_period_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest calculator footprint per member and period."""
+    activities = read_table(spark, data_dir, "activities")
+    keep = ("submitted_at",)
+    footprints = footprint.activity_footprint(footprint.normalize_activity(activities, keep), keep=keep)
+    return footprint.member_period_footprint(footprints)
+
+
+def organization_footprint_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members reporting and their total and mean footprint per organization and period."""
+    members = read_table(spark, data_dir, "members")
+    return footprint.organization_footprint_summary(member_period_footprint(spark, data_dir), members)
