@@ -150,15 +150,14 @@ def test_signups_match_sequential_replay(spark):
     assert {r.request_id: r.reason for r in got.collect()} == _sequential(stored, requests)
 
 
-def test_bucketed_numbering_equals_plain_order(spark):
+def test_range_numbering_equals_plain_order(spark):
     rng = random.Random(3)
     rows = [(rng.choice([None, 1, 2]), rng.randrange(0, 5), rng.randrange(0, 50000), i) for i in range(400)]
     df = spark.createDataFrame(rows, "g bigint, score bigint, member bigint, id bigint")
     from pyspark.sql import functions as F
 
     numbered = sequence_number(
-        df,
-        buckets=[("_s", F.col("score"), False), ("_m", F.floor(F.col("member") / 1000), True)],
+        df.repartition(5),
         order=[F.col("score").desc(), F.col("member").asc(), F.col("id").asc()],
         partition_by=["g"],
     )

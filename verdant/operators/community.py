@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from verdant.operators.ranking import sequence_number
 from verdant.session import shared_dir
 
-# Width of member-id ranges used to split one score into several ranking buckets.
-RANK_ID_RANGE = 1 << 16
-
-
 def _blank(c):
     return c.isNull() | (c == "")
 
@@ -171,7 +167,6 @@ def organization_directory(organizations: DataFrame) -> DataFrame:
     """Organizations in ascending id order with 1-based position and initial."""
     numbered = sequence_number(
         organizations.select("org_id", "org_name", "email"),
-        buckets=[("_range", F.floor(F.col("org_id") / F.lit(RANK_ID_RANGE)), True)],
         order=[F.col("org_id").asc()],
         name="position",
     )
@@ -199,16 +194,12 @@ def unknown_member_events(events: DataFrame, members: DataFrame) -> DataFrame:
 def leaderboard(scores: DataFrame, members: DataFrame) -> DataFrame:
     """All members by score descending, then member id; ranks are distinct positions.
 
-    Ranking is bucketed by score and member-id range, so a score shared by most
-    members (such as 0) is still ranked by many tasks.
+    Ranking runs over range partitions of (score, member id), so a score shared by
+    most members (such as 0) is still ranked by many tasks.
     """
     base = scores.select("member_id", "score").join(members.select("member_id", "name", "org_id"), "member_id")
     ranked = sequence_number(
         base,
-        buckets=[
-            ("_score", F.col("score"), False),
-            ("_range", F.floor(F.col("member_id") / F.lit(RANK_ID_RANGE)), True),
-        ],
         order=[F.col("score").desc(), F.col("member_id").asc()],
         name="rank",
     )

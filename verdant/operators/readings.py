@@ -110,12 +110,11 @@ def dataset_summary(valid: DataFrame) -> DataFrame:
 def ordered_readings(valid: DataFrame) -> DataFrame:
     """Readings of each meter numbered oldest first (``seq``), ties by consumption.
 
-    Numbering is bucketed by date, so a meter with a large share of all rows is
-    still sorted by many tasks, one per meter and day.
+    Numbering runs over range partitions of (meter, time), so a meter with a large
+    share of all rows is still sorted by many tasks.
     """
     numbered = sequence_number(
         valid.select("meter_id", "ts", "consumption"),
-        buckets=[("_day", F.to_date("ts"), True)],
         order=[F.col("ts").asc(), F.col("consumption").asc()],
         partition_by=["meter_id"],
     )

@@ -39,11 +39,10 @@ def sensor_footprint(readings: DataFrame) -> DataFrame:
 def sensor_history(readings: DataFrame) -> DataFrame:
     """All readings numbered newest first (``seq``), ties to the higher reading id.
 
-    Numbering runs per hour of event time, so no task sorts the whole table.
+    Numbering runs over range partitions of event time, so no task sorts the whole table.
     """
     numbered = sequence_number(
         readings.select("reading_id", "device_id", "ts"),
-        buckets=[("_hour", F.date_trunc("hour", "ts"), False)],
         order=[F.col("ts").desc(), F.col("reading_id").desc()],
     )
     return numbered.select("seq", "reading_id", "device_id", "ts")
