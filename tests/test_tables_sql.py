@@ -29,6 +29,7 @@ CASES = [
     ("sensor_history", sensors.sensor_history, sensors.SENSOR_HISTORY_SQL),
     ("recent_sensor_readings", sensors.recent_sensor_readings, sensors.RECENT_SENSOR_READINGS_SQL),
     ("latest_sensor_snapshot", sensors.latest_sensor_snapshot, sensors.LATEST_SENSOR_SNAPSHOT_SQL),
+    ("device_daily_profile", sensors.device_daily_profile, sensors.DEVICE_DAILY_PROFILE_SQL),
 ]
 
 

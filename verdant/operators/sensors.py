@@ -82,3 +82,25 @@ def approx_active_devices(readings: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(utc_date(F.col("ts")).alias("day"))
         .agg(F.approx_count_distinct("device_id", rsd).alias("approx_devices"))
     )
+
+
+PROFILE_MEASURES = [
+    "temperature",
+    "humidity",
+    "air_quality",
+    "weight",
+    "voltage",
+    "current",
+    "power",
+    "energy",
+    "flow_rate",
+]
+
+
+def device_daily_profile(readings: DataFrame) -> DataFrame:
+    """Per device (no device is one group) and UTC day: readings, and mean and maximum of each measure."""
+    aggs = [F.count(F.lit(1)).alias("readings")]
+    for m in PROFILE_MEASURES:
+        aggs.append(F.avg(m).alias(f"{m}_mean"))
+        aggs.append(F.max(m).alias(f"{m}_max"))
+    return readings.groupBy("device_id", utc_date(F.col("ts")).alias("day")).agg(*aggs)

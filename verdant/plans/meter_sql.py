@@ -392,3 +392,23 @@ SELECT meter_id, month_start,
        CASE WHEN n <= 5 OR r <= floor(0.8 * n) THEN 'train' ELSE 'validation' END AS split
 FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY month_start) AS r,
              count(*) OVER (PARTITION BY meter_id) AS n FROM samples)"""
+
+METER_GAP_REPORT_SQL = _BASE + """,
+spans AS (
+  SELECT meter_id, min(month_start) AS first_month, max(month_start) AS last_month, count(*) AS observed_months
+  FROM monthly GROUP BY meter_id
+),
+grid AS (
+  SELECT s.meter_id, CAST(g.m AS DATE) AS month_start
+  FROM spans s, LATERAL generate_series(CAST(s.first_month AS TIMESTAMP), CAST(s.last_month AS TIMESTAMP),
+                                        INTERVAL 1 MONTH) g(m)
+),
+gaps AS (
+  SELECT g.meter_id, list_sort(list(g.month_start)) AS missing
+  FROM grid g ANTI JOIN monthly m ON m.meter_id = g.meter_id AND m.month_start = g.month_start
+  GROUP BY g.meter_id
+)
+SELECT s.meter_id, s.first_month, s.last_month, s.observed_months,
+       CAST(coalesce(len(gp.missing), 0) AS BIGINT) AS missing_count,
+       coalesce(gp.missing, CAST([] AS DATE[])) AS missing_months
+FROM spans s LEFT JOIN gaps gp USING (meter_id)"""

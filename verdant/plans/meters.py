@@ -151,6 +151,11 @@ def meter_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.meter_month_report_from_hours(hours)
 
 
+def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months with no reading between each meter's first and last month."""
+    return consumption.meter_gap_report(monthly(spark, data_dir))
+
+
 def approx_usage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median and 95th percentile of readings per meter."""
     return consumption.approx_usage_quantiles(valid_readings(spark, data_dir))

@@ -101,6 +101,12 @@ FROM (SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY ts DESC, read
 WHERE r = 1"""
 
 
+DEVICE_DAILY_PROFILE_SQL = f"""WITH {_CTE}
+SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS readings,
+       {', '.join(f"avg({m}) AS {m}_mean, max({m}) AS {m}_max" for m in _MEASURES)}
+FROM readings GROUP BY ALL"""
+
+
 def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_posts.parse_sensor_posts(read_table(spark, data_dir, "sensor_posts"))
 
@@ -154,3 +160,8 @@ def latest_sensor_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct devices per UTC day."""
     return sensors.approx_active_devices(accepted(spark, data_dir))
+
+
+def device_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device and UTC day, reading count and mean and maximum of each measure."""
+    return sensors.device_daily_profile(accepted(spark, data_dir))

@@ -71,7 +71,7 @@ def run_sensor_dashboard(posts: DataFrame, target: str, checkpoint: str) -> None
     snapshot_versions = BatchVersions(spark, f"{target}/snapshot")
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        readings = sensor_posts.accepted_readings(sensor_posts.parse_sensor_posts(batch))
+        readings = sensor_posts.accepted_posts(batch)
         fresh = sensors.recent_sensor_readings(readings).drop("rank")
         previous = top_versions.latest_before(batch_id)
         merged = fresh if previous is None else fresh.unionByName(previous.drop("rank"))
