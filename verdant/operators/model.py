@@ -123,30 +123,19 @@ def fit_forecaster(train: DataFrame) -> PipelineModel:
 
 def fit_report(model: PipelineModel | None, samples: DataFrame) -> DataFrame:
     """One row: series, sample counts by split, and MSE/MAE of ``model`` on them."""
-    counts = samples.agg(
+    scored = samples if model is None else model.transform(samples)
+    err = F.col("prediction") - F.col("label")
+    train = F.col("split") == "train"
+    no_model = F.lit(None).cast("double")
+    return scored.agg(
         F.count_distinct("meter_id").alias("series"),
         F.count(F.lit(1)).alias("samples"),
-        F.count_if(F.col("split") == "train").alias("train_samples"),
-        F.count_if(F.col("split") == "validation").alias("validation_samples"),
-    )
-    if model is None:
-        return counts.select(
-            "series",
-            "samples",
-            "train_samples",
-            "validation_samples",
-            F.lit(None).cast("double").alias("train_mse"),
-            F.lit(None).cast("double").alias("validation_mse"),
-            F.lit(None).cast("double").alias("validation_mae"),
-        )
-    scored = model.transform(samples).withColumn("_err", F.col("prediction") - F.col("label"))
-    train = F.col("split") == "train"
-    errors = scored.agg(
-        F.avg(F.when(train, F.col("_err") * F.col("_err"))).alias("train_mse"),
-        F.avg(F.when(~train, F.col("_err") * F.col("_err"))).alias("validation_mse"),
-        F.avg(F.when(~train, F.abs("_err"))).alias("validation_mae"),
+        F.count_if(train).alias("train_samples"),
+        F.count_if(~train).alias("validation_samples"),
+        (no_model if model is None else F.avg(F.when(train, err * err))).alias("train_mse"),
+        (no_model if model is None else F.avg(F.when(~train, err * err))).alias("validation_mse"),
+        (no_model if model is None else F.avg(F.when(~train, F.abs(err)))).alias("validation_mae"),
     )
-    return counts.crossJoin(errors)
 
 
 def holdout_mse(model: PipelineModel, samples: DataFrame) -> DataFrame:

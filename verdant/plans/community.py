@@ -117,15 +117,14 @@ def _new_organizations(orgs: DataFrame, signups: DataFrame, decisions: DataFrame
     """Accepted sign-ups as roster rows; ids continue after the largest stored id.
 
     The new id is the stored maximum plus the request id, unique without any
-    global numbering pass.
+    global numbering pass; the maximum is one number read from the roster.
     """
-    top = orgs.agg(F.coalesce(F.max("org_id"), F.lit(0)).alias("_top"))
+    top = orgs.agg(F.coalesce(F.max("org_id"), F.lit(0))).first()[0]
     accepted = decisions.where(F.col("status") == "accepted").select("request_id")
     return (
         signups.join(accepted, "request_id")
-        .crossJoin(top)
         .select(
-            (F.col("_top") + F.col("request_id")).alias("org_id"),
+            (F.lit(top) + F.col("request_id")).alias("org_id"),
             "org_name",
             F.lower("email").alias("email"),
             "pass_key",
@@ -155,13 +154,12 @@ def enroll_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _new_members(members: DataFrame, signups: DataFrame, decisions: DataFrame) -> DataFrame:
-    top = members.agg(F.coalesce(F.max("member_id"), F.lit(0)).alias("_top"))
+    top = members.agg(F.coalesce(F.max("member_id"), F.lit(0))).first()[0]
     accepted = decisions.where(F.col("status") == "accepted").select("request_id", "org_id")
     return (
         signups.join(accepted, "request_id")
-        .crossJoin(top)
         .select(
-            (F.col("_top") + F.col("request_id")).alias("member_id"),
+            (F.lit(top) + F.col("request_id")).alias("member_id"),
             "org_id",
             "name",
             F.lit(0).cast("bigint").alias("green_score"),

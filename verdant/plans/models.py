@@ -87,19 +87,18 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     old_model, new_model = _fit(samples_old), _fit(samples_all)
 
     def loss(fitted):
-        if fitted is None:
-            return F.lit(None).cast("double")
-        return F.lit(model.holdout_mse(fitted, samples_all).first()["mse"]).cast("double")
+        return None if fitted is None else model.holdout_mse(fitted, samples_all).first()["mse"]
 
     new_scaler = _eligible_scaler(m_all)
-    counts = m_all.agg(F.count(F.lit(1)).alias("months")).crossJoin(
-        samples_all.agg(
-            F.count(F.lit(1)).alias("samples"),
-            F.count_if(F.col("split") == "validation").alias("validation_samples"),
-        )
+    counts = samples_all.agg(
+        F.count(F.lit(1)).alias("samples"),
+        F.count_if(F.col("split") == "validation").alias("validation_samples"),
+    ).first()
+    metrics = spark.createDataFrame(
+        [(m_all.count(), counts["samples"], counts["validation_samples"], loss(old_model), loss(new_model))],
+        "months bigint, samples bigint, validation_samples bigint, old_mse double, new_mse double",
     )
-    counts.select("months", "samples", "validation_samples", loss(old_model).alias("old_mse"),
-                  loss(new_model).alias("new_mse")).write.mode("overwrite").parquet(paths["metrics"])
+    metrics.write.mode("overwrite").parquet(paths["metrics"])
     if new_model is not None:
         new_model.write().overwrite().save(paths["model"])
     new_scaler.write.mode("overwrite").parquet(paths["scaler"])

@@ -21,26 +21,25 @@ class BatchVersions:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def _committed(self) -> list[int]:
+    def _latest_committed(self, before: int | None = None) -> int | None:
+        """The highest committed batch id (below ``before`` when given), or None."""
         try:
             commits = self.spark.read.parquet(f"{self.path}/commits")
         except Exception as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return []
+                return None
             raise
-        return [r["batch_id"] for r in commits.select("batch_id").distinct().collect()]
+        if before is not None:
+            commits = commits.where(F.col("batch_id") < before)
+        return commits.agg(F.max("batch_id")).first()[0]
 
     def latest_before(self, batch_id: int) -> DataFrame | None:
-        earlier = [b for b in self._committed() if b < batch_id]
-        if not earlier:
-            return None
-        return self.spark.read.parquet(f"{self.path}/data/batch_id={max(earlier)}")
+        latest = self._latest_committed(batch_id)
+        return None if latest is None else self.spark.read.parquet(f"{self.path}/data/batch_id={latest}")
 
     def latest(self) -> DataFrame | None:
-        committed = self._committed()
-        if not committed:
-            return None
-        return self.spark.read.parquet(f"{self.path}/data/batch_id={max(committed)}")
+        latest = self._latest_committed()
+        return None if latest is None else self.spark.read.parquet(f"{self.path}/data/batch_id={latest}")
 
     def write(self, df: DataFrame, batch_id: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.path}/data/batch_id={batch_id}")
