@@ -117,7 +117,11 @@ def rejected_posts(parsed: DataFrame) -> DataFrame:
 
 
 def accepted_posts(posts: DataFrame) -> DataFrame:
-    """Typed readings of accepted posts, each body parsed once."""
-    with_body, columns = _typed_columns(posts)
-    kept = select_where(with_body, columns, F.col("reason").isNull())
+    """Typed readings of accepted posts, each body parsed once.
+
+    The row filter reads the finished columns through ``select_where``, so neither
+    the staged typing nor the reason is recomputed by a pushed-down filter.
+    """
+    parsed = parse_sensor_posts(posts)
+    kept = select_where(parsed, [F.col(c) for c in parsed.columns], F.col("reason").isNull())
     return kept.select(*READING_COLUMNS)
