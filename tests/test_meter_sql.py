@@ -31,6 +31,7 @@ CASES = [
     ("peak_hours", meters.peak_hours, meter_sql.PEAK_HOURS_SQL),
     ("monthly_profile", meters.monthly_profile, meter_sql.MONTHLY_PROFILE_SQL),
     ("meter_gap_report", meters.meter_gap_report, meter_sql.METER_GAP_REPORT_SQL),
+    ("meter_week_profile", meters.meter_week_profile, meter_sql.METER_WEEK_PROFILE_SQL),
     ("meter_month_report", meters.meter_month_report, meter_sql.METER_MONTH_REPORT_SQL),
     ("recent_months", meters.recent_months, meter_sql.RECENT_MONTHS_SQL),
     ("history_eligibility", meters.history_eligibility, meter_sql.HISTORY_ELIGIBILITY_SQL),

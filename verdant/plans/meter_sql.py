@@ -412,3 +412,8 @@ SELECT s.meter_id, s.first_month, s.last_month, s.observed_months,
        CAST(coalesce(len(gp.missing), 0) AS BIGINT) AS missing_count,
        coalesce(gp.missing, CAST([] AS DATE[])) AS missing_months
 FROM spans s LEFT JOIN gaps gp USING (meter_id)"""
+
+METER_WEEK_PROFILE_SQL = _with(VALID_CTE) + """
+SELECT meter_id, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
+       count(*) AS readings, avg(consumption) AS mean_consumption
+FROM valid GROUP BY ALL"""

@@ -151,6 +151,11 @@ def meter_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return consumption.meter_month_report_from_hours(hours)
 
 
+def meter_week_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean reading per meter, weekday and hour of day."""
+    return consumption.meter_week_profile(valid_readings(spark, data_dir))
+
+
 def meter_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Months with no reading between each meter's first and last month."""
     return consumption.meter_gap_report(monthly(spark, data_dir))
