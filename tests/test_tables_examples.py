@@ -57,6 +57,7 @@ def _posts(spark, bodies, devices=None):
 
 
 def test_sensor_bodies(spark):
+    # Made-up posted bodies for the test, some deliberately broken (cut off, not an object).
     bodies = ['{"air_quality": 400, "weight": 2, "energy": "8", "extra": 1}', "{}", '{"energy": "high"}',
               "[]", '{"temperature": 2', '{"timestamp": "2024-03-01T10:00:00+02:00", "weight": " "}',
               '{"timestamp": 1709287200000}', '{"timestamp": "yesterday"}', '{"timestamp": "2024-03-01T10:00:00"}',
@@ -85,6 +86,7 @@ def test_newest_ten_ignore_arrival_order(spark):
 
 
 def test_scores_and_ranks(spark):
+    # Made-up members and challenge events for the test.
     members = spark.createDataFrame(
         [(1, 10, "Ana", 2), (2, 10, "Bo", 0), (3, 11, "Cy", 0)],
         "member_id bigint, org_id bigint, name string, green_score bigint",
@@ -125,6 +127,7 @@ def _sequential(stored, requests):
 
 
 def test_signups_in_request_order(spark):
+    # Made-up roster, emails and pass keys for the test.
     stored = [(1, "Old", "a@example.org", "K0")]
     requests = [(1, "New", "A@example.org", "K9"), (2, "N1", "e1", "k1"), (3, "N2", "e2", "k1"),
                 (4, "N3", "e2", "k2"), (5, "N4", "E1", "k3"), (6, " ", "e5", "K0"), (7, "", "e6", "k6"),
@@ -136,6 +139,7 @@ def test_signups_in_request_order(spark):
 
 
 def test_signups_match_sequential_replay(spark):
+    # Made-up sign-ups with random clashes of emails and pass keys, for the test.
     rng = random.Random(7)
     stored = [(i, f"S{i}", f"s{i}@x", f"SK{i}") for i in range(5)]
     requests = []

@@ -12,7 +12,7 @@ from verdant.operators import alerts, consumption, forecast, readings
 RAW_SCHEMA = "meter_id bigint, reading_time string, kiloliters string, upload_id bigint, loaded_at timestamp"
 LOADED = dt.datetime(2024, 5, 1)
 
-# An untidy meter file: two readings in one hour, a tied peak, a bad number,
+# A made-up untidy meter file for the test: two readings in one hour, a tied peak, a bad number,
 # a blank time and a missing month (March).
 UNTIDY = [
     (" 2024-01-01 00:10:00 ", "2.0"),
