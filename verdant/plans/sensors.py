@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from verdant.functions import utc_date
 from verdant.operators import sensors
 from verdant.session import store_dir
 from verdant.sources import sensor_posts
@@ -118,21 +121,26 @@ def accepted(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed readings of every accepted post, as held by the published readings table.
 
-    Posts are parsed once (persisted for the two outputs). Rejected posts are
-    written with their reason; accepted readings are appended to the readings
-    table, skipping reading ids it already holds, so a rerun adds nothing.
+    Posts are parsed once (kept for the two outputs). Rejected posts are written
+    with their reason. Accepted readings are appended to the readings table,
+    partitioned by UTC arrival month; reading ids already held are skipped, so a
+    rerun adds nothing. A post's arrival month never changes, so only the
+    partitions of the arrival months in this load are read for that check.
     """
     target = store_dir(spark, data_dir, "ingest_sensor_json")
-    parsed = parsed_posts(spark, data_dir).persist()
+    parsed = parsed_posts(spark, data_dir).persist(StorageLevel.MEMORY_AND_DISK)
     sensor_posts.rejected_posts(parsed).write.mode("overwrite").parquet(f"{target}/rejected_posts")
-    fresh = sensor_posts.accepted_readings(parsed)
+    month = F.date_format(utc_date(F.col("received_at")), "yyyy-MM")
+    fresh = sensor_posts.accepted_readings(parsed).withColumn("received_month", month)
     try:
-        held = spark.read.parquet(f"{target}/readings").select("reading_id")
-        fresh = fresh.join(held, "reading_id", "left_anti")
+        held = spark.read.parquet(f"{target}/readings")
+        months = fresh.select("received_month").distinct()
+        held_ids = held.join(months, "received_month", "left_semi").select("reading_id", "received_month")
+        fresh = fresh.join(held_ids, ["reading_id", "received_month"], "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    fresh.write.mode("append").parquet(f"{target}/readings")
+    fresh.write.mode("append").partitionBy("received_month").parquet(f"{target}/readings")
     parsed.unpersist()
     return spark.read.parquet(f"{target}/readings").select(*sensor_posts.READING_COLUMNS)
 
