@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from verdant.functions import utc_date
 from verdant.operators import community
 from verdant.session import shared_dir, store_dir
 from verdant.sources.tables import read_table
@@ -254,22 +255,30 @@ def leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_member_scores(spark: SparkSession, members: DataFrame, events: DataFrame, target: str) -> DataFrame:
     """Fold challenge events into the member table so each event counts once, across reruns.
 
-    Applied event ids are kept in ``<target>/applied_events``; only events not yet
-    there (and of stored members) are appended. The merged member table is then
-    rebuilt from the stored members and the applied log, so applying the same
-    events again, or in several batches, gives the same table. ``updated_at``
-    moves to the latest arrival of the member's applied events when that is later.
+    Applied event ids are kept in ``<target>/applied_events``, partitioned by the
+    month the event arrived; only events not yet there (and of stored members)
+    are appended, and since an event's arrival month never changes, only the
+    partitions of the months in this load are read for that check. The merged
+    member table is then rebuilt from the stored members and the applied log, so
+    applying the same events again, or in several batches, gives the same table.
+    ``updated_at`` moves to the latest arrival of the member's applied events when
+    that is later.
     """
-    known = events.join(members.select("member_id"), "member_id", "left_semi")
+    month = F.date_format(utc_date(F.col("received_at")), "yyyy-MM")
+    known = events.join(members.select("member_id"), "member_id", "left_semi").withColumn("received_month", month)
     applied_path = f"{target}/applied_events"
     try:
         applied = spark.read.parquet(applied_path)
-        fresh = known.join(applied.select("event_id"), "event_id", "left_anti")
+        months = known.select("received_month").distinct()
+        held = applied.join(months, "received_month", "left_semi").select("event_id", "received_month")
+        fresh = known.join(held, ["event_id", "received_month"], "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         fresh = known
-    fresh.select("event_id", "member_id", "ts", "received_at").write.mode("append").parquet(applied_path)
+    fresh.select("event_id", "member_id", "ts", "received_at", "received_month").write.mode("append").partitionBy(
+        "received_month"
+    ).parquet(applied_path)
     community.unknown_member_events(events, members).write.mode("overwrite").parquet(f"{target}/rejects")
 
     per_member = spark.read.parquet(applied_path).groupBy("member_id").agg(
