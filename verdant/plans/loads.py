@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.functions import calendar_parts
+from verdant.functions import calendar_parts, utc_date
 from verdant.operators import readings
 from verdant.plans.meters import raw_readings
 from verdant.plans.publish import replace_by_key
@@ -40,7 +40,7 @@ def load_meter_history(raw: DataFrame, target: str) -> None:
     ).otherwise(F.lit("bad_value"))
     quarantine = parsed.where(~ok).select(
         "upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at", reason.alias("reason"),
-        F.year("loaded_at").alias("load_year"),
+        F.year(utc_date(F.col("loaded_at"))).alias("load_year"),
     )
     replace_by_key(quarantine, f"{target}/quarantine", "upload_id", ["load_year"])
 
@@ -48,7 +48,7 @@ def load_meter_history(raw: DataFrame, target: str) -> None:
         F.count(F.lit(1)).alias("rows_in"),
         F.count_if(ok).alias("rows_kept"),
         F.max("loaded_at").alias("loaded_at"),
-    ).withColumn("load_year", F.year("loaded_at"))
+    ).withColumn("load_year", F.year(utc_date(F.col("loaded_at"))))
     replace_by_key(batches, f"{target}/batches", "upload_id", ["load_year"])
     parsed.unpersist()
 
