@@ -276,12 +276,11 @@ def merge_member_scores(spark: SparkSession, members: DataFrame, events: DataFra
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
         fresh = known
-    fresh.select("event_id", "member_id", "ts", "received_at", "received_month").write.mode("append").partitionBy(
-        "received_month"
-    ).parquet(applied_path)
+    applied_rows = fresh.select("event_id", "member_id", "ts", "received_at", "received_month")
+    applied_rows.write.mode("append").partitionBy("received_month").parquet(applied_path)
     community.unknown_member_events(events, members).write.mode("overwrite").parquet(f"{target}/rejects")
 
-    per_member = spark.read.parquet(applied_path).groupBy("member_id").agg(
+    per_member = spark.read.schema(applied_rows.schema).parquet(applied_path).groupBy("member_id").agg(
         F.count(F.lit(1)).alias("_points"), F.max("received_at").alias("_last")
     )
     merged = members.join(per_member, "member_id", "left").select(

@@ -53,8 +53,15 @@ def load_meter_history(raw: DataFrame, target: str) -> None:
     parsed.unpersist()
 
 
+HISTORY_SCHEMA = (
+    "upload_id bigint, meter_id bigint, ts timestamp_ntz, consumption double, date date, hour int, "
+    "day_of_week int, year int, month int"
+)
+
+
 def read_meter_history(spark: SparkSession, target: str) -> DataFrame:
-    table = spark.read.parquet(f"{target}/readings")
+    """The published readings; the schema is given so an empty table reads as no rows."""
+    table = spark.read.schema(HISTORY_SCHEMA).parquet(f"{target}/readings")
     return table.select(
         "upload_id",
         "meter_id",
@@ -84,7 +91,7 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     target = store_dir(spark, data_dir, "table_roundtrip")
     valid = readings.calendar_features(readings.clean_readings(raw_readings(spark, data_dir), with_upload=False))
     valid.write.mode("overwrite").partitionBy("year", "month").parquet(f"{target}/readings")
-    back = spark.read.parquet(f"{target}/readings")
+    back = spark.read.schema(valid.schema).parquet(f"{target}/readings")
     return back.select(
         "meter_id", "ts", "consumption", "date", "hour",
         F.col("month").cast("int"), F.col("year").cast("int"), "day_of_week",

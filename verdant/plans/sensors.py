@@ -142,7 +142,8 @@ def ingest_sensor_json(spark: SparkSession, data_dir: str) -> DataFrame:
             raise
     fresh.write.mode("append").partitionBy("received_month").parquet(f"{target}/readings")
     parsed.unpersist()
-    return spark.read.parquet(f"{target}/readings").select(*sensor_posts.READING_COLUMNS)
+    table = spark.read.schema(fresh.schema).parquet(f"{target}/readings")
+    return table.select(*sensor_posts.READING_COLUMNS)
 
 
 def sensor_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
