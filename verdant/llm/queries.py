@@ -3,11 +3,31 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from verdant.llm import simhash
+from verdant.llm import line_quality, mixing, simhash
 from verdant.sources.tables import read_table
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate groups of all documents: 4-word shingles, fingerprints at most 4 bits apart."""
     return simhash.near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, weights 1, 2, 3 repeating, in blocks of 128 words."""
+    return mixing.words_taken(read_table(spark, data_dir, "documents"), block_words=128)
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality of every document by its lines, learned from ``labels``.
+
+    A fifth of all ids, by checksum, is held out: their labels are never learned from, so
+    comparing them with ``predicted`` measures the model.
+    """
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
+    learned = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
+    model = line_quality.fit_quality(docs.select("doc_id", "text").join(learned, "doc_id"))
+    scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score("text", model).alias("score"))
+    return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
