@@ -46,7 +46,7 @@ def test_learns_plain_cases_and_scores_odd_rows(spark):
     good = [(i, f"A calm line about rivers {i}.\nAnother line follows it, number {i}.", 1) for i in range(60)]
     bad = [(i, f"### $$$ {i} %%%\n&&& *** ### {i}", 0) for i in range(60, 100)]
     labelled = spark.createDataFrame([*good, *bad, (200, None, 1), (201, "x", None)], "doc_id long, text string, label int")
-    model = line_quality.fit_quality(labelled)
+    model = line_quality.fit_quality(labelled.drop("label"), labelled.drop("text"))
     rows = [("A plain line about lakes.\nA second one.",), ("&&& ### $$$ 5\n%%%",), (None,), ("",), ("word " * 30_000,)]
     docs = spark.createDataFrame(rows, "text string")
     score = [r[0] for r in docs.select(line_quality.quality_score("text", model)).collect()]
@@ -57,6 +57,6 @@ def test_learns_plain_cases_and_scores_odd_rows(spark):
 
 def test_without_labels_every_text_scores_half(spark):
     empty = spark.createDataFrame([], "doc_id long, text string, label int")
-    model = line_quality.fit_quality(empty)
+    model = line_quality.fit_quality(empty, empty)
     docs = spark.createDataFrame([("a",), ("b\nc",)], "text string")
     assert [r[0] for r in docs.select(line_quality.quality_score("text", model)).collect()] == pytest.approx([0.5, 0.5])

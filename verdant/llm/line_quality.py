@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from verdant.llm.arrow_text import utf8
 from verdant.llm.optimise import minimise
+from verdant.llm.sampling import labelled_sample
 
 # Byte classes counted in every line; bytes of other classes are lower-case and non-ASCII letters.
 BYTE_CLASSES = {
@@ -155,20 +156,16 @@ def fit_lines(features: np.ndarray, first: np.ndarray, label: np.ndarray, penalt
     return LineModel(found[:width], found[width:].reshape(2, 2))
 
 
-def fit_quality(labelled: DataFrame, max_documents: int = 6000, max_bytes: int = 200_000) -> LineModel:
-    """Fit on ``labelled`` (``doc_id``, ``text``, ``label`` 0 or 1), at most ``max_documents`` of its rows.
+def fit_quality(docs: DataFrame, labels: DataFrame, max_labels: int = 6000, max_bytes: int = 200_000) -> LineModel:
+    """Fit on the ``docs`` (``doc_id``, ``text``) that at most ``max_labels`` rows of ``labels`` name.
 
-    The sample is the rows with the smallest hashes of ``doc_id`` among texts up to
-    ``max_bytes`` long, so reruns agree. Rows with a null label are left out. Without any
-    row, or with one label only, the model follows the labels there are (0.5 without any).
+    ``labels`` has ``doc_id`` and ``label``, 0 or 1; other labels are left out, and so are
+    texts of more than ``max_bytes``. The sample is repeatable. Without any row, or with one
+    label only, the model follows the labels there are (0.5 without any).
     """
-    sample = (
-        labelled.filter(F.col("label").isin(0, 1) & (F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes))
-        .select(F.xxhash64("doc_id").alias("at"), "doc_id", "text", F.col("label").cast("int").alias("label"))
-        .orderBy("at", "doc_id", "text", "label")
-        .limit(max_documents)
-    )
-    parts = sample.select("text", "label").mapInArrow(_packed, "features binary, lines int, width int, label int").toArrow()
+    sample = labelled_sample(docs, labels.filter("label in (0, 1)"), "label", max_labels)
+    sample = sample.filter(F.coalesce(F.octet_length("text"), F.lit(0)) <= max_bytes)
+    parts = sample.mapInArrow(_packed, "features binary, lines int, width int, label int").toArrow()
     if not len(parts):
         return LineModel(np.zeros(line_features(pa.array([""]))[0].shape[1]), np.zeros((2, 2)))
     width = parts.column("width")[0].as_py()

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import line_quality, mixing, simhash
+from verdant.llm import line_quality, mixing, pieces, simhash
 from verdant.sources.tables import read_table
 
 
@@ -28,6 +30,16 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     held_out = F.expr("crc32(cast(doc_id as string)) % 5 = 0")
     learned = labels.filter(~held_out).select("doc_id", F.col("quality").alias("label"))
-    model = line_quality.fit_quality(docs.select("doc_id", "text").join(learned, "doc_id"))
+    model = line_quality.fit_quality(docs, learned)
     scored = docs.select("doc_id", held_out.alias("held_out"), line_quality.quality_score("text", model).alias("score"))
     return scored.withColumn("predicted", F.when(F.col("score") >= 0.3, 1).otherwise(0))
+
+
+def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document in vocabulary pieces with its three best segmentations, and whether decoding gives the text back."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    docs = read_table(spark, data_dir, "documents")
+    encoded = docs.select("doc_id", "text", pieces.encode("text", model, n_best=3).alias("found"))
+    restored = pieces.decode("found.pieces", model) == F.coalesce("text", F.lit(""))
+    return encoded.select("doc_id", "found.*", restored.alias("restored"))

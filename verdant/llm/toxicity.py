@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from verdant.llm.optimise import minimise
+from verdant.llm.sampling import labelled_sample
 from verdant.session import shared_dir
 
 
@@ -95,7 +96,7 @@ class SeverityModel:
         return (1 / (1 + np.exp(np.clip(self.thresholds - total[:, None], -500, 500)))).sum(axis=1)
 
 
-def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, width: int, penalty: float = 0.3):
+def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, width: int, penalty: float = 0.1):
     """Fit shared weights and thresholds to 0/1 features given as (row, column) pairs; returns both arrays."""
     top = int(grade.max())
     share = np.array([(grade > k).mean() for k in range(top)])
@@ -124,24 +125,16 @@ def fit_ordinal(rows: np.ndarray, columns: np.ndarray, grade: np.ndarray, width:
     return found[:width], thresholds(found[width:])
 
 
-def fit_severity(graded: DataFrame, max_documents: int = 20_000, max_features: int = 1_000) -> SeverityModel:
-    """Fit on ``graded`` (``doc_id``, ``text``, ``grade`` 0, 1, 2, ...), at most ``max_documents`` of its rows.
+def fit_severity(docs: DataFrame, grades: DataFrame, max_grades: int = 20_000, max_features: int = 1_000) -> SeverityModel:
+    """Fit on the ``docs`` (``doc_id``, ``text``) that at most ``max_grades`` rows of ``grades`` name.
 
-    The sample is the rows with the smallest hashes of ``doc_id``, so reruns agree. The
+    ``grades`` has ``doc_id`` and ``grade`` 0, 1, 2, ...; null and negative grades are left
+    out, and grades that no sampled row has are closed up. The sample is repeatable. The
     vocabulary is the ``max_features`` features of the sample whose presence goes with the
-    grade most clearly. Rows with a null or negative grade are left out. Grades that no sampled
-    row has are closed up. With one grade only, every text gets severity 0.
+    grade most clearly. With one grade only, every text gets severity 0.
     """
-    shared_dir(graded.sparkSession)
-    sample = (
-        graded.filter("grade >= 0")
-        .select(F.xxhash64("doc_id").alias("at"), "doc_id", "text", F.col("grade").cast("int").alias("grade"))
-        .orderBy("at", "doc_id", "text", "grade")
-        .limit(max_documents)
-        .select("text", "grade")
-        .repartition(16)
-        .checkpoint()
-    )
+    shared_dir(docs.sparkSession)
+    sample = labelled_sample(docs, grades, "grade", max_grades).withColumnRenamed("label", "grade").checkpoint()
     rows, mean = sample.agg(F.count(F.lit(1)), F.avg("grade")).first()
     telling = (
         sample.mapInArrow(_counted, "feature string, n long, total long")
