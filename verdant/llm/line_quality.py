@@ -126,6 +126,9 @@ class LineModel:
         return np.exp(ahead[:, 1] + back[:, 1] - np.repeat(total, np.diff(first))), first, size
 
     def score(self, column: pa.Array) -> np.ndarray:
+        """Each text's mean probability over its lines; a thousand texts at a time, to bound memory."""
+        if len(column) > 1000:
+            return np.concatenate([self.score(column.slice(at, 1000)) for at in range(0, len(column), 1000)])
         good, first, size = self.lines(column)
         if not len(column):
             return np.empty(0)

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import line_quality, mixing, pieces, simhash
+from verdant.llm import inner_products, line_quality, mixing, permutation_index, pieces, simhash
 from verdant.sources.tables import read_table
 
 
@@ -43,3 +43,15 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     encoded = docs.select("doc_id", "text", pieces.encode("text", model, n_best=3).alias("found"))
     restored = pieces.decode("found.pieces", model) == F.coalesce("text", F.lit(""))
     return encoded.select("doc_id", "found.*", restored.alias("restored"))
+
+
+def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every 20th embedding."""
+    table = read_table(spark, data_dir, "embeddings")
+    return permutation_index.nearest_neighbours(table, table.filter("vec_id % 20 = 0"), most=20)
+
+
+def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 highest integer inner products of every 50th embedding, components scaled by 256 and rounded down."""
+    table = read_table(spark, data_dir, "embeddings")
+    return inner_products.top_products(table, table.filter("vec_id % 50 = 0"), most=5, scale=256)
