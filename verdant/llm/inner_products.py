@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.vector_blocks import finite_vectors, nearest
+from verdant.llm.vector_blocks import finite_vectors, nearest, sure_bound
 
 LEAD = 16  # terms of the product summed before the bound is tried
 STEP = 256  # vectors tried at once
@@ -37,11 +37,7 @@ def pruned_search(most: int, longest_id: np.ndarray, longest: np.ndarray):
     def search(query_id, query, row_id, row):
         order = np.argsort(-np.linalg.norm(row, axis=1), kind="stable")
         width = query.shape[1]
-        known = np.zeros((len(longest), max(width, longest.shape[1])))
-        known[:, : longest.shape[1]] = longest
-        seed = query @ known[:, :width].T
-        seed[query_id[:, None] == longest_id] = -np.inf
-        bound = np.sort(seed, axis=1)[:, -most] if len(longest) >= most else np.full(len(query), -np.inf)
+        bound = sure_bound(query_id, query, longest_id, longest, most)
         basis = turn if turn is not None and len(turn) == width else np.eye(width)
         q, x = query @ basis, row @ basis
         q_rest, x_rest = np.linalg.norm(q[:, LEAD:], axis=1), np.linalg.norm(x[:, LEAD:], axis=1)

@@ -19,7 +19,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from verdant.llm.vector_blocks import finite_vectors, nearest
+from verdant.llm.vector_blocks import finite_vectors, nearest, sure_bound
 from verdant.session import shared_dir
 
 
@@ -89,14 +89,24 @@ def nearest_neighbours(
     shared_dir(table.sparkSession)
     some = "exists(vector, x -> x <> 0)"
     rows, asked = (finite_vectors(t, id_col, vector_col).filter(some) for t in (table, queries))
-    chosen = [r.vector for r in rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()]
-    width = max(map(len, chosen), default=1)
-    index = fit_index(np.array([v + [0.0] * (width - len(v)) for v in chosen]).reshape(len(chosen), width), most)
-    found = nearest(asked, rows, index.search, most, "double").checkpoint()
+    chosen = rows.orderBy(F.xxhash64("id"), "id").limit(sample).collect()
+    width = max((len(r.vector) for r in chosen), default=1)
+    known = np.array([r.vector + [0.0] * (width - len(r.vector)) for r in chosen]).reshape(len(chosen), width)
+    known_id, index = np.array([r.id for r in chosen], np.int64), fit_index(known, most)
+
+    def useful(by: PermutationIndex):
+        def search(query_id, query, row_id, row):
+            i, j, score = by.search(query_id, query, row_id, row)
+            kept = score >= sure_bound(query_id, query, known_id, known, most)[i] - 1e-9 * np.abs(score)
+            return i[kept], j[kept], score[kept]
+
+        return search
+
+    found = nearest(asked, rows, useful(index), most, "double").checkpoint()
     enough = found.filter(F.col("rank") == min(most, max(rows.count() - 1, 1))).select(F.col("query_id").alias("id"))
     short = asked.join(enough, "id", "left_anti").checkpoint()
     if short.isEmpty():
         return found
     exact = PermutationIndex(index.pivots, index.places, np.inf)
-    again = nearest(short, rows, exact.search, most, "double")
+    again = nearest(short, rows, useful(exact), most, "double")
     return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(found.columns).unionByName(again)

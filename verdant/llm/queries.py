@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm import inner_products, line_quality, mixing, permutation_index, pieces, simhash
+from verdant.llm import token_files as tokens
 from verdant.sources.tables import read_table
 
 
@@ -55,3 +56,13 @@ def vector_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 highest integer inner products of every 50th embedding, components scaled by 256 and rounded down."""
     table = read_table(spark, data_dir, "embeddings")
     return inner_products.top_products(table, table.filter("vec_id % 50 = 0"), most=5, scale=256)
+
+
+def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Write all documents' token ids to wavelet-matrix files and list from them where each document lies, with its checksum."""
+    with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        tokenizer = file.read()
+    docs = read_table(spark, data_dir, "documents")
+    folder = tokens.token_folder(docs)
+    tokens.write_tokens(docs, tokenizer, end_id=2, folder=folder)
+    return tokens.token_summary(spark.read.schema(tokens.FILE_SCHEMA).parquet(folder))

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-ROWS, QUERIES = 2048, 4096
+ROWS, QUERIES = 4096, 4096
 # (query ids, query vectors, row ids, row vectors) -> (query positions, row positions, scores)
 Search = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
@@ -36,6 +36,17 @@ def matrix(column: pa.ChunkedArray | pa.Array, width: int) -> np.ndarray:
     return out
 
 
+def sure_bound(query_id: np.ndarray, query: np.ndarray, known_id: np.ndarray, known: np.ndarray, most: int) -> np.ndarray:
+    """Each query's ``most``-th best product among known rows, itself left out: no worse row can be in its result."""
+    if len(known) <= most:
+        return np.full(len(query), -np.inf)
+    fitted = np.zeros((len(known), max(query.shape[1], known.shape[1])))
+    fitted[:, : known.shape[1]] = known
+    product = query @ fitted[:, : query.shape[1]].T
+    product[query_id[:, None] == known_id] = -np.inf
+    return np.partition(product, -most, axis=1)[:, -most]
+
+
 def nearest(queries: DataFrame, rows: DataFrame, search: Search, most: int, score_type: str) -> DataFrame:
     """The ``most`` best rows that ``search`` finds for each query: query_id, rank from 1, vec_id, score.
 
