@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import uuid
 import zlib
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ from verdant.session import shared_dir
 
 SHARD_DOCUMENTS = 1000
 WORD_BITS = 64
+REMEMBERED = 1_000_000  # parts of texts whose ids a Python worker keeps
 FILE_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<int>, depth int, planes binary"
 
 
@@ -103,16 +106,18 @@ class WaveletMatrix:
         return out
 
 
+@lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
     """A function from texts to (ids end to end, number of ids of each text), for a byte-level tokenizer.
 
     Such tokenizers never join text across a space that a visible character follows. Texts are
-    cut there, and every distinct part of a batch is encoded once.
+    cut there, and each distinct part is encoded once for as long as it is remembered.
     """
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
+    known: dict[str, bytes] = {}
 
     def run(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.cast(pa.large_string()).fill_null("")
@@ -130,11 +135,17 @@ def _encoder(tokenizer: str):
         use = parts.indices.to_numpy().copy()
         use[(np.cumsum(size) - size)[places]] = use[len(first) :]
         use = use[: len(first)]
-        names, made = parts.dictionary.to_pylist(), []
-        for at in range(0, len(names), 50_000):
-            made += [x.ids for x in model.encode_batch_fast(names[at : at + 50_000], add_special_tokens=False)]
-        held = np.fromiter(map(len, made), np.int64, len(made))
-        flat = np.fromiter((i for ids in made for i in ids), np.uint32, held.sum())
+        names = parts.dictionary.to_pylist()
+        new = [n for n in names if n not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = names
+        for at in range(0, len(new), 5000):
+            found = model.encode_batch_fast(new[at : at + 5000], add_special_tokens=False)
+            known.update(zip(new[at : at + 5000], (array("I", x.ids).tobytes() for x in found)))
+        spelt = [known[n] for n in names]
+        held = np.fromiter(map(len, spelt), np.int64, len(spelt)) // 4
+        flat = np.frombuffer(b"".join(spelt), np.uint32)
         begin, count = np.cumsum(held) - held, held[use]
         where = np.repeat(begin[use] - (np.cumsum(count) - count), count) + np.arange(count.sum())
         return flat[where], np.add.reduceat(count, np.cumsum(size) - size) if len(size) else size
