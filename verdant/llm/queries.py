@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import inner_products, line_quality, mixing, permutation_index, pieces, simhash
+from verdant.llm import inner_products, line_quality, mixing, permutation_index, pieces, simhash, url_filter
 from verdant.llm import token_files as tokens
 from verdant.sources.tables import read_table
 
@@ -66,3 +66,13 @@ def token_files(spark: SparkSession, data_dir: str, tokenizer_dir: str | None =
     folder = tokens.token_folder(docs)
     tokens.write_tokens(docs, tokenizer, end_id=2, folder=folder)
     return tokens.token_summary(spark.read.schema(tokens.FILE_SCHEMA).parquet(folder))
+
+
+URL_RULES = [
+    ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"), ("net/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by ``URL_RULES``, and by its path template where none fits."""
+    return url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
