@@ -55,7 +55,8 @@ def write_forecast_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     m, factors = forecast_inputs(spark, data_dir)
     daily = forecast.spread_daily(forecast.forecasts(m), factors).checkpoint()
     write_hourly_csv(_hourly_with_month(daily), path)
-    return read_hourly_csv(spark, path)
+    written = daily.select(*FILE_KEYS).distinct()  # files of earlier runs stay in the folder
+    return read_hourly_csv(spark, path).join(written, FILE_KEYS, "left_semi")
 
 
 def hourly_forecast_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,14 +108,18 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_forecaster(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, DataFrame] | None:
     """The stored model and scaler, or None when none is stored.
 
-    Missing or unreadable files mean "no model": forecasts then fall back to the
-    statistical method instead of failing.
+    Only missing folders mean "no model". Any other fault, such as a storage error, is
+    raised: it must not lead to a new model over the stored one.
     """
     paths = _paths(spark, data_dir)
-    try:
-        return PipelineModel.load(paths["model"]), spark.read.parquet(paths["scaler"])
-    except Exception:
+    if not (_exists(spark, paths["model"]) and _exists(spark, paths["scaler"])):
         return None
+    return PipelineModel.load(paths["model"]), spark.read.parquet(paths["scaler"])
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).exists(place)
 
 
 def model_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from verdant.session import store_dir
-from verdant.sources.tables import read_table
+from verdant.sources.tables import read_table, stream_path
 from verdant.streaming import leaderboard as lb
 from verdant.streaming import sensors as ss
 
@@ -18,7 +18,7 @@ from verdant.streaming import sensors as ss
 def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readings table after streaming every post through ingestion."""
     target = store_dir(spark, data_dir, "stream_sensor_ingest")
-    posts = ss.sensor_post_stream(spark, data_dir, "sensor_posts.parquet")
+    posts = ss.sensor_post_stream(spark, stream_path(data_dir, "sensor_posts"))
     ss.run_sensor_ingest(posts, target, f"{target}/_checkpoint")
     return ss.read_ingested(spark, target)
 
@@ -26,7 +26,7 @@ def stream_sensor_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_sensor_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten newest readings per device after streaming every post."""
     target = store_dir(spark, data_dir, "stream_sensor_dashboard")
-    posts = ss.sensor_post_stream(spark, data_dir, "sensor_posts.parquet")
+    posts = ss.sensor_post_stream(spark, stream_path(data_dir, "sensor_posts"))
     ss.run_sensor_dashboard(posts, target, f"{target}/_checkpoint")
     return ss.read_dashboard(spark, target)
 
@@ -35,6 +35,6 @@ def stream_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Member ranking after streaming every challenge event."""
     target = store_dir(spark, data_dir, "stream_leaderboard")
     members = read_table(spark, data_dir, "members")
-    events = lb.challenge_event_stream(spark, data_dir, "challenge_events.parquet")
+    events = lb.challenge_event_stream(spark, stream_path(data_dir, "challenge_events"))
     lb.run_leaderboard(events, members, target, f"{target}/_checkpoint")
     return lb.read_ranking(spark, target, members)

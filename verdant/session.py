@@ -59,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Version of the layout of published tables; a new layout is written beside, never over, an old one.
-STORE_LAYOUT = "v5"
+STORE_LAYOUT = "v6"
 
 
 def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
@@ -68,6 +68,6 @@ def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:
     Keying by the input folder keeps loads of different inputs apart, so a rerun
     over the same input finds its own earlier output and can stay idempotent.
     """
-    source_key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    source_key = hashlib.sha1((data_dir if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
     return f"{shared_dir(spark)}/verdant/{STORE_LAYOUT}/{source_key}/{job}"
 

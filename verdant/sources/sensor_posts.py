@@ -33,9 +33,9 @@ MEASURES = [
 READING_COLUMNS = ["reading_id", "device_id", *MEASURES, "ts", "received_at"]
 
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
-_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}:?\d{2})$"
-_CORRUPT = "_corrupt_body"
-BODY_SCHEMA = ", ".join([f"{m} string" for m in MEASURES] + ["timestamp variant", f"{_CORRUPT} string"])
+_ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
+MAX_MILLIS = 253_402_300_800_000  # the year 10000; larger numbers are no epoch milliseconds
+BODY_SCHEMA = ", ".join([f"{m}: string" for m in MEASURES] + ["timestamp: variant"])
 
 
 def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
@@ -50,7 +50,7 @@ def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
     millis = F.try_variant_get(field, "$", "double")
     ts = (
         F.when(absent | (is_text & (trimmed == "")), received_at)
-        .when(is_number, F.timestamp_micros((millis * 1000).cast("long")))
+        .when(is_number & (F.abs(millis) < MAX_MILLIS), F.timestamp_micros((millis * 1000).try_cast("long")))
         .otherwise(iso)
     )
     return ts, ts.isNull()
@@ -64,12 +64,14 @@ def _typed_columns(posts: DataFrame) -> tuple[DataFrame, list[Column]]:
     expression, the same trims and pattern tests repeat inside conditional
     branches, which subexpression elimination does not share: about 4x slower.)
     """
-    parsed = F.from_json(F.col("body"), BODY_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT})
+    # Inside brackets a body with anything before or after its object is no longer one element.
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{BODY_SCHEMA}>>")
+    parsed = F.when(F.size(listed) == 1, listed[0])
     keys = ["post_id", "device_id", "received_at"]
     stage = posts.select(*keys, parsed.alias("_j"))
     stage = stage.select(
         *keys,
-        (F.col("_j").isNotNull() & F.col(f"_j.{_CORRUPT}").isNull()).alias("_object"),
+        F.col("_j").isNotNull().alias("_object"),
         F.col("_j.timestamp").alias("_ts"),
         *[strip_ws(F.col(f"_j.{m}")).alias(f"_t_{m}") for m in MEASURES],
     )

@@ -11,6 +11,11 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def stream_path(data_dir: str, name: str) -> str:
+    """Path of a table for streaming reads, which take a pattern or a folder but no single file."""
+    return table_path(data_dir, name)[:-1] + "[t]"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read table ``name`` stored as ``<data_dir>/<name>.parquet``.
 

@@ -11,16 +11,16 @@ from verdant.streaming.state import BatchVersions
 CHALLENGE_EVENT_SCHEMA = "event_id bigint, member_id bigint, ts timestamp, received_at timestamp"
 
 
-def challenge_event_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Challenge events landing as Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(CHALLENGE_EVENT_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def challenge_event_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Challenge events landing as Parquet files in ``path``, a folder or pattern.
+
+    A micro-batch takes all waiting files; ``files_per_batch`` limits it where one batch
+    would be too large for the cluster. No file is left out.
+    """
+    stream = spark.readStream.schema(CHALLENGE_EVENT_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def run_leaderboard(events: DataFrame, members: DataFrame, target: str, checkpoint: str) -> None:
@@ -39,9 +39,8 @@ def run_leaderboard(events: DataFrame, members: DataFrame, target: str, checkpoi
         community.unknown_member_events(batch, roster).write.mode("overwrite").parquet(
             f"{target}/rejects/batch_id={batch_id}"
         )
-        counted = batch.join(roster.select("member_id"), "member_id", "left_semi").groupBy("member_id").agg(
-            F.count(F.lit(1)).alias("points")
-        )
+        counted = batch.groupBy("member_id").agg(F.count(F.lit(1)).alias("points"))  # before the join: one row for a busy member
+        counted = counted.join(roster.select("member_id"), "member_id", "left_semi")
         previous = points.latest_before(batch_id)
         merged = counted if previous is None else counted.unionByName(previous)
         points.write(merged.groupBy("member_id").agg(F.sum("points").alias("points")), batch_id)

@@ -17,16 +17,16 @@ from verdant.streaming.state import BatchVersions
 SENSOR_POST_SCHEMA = "post_id bigint, device_id bigint, received_at timestamp, body string"
 
 
-def sensor_post_stream(
-    spark: SparkSession, folder: str, file_pattern: str = "*.parquet", files_per_batch: int = 1
-) -> DataFrame:
-    """Posts landing as Parquet files in ``folder``, read file by file in arrival order."""
-    return (
-        spark.readStream.schema(SENSOR_POST_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
-    )
+def sensor_post_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Posts landing as Parquet files in ``path``, a folder or pattern.
+
+    A micro-batch takes all waiting files; ``files_per_batch`` limits it where one batch
+    would be too large for the cluster. No file is left out.
+    """
+    stream = spark.readStream.schema(SENSOR_POST_SCHEMA)
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(path)
 
 
 def run_sensor_ingest(posts: DataFrame, target: str, checkpoint: str) -> None:
