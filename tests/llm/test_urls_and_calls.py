@@ -6,7 +6,7 @@ import json
 
 from verdant.llm import tool_calls, url_filter
 
-RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("bad.org/ads/", "block")]
+RULES = [("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("bad.org/ads/", "block"), ("bad.org/about/", "allow")]
 
 
 def test_longest_rule_wins_and_templates_decide_the_rest(spark):
@@ -18,12 +18,12 @@ def test_longest_rule_wins_and_templates_decide_the_rest(spark):
         "no scheme": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
     }
-    more = [f"http://bad.org/ads/{i}" for i in range(40)] + [f"http://bad.org/news/{i}" for i in range(40)]
+    more = [f"http://bad.org/ads/{i}" for i in range(40)] + [f"http://bad.org/{p}/{i}" for p in ("news", "about") for i in range(40)]
     pages = spark.createDataFrame([(i, u, "x") for i, u in enumerate([*urls, *more])], "page_id long, url string, host string")
     found = {r.page_id: r for r in url_filter.judge(pages, RULES).collect()}
-    assert len(found) == 86
+    assert len(found) == 126
     assert [tuple(found[i])[1:5] for i in range(6)] == list(urls.values())
-    assert {found[i].verdict for i in range(6, 46)} == {"block"} and {found[i].verdict for i in range(46, 86)} == {"allow"}
+    assert {found[i].verdict for i in range(6, 46)} == {"block"} and {found[i].verdict for i in range(46, 126)} == {"allow"}
     assert found[6].template == "/ads/*"
     assert url_filter.judge(pages.limit(0), RULES).count() == 0
 
