@@ -104,13 +104,13 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 
 
 def register_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Decide organization sign-ups and publish the roster with the accepted ones added."""
+    """Decide organization sign-ups and append accepted ones to the published additions, each request once."""
     signups, orgs = _tables(spark, data_dir, "org_signups", "organizations")
     decisions = community.register_organizations(signups, orgs)
     target = store_dir(spark, data_dir, "register_organizations")
     decisions.write.mode("overwrite").parquet(f"{target}/decisions")
     decided = spark.read.parquet(f"{target}/decisions")
-    _publish_roster(spark, orgs, signups, decided, f"{target}/organizations")
+    _append_new(spark, _new_organizations(orgs, signups, decided), f"{target}/added_organizations")
     return decided
 
 
@@ -137,20 +137,14 @@ def _new_organizations(orgs: DataFrame, signups: DataFrame, decisions: DataFrame
     )
 
 
-def _publish_roster(spark, orgs, signups, decisions, path) -> None:
-    new_orgs = _new_organizations(orgs, signups, decisions)
-    roster = orgs.withColumn("request_id", F.lit(None).cast("bigint")).unionByName(new_orgs)
-    roster.write.mode("overwrite").parquet(path)
-
-
 def enroll_members(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve member sign-ups and publish accepted members with new ids and score 0."""
+    """Resolve member sign-ups and append accepted members, with new ids and score 0, each request once."""
     signups, orgs, members = _tables(spark, data_dir, "member_signups", "organizations", "members")
     decisions = community.enroll_members(signups, orgs)
     target = store_dir(spark, data_dir, "enroll_members")
     decisions.write.mode("overwrite").parquet(f"{target}/decisions")
     decided = spark.read.parquet(f"{target}/decisions")
-    _new_members(members, signups, decided).write.mode("overwrite").parquet(f"{target}/new_members")
+    _append_new(spark, _new_members(members, signups, decided), f"{target}/added_members")
     return decided
 
 

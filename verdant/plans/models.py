@@ -114,7 +114,10 @@ def load_forecaster(spark: SparkSession, data_dir: str) -> tuple[PipelineModel,
     paths = _paths(spark, data_dir)
     if not (_exists(spark, paths["model"]) and _exists(spark, paths["scaler"])):
         return None
-    return PipelineModel.load(paths["model"]), spark.read.parquet(paths["scaler"])
+    scaler = spark.read.parquet(paths["scaler"])
+    if scaler.isEmpty():  # the last training found no eligible meter: an older model no longer counts
+        return None
+    return PipelineModel.load(paths["model"]), scaler
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
