@@ -38,18 +38,19 @@ class PermutationIndex:
         fitted[:, : vectors.shape[1]] = vectors[:, :width]
         fitted /= np.maximum(np.linalg.norm(fitted, axis=1, keepdims=True), 1e-300)
         order = np.argsort(-(fitted @ self.pivots.T), axis=1, kind="stable")[:, : self.places]
-        out = np.zeros((len(vectors), len(self.pivots)), np.int32)
-        np.put_along_axis(out, order, np.arange(order.shape[1], 0, -1, dtype=np.int32)[None], axis=1)
+        out = np.zeros((len(vectors), len(self.pivots)), np.int16)
+        np.put_along_axis(out, order, np.arange(order.shape[1], 0, -1, dtype=np.int16)[None], axis=1)
         return out
 
     def footrule(self, asked: np.ndarray, held: np.ndarray) -> np.ndarray:
         """Footrule distances (queries x vectors) from inverted files: shared pivots lower the greatest distance."""
         k = min(self.places, len(self.pivots))
-        out = np.full((len(asked), len(held)), k * (k + 1), np.int32)
-        for pivot in range(len(self.pivots)):
-            post, query = np.flatnonzero(held[:, pivot]), np.flatnonzero(asked[:, pivot])
-            if len(post) and len(query):
-                out[np.ix_(query, post)] -= 2 * np.minimum(asked[query, pivot][:, None], held[post, pivot])
+        out = np.full((len(asked), len(held)), k * (k + 1), np.int16)
+        files = [np.flatnonzero(column) for column in held.T]
+        posts = [2 * held[file, pivot] for pivot, file in enumerate(files)]
+        for near, weights in zip(out, asked):  # one query's distances stay in the processor's cache
+            for pivot in np.flatnonzero(weights):
+                near[files[pivot]] -= np.minimum(posts[pivot], 2 * weights[pivot])
         return out
 
     def search(self, query_id, query, row_id, row):
@@ -62,7 +63,7 @@ class PermutationIndex:
         return i, j, np.concatenate([np.empty(0), *((query[i[a : a + (1 << 18)]] * row[j[a : a + (1 << 18)]]).sum(axis=1) for a in parts)])
 
 
-def fit_index(vectors: np.ndarray, most: int, pivots: int = 256, places: int = 96, recall: float = 0.95) -> PermutationIndex:
+def fit_index(vectors: np.ndarray, most: int, pivots: int = 256, places: int = 64, recall: float = 0.95) -> PermutationIndex:
     """An index whose radius holds ``recall`` of the ``most`` nearest neighbours within ``vectors``, the sample."""
     size = np.linalg.norm(vectors, axis=1, keepdims=True)
     index = PermutationIndex((vectors / np.maximum(size, 1e-300))[:pivots], places, np.inf)
