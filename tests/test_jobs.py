@@ -6,6 +6,7 @@ import math
 import os
 import shutil
 import tempfile
+from datetime import datetime
 
 import duckdb
 import pyarrow.parquet as pq
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same
 from verdant.plans import community, exports, loads, meter_sql, meters, models, sensors
+from verdant.plans.publish import current_loads
 from verdant.streaming import leaderboard as lb
 from verdant.streaming import sensors as ss
 
@@ -190,15 +192,44 @@ def test_model_month_forecasts_blend(spark, medium_dir):
 
 
 def test_replace_by_key_replaces_only_reloaded_keys(spark):
-    from verdant.plans.publish import replace_by_key
+    from verdant.plans.publish import append_load, current_rows, replace_by_key
 
     schema = "batch bigint, month string, value double"
     path = tempfile.mkdtemp(prefix="verdant-publish-") + "/table"
-    replace_by_key(spark.createDataFrame([(1, "a", 1.0), (1, "b", 2.0), (2, "b", 3.0)], schema), path, "batch", ["month"])
-    replace_by_key(spark.createDataFrame([(3, "c", 4.0)], schema), path, "batch", ["month"])
-    replace_by_key(spark.createDataFrame([(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0)], schema), path, "batch",
-                   ["month"])
-    replace_by_key(spark.createDataFrame([(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0)], schema), path, "batch",
-                   ["month"])
-    got = sorted((r.batch, r.month, r.value) for r in spark.read.parquet(path).collect())
-    assert got == [(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0), (2, "b", 3.0), (3, "c", 4.0)]
+
+    def load(rows, *batches):
+        replace_by_key(spark.createDataFrame(rows, schema), spark.createDataFrame([(b,) for b in batches], "batch bigint"),
+                       path, "batch", ["month"])
+
+    def held():
+        return sorted((r.batch, r.month, r.value) for r in current_rows(spark, path, "batch", schema).collect())
+
+    assert held() == []
+    load([(1, "a", 1.0), (1, "b", 2.0), (2, "b", 3.0)], 1, 2)
+    load([(3, "c", 4.0)], 3)
+    for _ in range(2):
+        load([(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0)], 1)
+        assert held() == [(1, "a", 10.0), (1, "b", 20.0), (1, "c", 30.0), (2, "b", 3.0), (3, "c", 4.0)]
+    append_load(spark.createDataFrame([(2, "b", 99.0)], schema), path, ["month"])  # a stop before the commit
+    assert len(held()) == 5
+    load([(1, "d", 5.0)], 1, 3)  # batch 1 moves to another month, batch 3 has no rows left
+    assert held() == [(1, "d", 5.0), (2, "b", 3.0)]
+
+
+def test_meter_batch_sent_again_leaves_no_old_row(spark):
+    target = tempfile.mkdtemp(prefix="verdant-history-")
+    schema = "meter_id bigint, reading_time string, kiloliters string, upload_id bigint, loaded_at timestamp"
+
+    def load(*rows):
+        made = [(1, when, value, batch, datetime(2024, 5, 1)) for batch, when, value in rows]
+        loads.load_meter_history(spark.createDataFrame(made, schema), target)
+        valid = sorted((r.upload_id, r.year, r.month, r.consumption) for r in loads.read_meter_history(spark, target).collect())
+        bad = sorted((r.upload_id, r.kiloliters, r.reason) for r in loads.read_quarantine(spark, target).collect())
+        return valid, bad
+
+    assert load((7, "2024-01-05", "1"), (7, "2024-01-05", "x"), (8, "2024-01-06", "2")) == (
+        [(7, 2024, 1, 1.0), (8, 2024, 1, 2.0)], [(7, "x", "bad_value")])
+    assert load((7, "2024-03-05", "1"), (7, "2024-03-05", "3")) == ([(7, 2024, 3, 1.0), (7, 2024, 3, 3.0), (8, 2024, 1, 2.0)], [])
+    assert load((7, "2024-03-05", "-")) == ([(8, 2024, 1, 2.0)], [(7, "-", "bad_value")])
+    log = {r.upload_id: (r.rows_in, r.rows_kept) for r in current_loads(spark, target, "upload_id").collect()}
+    assert log == {7: (1, 0), 8: (1, 1)}

@@ -2,76 +2,73 @@
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions import calendar_parts, utc_date
 from verdant.operators import readings
 from verdant.plans.meters import raw_readings
-from verdant.plans.publish import replace_by_key
+from verdant.plans.publish import append_load, changed_keys, commit_load, content_by_key, current_rows
 from verdant.session import shared_dir, store_dir
 
-READINGS_COLUMNS = ["upload_id", "meter_id", "ts", "consumption", "date", "hour", "month", "year", "day_of_week"]
+HISTORY_COLUMNS = ["upload_id", "meter_id", "ts", "consumption", "date", "hour", "month", "year", "day_of_week"]
+HISTORY_SCHEMA = (
+    "upload_id bigint, meter_id bigint, ts timestamp_ntz, consumption double, date date, hour int, day_of_week int, "
+    "reading_time string, kiloliters string, loaded_at timestamp, reason string, status string, year int, month int"
+)
 
 
 def load_meter_history(raw: DataFrame, target: str) -> None:
-    """Write valid readings, quarantined rows and a batch log below ``target``.
-
-    Readings are partitioned by ``year`` and ``month``, so late batches land in the
-    months of their readings and readers prune by month. Each write replaces the
-    rows of the batches (``upload_id``) it holds and leaves other batches alone
-    (``replace_by_key``), so loading a batch again, after a failure or a late
-    re-send, replaces that batch's rows instead of adding to them. The quarantine
-    and the batch log are keyed the same way. The parsed rows feed all three
-    outputs, so they are kept (memory, spilling to disk) for the job's duration;
-    a lost executor's share is recomputed from the input.
+    """Load the batches (``upload_id``) of ``raw`` into the history table below ``target``.
+
+    Valid and invalid rows are written in one pass, partitioned by ``status``, ``year`` and
+    ``month``: valid rows lie in the month of their reading, so late batches land where
+    readers look for them; invalid ones lie in the month they were loaded and keep their
+    text with a reason. A batch sent again replaces all its earlier rows; one that is
+    unchanged is skipped. The commit records each batch with its counts.
     """
-    shared_dir(raw.sparkSession)
-    parsed = readings.parse_readings(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    ok = F.col("ts").isNotNull() & F.col("consumption").isNotNull()
-    valid = parsed.where(ok).select("upload_id", "meter_id", "ts", "consumption").withColumns(
-        calendar_parts(F.col("ts"))
+    spark = raw.sparkSession
+    shared_dir(spark)
+    raw = raw.select("upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at")
+    changed = changed_keys(content_by_key(raw, "upload_id"), target, "upload_id")
+    if changed.isEmpty():
+        return
+    wanted = changed.select(F.col("upload_id").alias("_changed"))
+    parsed = readings.parse_readings(raw.join(wanted, F.col("upload_id").eqNullSafe(F.col("_changed")), "left_semi"))
+    no_time, no_value = F.col("ts").isNull(), F.col("consumption").isNull()
+    reason = F.when(no_time & no_value, "bad_time_and_value").when(no_time, "bad_time").when(no_value, "bad_value")
+    parts = calendar_parts(F.col("ts"))
+    valid, loaded_on = F.col("reason").isNull(), utc_date(F.col("loaded_at"))
+    rows = parsed.withColumn("reason", reason).withColumns(
+        parts
+        | {
+            "status": F.when(valid, "valid").otherwise("invalid"),
+            "year": F.when(valid, parts["year"]).otherwise(F.year(loaded_on)),
+            "month": F.when(valid, parts["month"]).otherwise(F.month(loaded_on)),
+            "reading_time": F.when(~valid, F.col("reading_time")),
+            "kiloliters": F.when(~valid, F.col("kiloliters")),
+        }
     )
-    replace_by_key(valid, f"{target}/readings", "upload_id", ["year", "month"])
-
-    reason = F.when(F.col("ts").isNull() & F.col("consumption").isNull(), F.lit("bad_time_and_value")).when(
-        F.col("ts").isNull(), F.lit("bad_time")
-    ).otherwise(F.lit("bad_value"))
-    quarantine = parsed.where(~ok).select(
-        "upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at", reason.alias("reason"),
-        F.year(utc_date(F.col("loaded_at"))).alias("load_year"),
+    load_id = append_load(rows, target, ["status", "year", "month"])
+    written = spark.read.schema(f"{HISTORY_SCHEMA}, load_id string").parquet(f"{target}/rows")
+    counts = written.where(F.col("load_id") == load_id).groupBy(F.col("upload_id").alias("_batch")).agg(
+        F.count_if(F.col("status") == "valid").alias("rows_kept"), F.max("loaded_at").alias("loaded_at")
     )
-    replace_by_key(quarantine, f"{target}/quarantine", "upload_id", ["load_year"])
-
-    batches = parsed.groupBy("upload_id").agg(
-        F.count(F.lit(1)).alias("rows_in"),
-        F.count_if(ok).alias("rows_kept"),
-        F.max("loaded_at").alias("loaded_at"),
-    ).withColumn("load_year", F.year(utc_date(F.col("loaded_at"))))
-    replace_by_key(batches, f"{target}/batches", "upload_id", ["load_year"])
-    parsed.unpersist()
+    batches = changed.join(counts, F.col("upload_id").eqNullSafe(F.col("_batch")), "left").drop("_batch")
+    commit_load(batches, load_id, target)
 
 
-HISTORY_SCHEMA = (
-    "upload_id bigint, meter_id bigint, ts timestamp_ntz, consumption double, date date, hour int, "
-    "day_of_week int, year int, month int"
-)
+def read_meter_history(spark: SparkSession, target: str) -> DataFrame:
+    """The valid readings of all batches."""
+    table = current_rows(spark, target, "upload_id", HISTORY_SCHEMA)
+    return table.where(F.col("status") == "valid").select(*HISTORY_COLUMNS)
 
 
-def read_meter_history(spark: SparkSession, target: str) -> DataFrame:
-    """The published readings; the schema is given so an empty table reads as no rows."""
-    table = spark.read.schema(HISTORY_SCHEMA).parquet(f"{target}/readings")
-    return table.select(
-        "upload_id",
-        "meter_id",
-        "ts",
-        "consumption",
-        "date",
-        "hour",
-        F.col("month").cast("int"),
-        F.col("year").cast("int"),
-        "day_of_week",
+def read_quarantine(spark: SparkSession, target: str) -> DataFrame:
+    """The invalid rows of all batches as they came, with a reason."""
+    table = current_rows(spark, target, "upload_id", HISTORY_SCHEMA)
+    return table.where(F.col("status") == "invalid").select(
+        "upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at", "reason"
     )
 
 
