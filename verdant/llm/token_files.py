@@ -40,8 +40,9 @@ class WaveletMatrix:
     def of(ids: np.ndarray) -> WaveletMatrix:
         depth = max(1, int(ids.max(initial=0)).bit_length())
         planes = np.zeros((depth, -(-max(len(ids), 1) // WORD_BITS) * 8), np.uint8)
+        ids = ids.astype(np.min_scalar_type((1 << depth) - 1))  # half the bytes to move for vocabularies up to 65,536
         for row in range(depth):
-            bit = (ids >> (depth - 1 - row)) & 1 == 1
+            bit = ids & ids.dtype.type(1 << (depth - 1 - row)) != 0
             packed = np.packbits(bit, bitorder="little")
             planes[row, : len(packed)] = packed
             ids = np.concatenate([ids[~bit], ids[bit]])
@@ -98,12 +99,12 @@ class WaveletMatrix:
     def ids(self) -> np.ndarray:
         """All ids in order."""
         bits = np.unpackbits(self.planes.view(np.uint8), axis=1, bitorder="little")[:, : self.size] == 1
-        out = np.zeros(self.size, np.uint32)
+        out = np.zeros(self.size, np.min_scalar_type((1 << len(bits)) - 1))
         for row in range(len(bits) - 1, -1, -1):
             back, zeros = np.empty_like(out), self.size - int(bits[row].sum())
-            back[~bits[row]], back[bits[row]] = out[:zeros], out[zeros:] | np.uint32(1 << (len(bits) - 1 - row))
+            back[~bits[row]], back[bits[row]] = out[:zeros], out[zeros:] | out.dtype.type(1 << (len(bits) - 1 - row))
             out = back
-        return out
+        return out.astype(np.uint32)
 
 
 @lru_cache(maxsize=1)
@@ -111,44 +112,63 @@ def _encoder(tokenizer: str):
     """A function from texts to (ids end to end, number of ids of each text), for a byte-level tokenizer.
 
     Such tokenizers never join text across a space that a visible character follows. Texts are
-    cut there, and each distinct part is encoded once for as long as it is remembered.
+    cut there, and each distinct part is encoded once for as long as it is remembered. New parts
+    are encoded many at a time: a token that begins with a space begins the next part.
     """
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
     model.encode_special_tokens = True
-    known: dict[str, bytes] = {}
+    opens = np.zeros(max(model.get_vocab().values()) + 1, bool)
+    opens[[i for token, i in model.get_vocab().items() if token.startswith("\u0120")]] = True  # how a space is spelt
+    known: dict[str, int] = {}  # part -> its number; ids of part n lie in spelt from ends[n] to ends[n + 1]
+    spelt, ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def encode(texts: list[str]) -> list[np.ndarray]:
+        return [np.frombuffer(array("I", x.ids), np.uint32) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(parts: list[str]) -> None:
+        nonlocal spelt, ends
+        spaced = [p for p in parts if p.startswith(" ")]
+        first = [p for p in parts if not p.startswith(" ")]
+        joined = np.concatenate([spelt[:0], *encode(["".join(spaced[i : i + 500]) for i in range(0, len(spaced), 500)])])
+        alone = encode(first)
+        sizes = np.concatenate([np.diff(np.flatnonzero(opens[joined]), append=len(joined)), np.array([len(x) for x in alone], np.int64)])
+        known.update(zip(spaced + first, range(len(known), len(known) + len(parts))))
+        spelt, ends = np.concatenate([spelt, joined, *alone]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
 
     def run(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        nonlocal spelt, ends
         texts = texts.cast(pa.large_string()).fill_null("")
+        if not len(texts):
+            return spelt[:0], np.empty(0, np.int64)
         # A space before other white space is no cut: such texts are encoded whole.
-        whole = pc.match_substring_regex(texts, r" [\s\p{Z}\x{85}]| $").to_numpy(zero_copy_only=False)
-        cut = pc.split_pattern(pc.if_else(pa.array(whole), pa.scalar("", pa.large_string()), texts), " ")
+        whole = pc.match_substring_regex(texts, r" [\s\v\p{Z}\x{85}]| $")
+        cut = pc.split_pattern(pc.if_else(whole, pa.scalar("", pa.large_string()), texts), " ")
         size = pc.list_value_length(cut).to_numpy()
-        parts = pc.list_flatten(cut)
-        first = np.zeros(len(parts), bool)
-        first[np.cumsum(size) - size] = True
-        glue = pc.if_else(pa.array(first), pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string()))
-        parts = pc.binary_join_element_wise(glue, parts, pa.scalar("", pa.large_string()))
-        places = np.flatnonzero(whole)
-        parts = pa.concat_arrays([parts, texts.take(pa.array(places))]).dictionary_encode()
-        use = parts.indices.to_numpy().copy()
-        use[(np.cumsum(size) - size)[places]] = use[len(first) :]
-        use = use[: len(first)]
-        names = parts.dictionary.to_pylist()
+        start = np.cumsum(size) - size
+        parts = pc.list_flatten(cut).dictionary_encode()
+        use, names = parts.indices.to_numpy(), parts.dictionary.to_pylist()
+        # The first part of a text has no space before it: it is another part than the same word inside a text.
+        heads, place = np.unique(use[start], return_inverse=True)
+        use = use.copy()
+        use[start] = len(names) + place
+        names = [" " + n for n in names] + [names[i] for i in heads]
+        used = np.bincount(use, minlength=len(names)) > 0
+        use, names = (np.cumsum(used) - 1)[use], [n for n, held in zip(names, used.tolist()) if held]
         new = [n for n in names if n not in known]
         if len(known) + len(new) > REMEMBERED:
             known.clear()
-            new = names
-        for at in range(0, len(new), 5000):
-            found = model.encode_batch_fast(new[at : at + 5000], add_special_tokens=False)
-            known.update(zip(new[at : at + 5000], (array("I", x.ids).tobytes() for x in found)))
-        spelt = [known[n] for n in names]
-        held = np.fromiter(map(len, spelt), np.int64, len(spelt)) // 4
-        flat = np.frombuffer(b"".join(spelt), np.uint32)
-        begin, count = np.cumsum(held) - held, held[use]
-        where = np.repeat(begin[use] - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        return flat[where], np.add.reduceat(count, np.cumsum(size) - size) if len(size) else size
+            spelt, ends, new = spelt[:0], ends[:1], names
+        learn(new)
+        number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))[use]
+        begin, count = ends[number], ends[number + 1] - ends[number]
+        places = start[whole.to_numpy(zero_copy_only=False)]
+        entire = encode(texts.filter(whole).to_pylist())
+        count[places] = [len(x) for x in entire]
+        begin[places] = len(spelt) + np.cumsum(count[places]) - count[places]
+        where = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+        return np.concatenate([spelt, *entire])[where], np.add.reduceat(count, start)
 
     return run
 
