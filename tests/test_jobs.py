@@ -191,6 +191,23 @@ def test_model_month_forecasts_blend(spark, medium_dir):
             assert r.method == "Statistical method"
 
 
+def test_model_hourly_export_spreads_each_forecast(spark, small_dir):
+    rows = exports.model_hourly_export(spark, small_dir).collect()
+    wanted = {(r.meter_id, r.horizon): r.value for r in models.model_month_forecasts(spark, small_dir).collect()}
+    assert {(r.meter_id, r.horizon) for r in rows} == set(wanted)
+    assert "ML model" in {r.method for r in rows}
+    folder = exports.store_dir(spark, small_dir, "model_hourly_export")
+    hourly = exports.read_hourly_csv(spark, f"{folder}/hourly").groupBy("meter_id", "horizon", "target_month").count().collect()
+    hours = {(r.meter_id, r.horizon, r.target_month): r["count"] for r in hourly}
+    factors = {r.meter_id: r.factors for r in meters.forecast_inputs(spark, small_dir)[1].collect()}
+    for r in rows:
+        assert math.isclose(r.value, wanted[r.meter_id, r.horizon], rel_tol=1e-9)
+        assert r.hours == r.days * 24 == hours[r.meter_id, r.horizon, r.target_month]
+        dates = [r.target_month.replace(day=d + 1) for d in range(r.days)]
+        spread = [r.value / r.days * factors[r.meter_id][d.day - 1] * (1.1 if d.weekday() >= 5 else 0.95) for d in dates]
+        assert math.isclose(r.total, sum(max(0.0, x) for x in spread), rel_tol=1e-9, abs_tol=1e-9)
+
+
 def test_replace_by_key_replaces_only_reloaded_keys(spark):
     from verdant.plans.publish import append_load, current_rows, replace_by_key
 

@@ -46,6 +46,7 @@ CASES = [
     ("forecast_band", meters.forecast_band, meter_sql.FORECAST_BAND_SQL),
     ("trend_residuals", meters.trend_residuals, meter_sql.TREND_RESIDUALS_SQL),
     ("standardize_monthly", models.standardize_monthly, meter_sql.STANDARDIZE_MONTHLY_SQL),
+    ("meter_anomaly_days", meters.meter_anomaly_days, meter_sql.METER_ANOMALY_DAYS_SQL),
     ("training_sequences", models.training_sequences, meter_sql.TRAINING_SEQUENCES_SQL),
     ("latest_sequence", models.latest_sequence, meter_sql.LATEST_SEQUENCE_SQL),
     ("training_split", models.training_split, meter_sql.TRAINING_SPLIT_SQL),

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from verdant.operators import alerts, consumption, forecast, readings
+from verdant.operators import alerts, consumption, footprint, forecast, readings
 
 RAW_SCHEMA = "meter_id bigint, reading_time string, kiloliters string, upload_id bigint, loaded_at timestamp"
 LOADED = dt.datetime(2024, 5, 1)
@@ -192,3 +192,47 @@ def test_noise_is_off_unless_seeded(series):
         low, high = sorted((0.7 * last, 1.3 * last))
         assert low - 1e-9 <= value <= high + 1e-9
     assert noisy == {r.meter_id: (r.value, r.last) for r in forecast.forecasts(series, noise_seed=3).where("horizon = 1").collect()}
+
+
+def test_backtest_of_a_rising_meter(spark):
+    totals = [(1, dt.date(2024, m, 1), float(v)) for m, v in ((1, 100), (2, 110), (3, 120), (4, 130))]
+    totals += [(2, dt.date(2024, m, 1), 50.0) for m in (1, 2, 3, 5)] + [(3, dt.date(2024, 1, 1), 5.0)]
+    monthly = spark.createDataFrame(totals, "meter_id bigint, month_start date, total double")
+    got = {(r.meter_id, r.horizon): r for r in forecast.backtest_summary(forecast.backtest_forecasts(monthly)).collect()}
+    assert sorted(got) == [(1, 1), (2, 1), (2, 2)]  # meter 2 skips April: May is two months after March
+    rising = got[1, 1]
+    assert (rising.tests, rising.naive_mae, rising.in_band) == (2, 10.0, 0.0)
+    assert rising.mae == pytest.approx(15.5) and rising.bias == pytest.approx(-15.5)
+    assert rising.mape == pytest.approx((15 / 120 + 16 / 130) * 50)
+    assert got[2, 2].tests == 1 and got[2, 2].mae == pytest.approx(0) and got[2, 2].in_band == 1
+
+
+def test_anomaly_days_need_twenty_dates(spark):
+    def days(meter, *totals):
+        return [(meter, dt.date(2024, 1, 1) + dt.timedelta(i), t, 1) for i, t in enumerate(totals)]
+
+    made = days(1, *[10.0] * 19, 30.0) + days(2, *[10.0] * 18, 30.0) + days(3, *[10.0] * 19, 10.0 + 1e-10)
+    found = alerts.anomaly_days(spark.createDataFrame(made, "meter_id bigint, date date, day_sum double, day_readings bigint"))
+    assert [tuple(r) for r in found.collect()] == [(1, dt.date(2024, 1, 20), 30.0, 10.0, 10.0)]
+
+
+def test_green_report_of_organizations(spark):
+    organizations = spark.createDataFrame([(1,), (2,)], "org_id bigint")
+    members = spark.createDataFrame([(10, 1), (11, 1), (20, 2), (30, 9)], "member_id bigint, org_id bigint")
+    schema = "member_id bigint, period string, " + ", ".join(
+        f"{s}_kg double" for s in ("electricity", "water", "waste", "transport", "gas", "total"))
+    reported = [(10, "2024-01", 5.0, 0.0, 5.0, 0.0, 0.0, 10.0), (11, "2024-01", 0.0, 0.0, 0.0, 10.0, 0.0, 10.0),
+                (10, "2024-02", 0.0, 0.0, 30.0, 0.0, 0.0, 30.0), (10, "2024-13", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0),
+                (10, "2024-04", 1.0, 1.0, 0.0, 0.0, 0.0, 2.0), (30, "2024-01", 1.0, 0.0, 0.0, 0.0, 0.0, 1.0)]
+    events = [(m, dt.datetime(2024, month, 9)) for m, month in ((10, 3), (10, 3), (11, 3), (20, 1), (99, 1))]
+    report = footprint.organization_green_report(
+        organizations, members, spark.createDataFrame(reported, schema), spark.createDataFrame(events, "member_id bigint, ts timestamp"))
+    got = [(r.org_id, r.month.month, r.reporting_members, r.total_kg, r.top_source, r.change_pct, r.active_members, r.challenges)
+           for r in report.orderBy("org_id", "month").collect()]
+    assert got == [
+        (1, 1, 2, 20.0, "transport", None, 0, 0),
+        (1, 2, 1, 30.0, "waste", 50.0, 0, 0),
+        (1, 3, 0, 0.0, None, None, 2, 3),
+        (1, 4, 1, 2.0, "electricity", None, 0, 0),
+        (2, 1, 0, 0.0, None, None, 1, 1),
+    ]

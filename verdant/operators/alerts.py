@@ -109,3 +109,21 @@ def alert_status(monthly: DataFrame) -> DataFrame:
         .otherwise(F.concat(n.cast("string"), F.lit(" Alerts")))
         .alias("status"),
     )
+
+
+SAME_TOTAL = 1e-9  # totals closer than this share of the threshold count as equal to it
+
+
+def anomaly_days(days: DataFrame) -> DataFrame:
+    """Dates whose total lies above the 95th percentile of the meter's daily totals, with its median as ``usual``.
+
+    ``days`` is ``readings.day_totals``. Both percentiles are totals of observed dates, so a meter
+    with fewer than 20 dates, or with all days alike, has no such date.
+    """
+    totals = days.select("meter_id", "date", F.col("day_sum").alias("total"))
+    limits = totals.groupBy("meter_id").agg(
+        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY total)").alias("usual"),
+        F.expr("percentile_disc(0.95) WITHIN GROUP (ORDER BY total)").alias("threshold"),
+    )
+    above = F.col("total") - F.col("threshold") > F.lit(SAME_TOTAL) * F.abs("threshold")
+    return totals.join(limits, "meter_id").where(above).select("meter_id", "date", "total", "usual", "threshold")

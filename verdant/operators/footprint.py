@@ -9,10 +9,10 @@ shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.functions import decimal_or_null, leading_number, strip_ws
+from verdant.functions import decimal_or_null, leading_number, strip_ws, utc_date
 
 # Emission factors in kg CO2 per unit: electricity per kWh, water per m3, waste
 # per kg, gas per m3; transport per km by exact, case-sensitive mode name, with
@@ -173,3 +173,40 @@ def organization_footprint_summary(member_periods: DataFrame, members: DataFrame
         F.sum("total_kg").alias("total_kg"),
         F.avg("total_kg").alias("mean_kg"),
     )
+
+
+SOURCES = ["electricity", "water", "waste", "transport", "gas"]
+
+
+def organization_green_report(
+    organizations: DataFrame, members: DataFrame, member_periods: DataFrame, events: DataFrame
+) -> DataFrame:
+    """Per organization and month: footprint by source, its largest source, change from the month before, and challenges.
+
+    ``member_periods`` is ``member_period_footprint``; periods other than ``yyyy-MM`` are left out.
+    Events are counted per member and month before they meet the roster, so a very busy
+    member is one row in the join. Ties for the largest source go to the first of ``SOURCES``.
+    """
+    staff = members.select("member_id", "org_id").join(organizations.select("org_id"), "org_id", "left_semi")
+    kg = [f"{s}_kg" for s in SOURCES] + ["total_kg"]
+    month = F.concat("period", F.lit("-01")).try_cast("date")
+    reported = member_periods.where(F.col("period").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")).withColumn("month", month)
+    footprints = reported.join(staff, "member_id").groupBy("org_id", "month").agg(
+        F.count(F.lit(1)).alias("reporting_members"), *[F.sum(c).alias(c) for c in kg]
+    )
+    claimed = events.groupBy("member_id", F.trunc(utc_date(F.col("ts")), "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
+    challenges = claimed.join(staff, "member_id").groupBy("org_id", "month").agg(
+        F.count(F.lit(1)).alias("active_members"), F.sum("n").alias("challenges")
+    )
+    counts = ["reporting_members", "active_members", "challenges"]
+    joined = footprints.join(challenges, ["org_id", "month"], "full").fillna(0, [*counts, *kg])
+    anyone = F.col("reporting_members") > 0
+    largest = F.greatest(*[F.col(f"{s}_kg") for s in SOURCES])
+    top = F.coalesce(*[F.when(F.col(f"{s}_kg") == largest, F.lit(s)) for s in SOURCES])
+    before = F.lag(F.struct("month", "total_kg", anyone.alias("anyone"))).over(Window.partitionBy("org_id").orderBy("month"))
+    known = anyone & F.col("_b.anyone") & (F.col("_b.month") == F.add_months("month", -1)) & (F.col("_b.total_kg") != 0)
+    change = (F.col("total_kg") - F.col("_b.total_kg")) / F.nullif(F.col("_b.total_kg"), F.lit(0.0)) * 100
+    return joined.withColumn("_b", before).select(
+        "org_id", "month", "reporting_members", *kg,
+        F.when(anyone, top).alias("top_source"), F.when(known, change).alias("change_pct"), "active_members", "challenges",
+    )

@@ -9,7 +9,7 @@ output itself (at most 31 x 24 rows per meter and horizon).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions import standard_normal
@@ -60,6 +60,17 @@ def history_eligibility(monthly: DataFrame) -> DataFrame:
     )
 
 
+def _weighted(n: Column, a: Column, b: Column, c: Column) -> Column:
+    """Next month from the latest three months, ``c`` the latest; the mean of two where only two are known."""
+    wa, wb, wc = WEIGHTS
+    trend = F.lit(TREND_WEIGHT) * (c - a) / 2
+    return F.when(n >= 3, F.lit(wa) * a + F.lit(wb) * b + F.lit(wc) * c + trend).otherwise((b + c) / 2)
+
+
+def _clipped(raw: Column, latest: Column) -> Column:
+    return F.least(F.greatest(raw, F.lit(CLIP_LOW) * latest), F.lit(CLIP_HIGH) * latest)
+
+
 def _statistical(monthly: DataFrame, noise_seed: int | None = None) -> DataFrame:
     """Per meter with 2+ months: n, last_month, a, b, c (c latest), raw and clipped value.
 
@@ -83,15 +94,11 @@ def _statistical(monthly: DataFrame, noise_seed: int | None = None) -> DataFrame
         F.stddev_pop("total").alias("_recent_sd"),
     )
     a, b, c = F.col("a"), F.col("b"), F.col("c")
-    wa, wb, wc = WEIGHTS
-    raw = F.when(
-        F.col("n") >= 3,
-        F.lit(wa) * a + F.lit(wb) * b + F.lit(wc) * c + F.lit(TREND_WEIGHT) * (c - a) / 2,
-    ).otherwise((b + c) / 2)
+    raw = _weighted(F.col("n"), a, b, c)
     if noise_seed is not None:
         noise = standard_normal(noise_seed, F.col("meter_id"), F.col("last_month"))
         raw = raw + noise * F.lit(FORECAST_NOISE_SHARE) * F.col("_recent_sd")
-    value = F.least(F.greatest(F.col("raw"), F.lit(CLIP_LOW) * c), F.lit(CLIP_HIGH) * c)
+    value = _clipped(F.col("raw"), c)
     return (
         last3.where(F.col("n") >= 2)
         .withColumn("raw", raw)
@@ -336,3 +343,53 @@ def trend_residuals(monthly: DataFrame, fc: DataFrame) -> DataFrame:
         "intercept",
     )
     return months.unionByName(ahead)
+
+
+def backtest_forecasts(monthly: DataFrame) -> DataFrame:
+    """Every forecast that each meter's history can test, beside the total that came true.
+
+    Each observed month is an origin from which only totals up to it are known. One row per
+    meter, origin and horizon whose target month was observed: origin_total, value, confidence, actual.
+    """
+    w = Window.partitionBy("meter_id").orderBy("month_start")
+    ahead = F.struct("month_start", "total")
+    known = monthly.select(
+        "meter_id",
+        F.col("month_start").alias("origin"),
+        F.col("total").alias("origin_total"),
+        F.row_number().over(w).alias("_n"),
+        F.lag("total", 1).over(w).alias("_b"),
+        F.lag("total", 2).over(w).alias("_a"),
+        F.array(F.lead(ahead, 1).over(w), F.lead(ahead, 2).over(w)).alias("_ahead"),
+    ).where(F.col("_n") >= 2)
+    c = F.col("origin_total")
+    first = known.withColumn("_next", _clipped(_weighted(F.col("_n"), F.col("_a"), F.col("_b"), c), c))
+    one = F.struct(F.lit(1).alias("horizon"), F.col("_next").alias("value"), F.lit(STATISTICAL_CONFIDENCE).alias("confidence"))
+    two = F.struct(
+        F.lit(2).alias("horizon"),
+        (c + F.lit(SECOND_MONTH_DAMPING) * (F.col("_next") - c)).alias("value"),
+        F.lit(STATISTICAL_CONFIDENCE * SECOND_MONTH_CONFIDENCE_FACTOR).alias("confidence"),
+    )
+    made = first.select(
+        "meter_id", "origin", "origin_total", "_ahead", F.inline(F.when(F.col("_n") >= 3, F.array(one, two)).otherwise(F.array(one)))
+    ).withColumn("target_month", F.add_months("origin", F.col("horizon")))
+    hit = F.filter("_ahead", lambda m: m["month_start"] == F.col("target_month"))
+    return made.withColumn("_hit", F.get(hit, F.lit(0))).where(F.col("_hit").isNotNull()).select(
+        "meter_id", "horizon", "origin", "target_month", "origin_total", "value", "confidence", F.col("_hit.total").alias("actual")
+    )
+
+
+def backtest_summary(tested: DataFrame) -> DataFrame:
+    """Per meter and horizon, how far the tested forecasts were off, and how far repeating the latest month was."""
+    keys = ["meter_id", "horizon"]
+    error, actual = F.col("value") - F.col("actual"), F.col("actual")
+    half = F.col("value") * (1 - F.round(F.col("confidence") * 100) / 100) * 0.5
+    inside = (F.col("value") - half <= actual) & (actual <= F.col("value") + half)
+    return tested.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("tests"),
+        F.avg(F.abs(error)).alias("mae"),
+        F.avg(error).alias("bias"),
+        F.avg(F.abs(F.col("origin_total") - actual)).alias("naive_mae"),
+        F.avg(F.when(actual != 0, F.abs(error / F.nullif(actual, F.lit(0.0))) * 100)).alias("mape"),
+        F.avg(inside.cast("double")).alias("in_band"),
+    )

@@ -155,3 +155,11 @@ def organization_footprint_summary(spark: SparkSession, data_dir: str) -> DataFr
     """Members reporting and their total and mean footprint per organization and period."""
     members = read_table(spark, data_dir, "members")
     return footprint.organization_footprint_summary(member_period_footprint(spark, data_dir), members)
+
+
+def organization_green_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly footprint and challenge activity of every organization."""
+    tables = [read_table(spark, data_dir, name) for name in ("organizations", "members")]
+    return footprint.organization_green_report(
+        *tables, member_period_footprint(spark, data_dir), read_table(spark, data_dir, "challenge_events")
+    )

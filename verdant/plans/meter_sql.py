@@ -417,3 +417,11 @@ METER_WEEK_PROFILE_SQL = _with(VALID_CTE) + """
 SELECT meter_id, CAST(isodow(ts) - 1 AS INTEGER) AS day_of_week, CAST(hour(ts) AS INTEGER) AS hour,
        count(*) AS readings, avg(consumption) AS mean_consumption
 FROM valid GROUP BY ALL"""
+
+METER_ANOMALY_DAYS_SQL = _with(VALID_CTE) + """
+SELECT meter_id, date, total, usual, threshold
+FROM (SELECT meter_id, CAST(ts AS DATE) AS date, sum(consumption) AS total FROM valid GROUP BY ALL) days
+JOIN (SELECT meter_id, quantile_disc(total, 0.5) AS usual, quantile_disc(total, 0.95) AS threshold
+      FROM (SELECT meter_id, CAST(ts AS DATE) AS date, sum(consumption) AS total FROM valid GROUP BY ALL)
+      GROUP BY meter_id) limits USING (meter_id)
+WHERE total - threshold > 1e-9 * abs(threshold)"""

@@ -250,3 +250,8 @@ def trend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Least-squares trend per meter with month and forecast residuals."""
     m = monthly_once(spark, data_dir)
     return forecast.trend_residuals(m, forecast.forecasts(m))
+
+
+def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a meter used far more water than on its usual day."""
+    return alerts.anomaly_days(days_once(spark, data_dir))

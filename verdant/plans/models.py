@@ -11,11 +11,11 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.operators import forecast, model, readings
-from verdant.plans.meters import monthly, monthly_once, valid_readings
+from verdant.operators import forecast, model
+from verdant.plans.meters import monthly, monthly_once
 from verdant.session import store_dir
 
-HOLDOUT_CUTOFF = "2024-07-01 00:00:00"
+HOLDOUT_CUTOFF = "2024-07-01"  # the first day of a month
 FORECAST_COLUMNS = ["meter_id", "horizon", "target_month", "value", "last", "confidence", "method"]
 MODEL_FORECAST_SCHEMA = (
     "meter_id bigint, target_month date, last double, value double, confidence double, method string"
@@ -63,7 +63,7 @@ def _eligible_scaler(m: DataFrame) -> DataFrame:
 def train_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one model over all meters with 6+ months; publish model and scaler; report the fit."""
     paths = _paths(spark, data_dir)
-    m = monthly(spark, data_dir)
+    m = monthly_once(spark, data_dir)
     samples = model.eligible_samples(m).checkpoint()
     fitted = _fit(samples)
     if fitted is not None:
@@ -79,9 +79,8 @@ def retrain_forecaster(spark: SparkSession, data_dir: str) -> DataFrame:
     with the month and sample counts, are published in ``retrain_metrics``.
     """
     paths = _paths(spark, data_dir)
-    valid = valid_readings(spark, data_dir)
-    m_all = readings.monthly_totals(valid)
-    m_old = readings.monthly_totals(valid.where(F.col("ts") < F.lit(HOLDOUT_CUTOFF).cast("timestamp_ntz")))
+    m_all = monthly_once(spark, data_dir)
+    m_old = m_all.where(F.col("month_start") < F.lit(HOLDOUT_CUTOFF).cast("date"))
     samples_all = model.eligible_samples(m_all).checkpoint()
     samples_old = model.eligible_samples(m_old).checkpoint()
     old_model, new_model = _fit(samples_old), _fit(samples_all)
@@ -158,8 +157,8 @@ def model_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
     return before.join(after, keys)
 
 
-def model_month_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Next month and month after per meter, from the stored model where it serves the meter.
+def month_forecasts(spark: SparkSession, data_dir: str, m: DataFrame) -> DataFrame:
+    """Both months ahead of the monthly totals ``m``, by the stored model (trained first when none is stored).
 
     Meters the model cannot serve (no stored scaler) get the statistical forecast,
     as do all meters when no model can be trained.
@@ -168,9 +167,13 @@ def model_month_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
     if stored is None:
         train_forecaster(spark, data_dir)
         stored = load_forecaster(spark, data_dir)
-    m = monthly_once(spark, data_dir)
     statistical = forecast.forecasts(m)
     if stored is None:
         return statistical.select(*FORECAST_COLUMNS)
     fitted, scaler = stored
     return model.blended_forecasts(statistical, model.model_forecasts(m, fitted, scaler)).select(*FORECAST_COLUMNS)
+
+
+def model_month_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next month and month after per meter, from the stored model where it serves the meter."""
+    return month_forecasts(spark, data_dir, monthly_once(spark, data_dir))
