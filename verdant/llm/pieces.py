@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 MARK = "▁"  # how vocabularies write a space
 RAW_MARK = 0x110000  # stands for a space mark that the text itself holds
-SLICE = 400_000  # characters of distinct words handled at once
+SLICE = 200_000  # characters of distinct words handled at once
 ENCODED = """struct<pieces: array<int>, score: double,
     alternatives: array<struct<score: double, words: array<int>, pieces: array<array<int>>>>>"""
 ENCODED_ARROW = pa.struct([
@@ -235,7 +235,11 @@ def encode_batch(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> pa.Ar
     size = np.concatenate([np.diff(m[1]) for m in made])
     begin = np.cumsum(size) - size
     count = size[use]
-    where = np.repeat(begin[use] - (np.cumsum(count) - count), count) + np.arange(count.sum())
+    spelt = []
+    for a in range(0, len(use), SLICE):  # positions take far more memory than the pieces they fetch
+        n = count[a : a + SLICE]
+        where = np.repeat(begin[use[a : a + SLICE]] - (np.cumsum(n) - n), n) + np.arange(n.sum())
+        spelt.append(pieces[where])
     ends = np.concatenate([[0], np.cumsum(count)])[first].astype(np.int32)
     total = np.add.reduceat(score[use], first[:-1])
     others = []
@@ -245,7 +249,7 @@ def encode_batch(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> pa.Ar
         open_ = np.sort(open_[np.isfinite(gaps[open_])]) if n_best > 1 else open_[:0]
         found = best_segmentations(vocabulary, [names[use[a + i]] for i in open_], n_best) if len(open_) else []
         others.append([{"score": best + s - found[0][0], "words": open_, "pieces": p} for s, p in found[1:]])
-    held = pa.ListArray.from_arrays(pa.array(ends), pa.array(pieces[where]))
+    held = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(spelt)))
     return pa.StructArray.from_arrays(
         [held, pa.array(total), pa.array(others, ENCODED_ARROW.field("alternatives").type)], fields=list(ENCODED_ARROW)
     )
