@@ -54,3 +54,22 @@ def test_empty_table(spark, tmp_path):
     docs = spark.createDataFrame([], "doc_id long, text string")
     token_files.write_tokens(docs, "", 2, str(tmp_path / "e"))
     assert token_files.token_summary(spark.read.schema(token_files.FILE_SCHEMA).parquet(str(tmp_path / "e"))).count() == 0
+
+
+def test_parts_encode_like_whole_texts():
+    """White space and symbols of all kinds, made up for this test, where a cut could change the ids."""
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    texts = ["", " ", " lead", "two  spaces", "a \vb \v\vc", "x \n y", "a\n b\n\n c", "z 　q", "x \x85 y", "Ġa Ġ Ġb",
+             "it's 12 34\n\n next", "<|endoftext|> hi", "word word Word", "é 🙂 🙂x"]
+    plain = Tokenizer.from_str(model)
+    plain.encode_special_tokens = True
+    encode = token_files._encoder(model)
+    for _ in range(2):  # new parts, then remembered ones
+        ids, sizes = encode(pa.array([*texts, None]))
+        wanted = [plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
+        assert sizes.tolist() == [len(w) for w in wanted]
+        assert ids.tolist() == [i for w in wanted for i in w]
