@@ -28,6 +28,19 @@ def test_longest_rule_wins_and_templates_decide_the_rest(spark):
     assert url_filter.judge(pages.limit(0), RULES).count() == 0
 
 
+def test_small_sections_of_a_large_host_are_judged_apart(spark):
+    sections = ["es", "fr", *(f"part{chr(97 + i)}" for i in range(26)), "news", "shop"]
+    urls = [f"http://big.net/{s}/{i}" for s in sections for i in range(100)]
+    urls += [f"http://big.net/{''.join(chr(97 + int(c)) for c in str(i))}/about" for i in range(1000, 3000)]
+    urls += ["http://big.net/" + "deep/" * 60]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge(pages, [("net/es/", "block"), ("net/fr/", "block")]).collect()
+    assert len(found) == len(urls)
+    assert {r.path.split("/")[1] for r in found if r.verdict == "block"} == {"es", "fr"}
+    assert {r.template for r in found if r.path.startswith("/news/")} == {"/news/*"}
+    assert {r.template for r in found if r.path.endswith("/about")} == {"/*/about"}
+
+
 def test_calls_are_linked_ordered_checked_and_canonical(spark):
     schemas = {"add": {"properties": {"b": {"type": "integer"}, "a": {"type": "string"}}, "required": ["b"]}}
     calls = [
