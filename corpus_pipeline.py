@@ -5,8 +5,8 @@ its predecessor kept and the folder of the input tables, and returns a DataFrame
 last return the columns of ``documents``. ``run`` writes every stage as Parquet and reads it
 again for the next, so a lost executor never costs more than the current stage.
 
-Rows with a null or repeated ``doc_id`` pass the filters on their text alone; mixing keeps one
-of those that share an id. Null texts count as empty.
+Every row is a document of its own, also where its ``doc_id`` is null or repeated. Null texts
+count as empty.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm import line_quality, mixing, pieces, simhash, toxicity
+from verdant.llm.row_numbers import ROW, numbered
 from verdant.session import shared_dir
 from verdant.sources.tables import read_table
 
@@ -39,9 +40,12 @@ def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Of near-duplicate documents keep the one with the smallest id."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    return docs.join(groups.filter("component_id <> doc_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    """Of near-duplicate documents keep the one with the smallest id; one without an id only if none has one."""
+    keyed = numbered(docs)
+    groups = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4, id_col=ROW)
+    ranked = groups.join(keyed.select(ROW, "doc_id"), ROW).select("component_id", F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("rank"))
+    kept = ranked.groupBy("component_id").agg(F.min("rank").alias("first")).select(f"first.{ROW}")
+    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

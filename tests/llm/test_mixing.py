@@ -52,6 +52,16 @@ def test_pieces_are_parts_of_their_documents(spark):
     assert sum(len(r.text.split()) for r in found) == pytest.approx(sum(sizes.values()), rel=0.02)
 
 
+def test_rows_without_an_id_of_their_own_are_all_mixed(spark):
+    rows = [(None if i % 3 else 5, f"own{i} " * 40, "a") for i in range(60)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(7)
+    found = mixing.mixed_documents(docs, block_words=20, shards=4).collect()
+    texts = {text: doc_id for doc_id, text, _ in rows}
+    assert {r.text.split()[0] for r in found} == {text.split()[0] for text in texts}
+    assert all(r.doc_id == texts[f"{r.text.split()[0]} " * 40] for r in found)
+    assert sum(len(r.text.split()) for r in found) == 60 * 40
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, source string")
     assert mixing.words_taken(docs).count() == 0

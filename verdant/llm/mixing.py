@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from verdant.llm.row_numbers import ROW, numbered
 from verdant.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -100,7 +101,7 @@ def draw(targets: Sequence[float], sizes: Sequence[int], blocks: Sequence[int],
 
 def mix(
     docs: DataFrame, block_words: int = 128, shards: int = 64, weights: Sequence[int] = (1, 2, 3), most: int = 3, seed: int = 7,
-    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source",
+    id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", row_col: str | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Plan a mix of ``docs``; returns (documents, pieces).
 
@@ -108,14 +109,15 @@ def mix(
     ``source_size`` and its source's ``target``. ``pieces`` has one row for each part of a
     document that a slot takes: ``shard``, ``slot``, ``row``, ``first`` (its first word, from
     0) and ``words``. Null sources form one source, the last. Texts without words have size
-    0 and no piece. Repeated ids are documents of their own.
+    0 and no piece. Repeated ids are documents of their own. ``row_col`` names a column that
+    already numbers the rows, for callers that look rows up again.
     """
     spark = docs.sparkSession
     shared_dir(spark)
     size = F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long")
+    row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     sized = docs.select(
-        F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"),
-        size.alias("size"),
+        row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"),
     ).checkpoint()
     per_source = {r.source: (r.n, r.rows) for r in sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
     names = sorted((s for s in per_source if s is not None)) + [None] * (None in per_source)
@@ -173,13 +175,12 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix as documents: one row for each piece taken, with the columns of ``docs``.
 
     ``text`` is the piece as it stands in the document, ``n_chars`` (where there is such a
-    column) its length; other columns are copied. Of rows that share a ``doc_id``, null
-    included, one is kept.
+    column) its length; other columns are copied. Every row is a document of its own, also
+    where ids are null or repeated.
     """
-    single = docs.dropDuplicates(["doc_id"])
-    documents, pieces = mix(single, **options)
-    cuts = pieces.groupBy("row").agg(F.collect_list(F.struct("first", "words")).alias("_cuts"))  # bounded by ``most`` passes
-    cuts = cuts.join(documents, "row").select(F.col("id").alias("_id"), "_cuts")
+    keyed = numbered(docs)
+    _, pieces = mix(keyed, row_col=ROW, **options)
+    cuts = pieces.groupBy(F.col("row").alias(ROW)).agg(F.collect_list(F.struct("first", "words")).alias("_cuts"))  # bounded by ``most`` passes
 
     def cut(text: pa.Array, where: pa.Array) -> pa.Array:
         out = []
@@ -189,7 +190,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         return pa.array(out, pa.list_(pa.string()))
 
     pieces_of = F.arrow_udf(cut, "array<string>").asNondeterministic()
-    held = single.join(cuts, single["doc_id"].eqNullSafe(cuts["_id"]))
-    shown = held.withColumn("_texts", pieces_of("text", "_cuts")).withColumn("_piece", F.explode("_texts"))
+    shown = keyed.join(cuts, ROW).withColumn("_texts", pieces_of("text", "_cuts")).withColumn("_piece", F.explode("_texts"))
     change = {"text": F.col("_piece"), "n_chars": F.length("_piece").cast("long")}
     return shown.select(*[change[c].alias(c) if c in change else F.col(c) for c in docs.columns])
