@@ -51,6 +51,19 @@ def test_n_best_equal_all_segmentations(tiny):
         assert [row["score"], *(a["score"] for a in row["alternatives"])] == pytest.approx(every[:4])
 
 
+def test_runs_of_spaces_take_the_pieces_made_for_them(model):
+    names = [f"<0x{i:02X}>" for i in range(256)] + ["▁", "▁▁", "a", "▁a", "▁▁▁▁", "b", "ab", "▁▁▁", "▁ab"]
+    vocabulary = pieces.Vocabulary.of([(p, -float(i)) for i, p in enumerate(names)])
+    texts = ["a    b", "    ab\n  a", "a  ", "   ", " a   b  a ", "", "a b"]
+    for text, row in zip(texts, pieces.encode_batch(vocabulary, pa.array(texts), 4).to_pylist()):
+        every = sorted((s for s, _ in listed(vocabulary, "▁" + text.replace(" ", "▁"))), reverse=True)[:4]
+        assert [row["score"], *(a["score"] for a in row["alternatives"])] == pytest.approx(every), repr(text)
+    real = pieces.load_vocabulary(model)
+    found = pieces.encode_batch(real, pa.array(["x" + " " * 16 + "y", "if a:\n        return b"]), 1).to_pylist()
+    assert [real.texts[i] for i in found[0]["pieces"]] == ["▁x", "▁" * 16, "y"]
+    assert "▁" * 7 in [real.texts[i] for i in found[1]["pieces"]]
+
+
 def test_texts_come_back_exactly(spark, model):
     texts = [None, "", " ", "  two  spaces ", "line\nbreak\ttab", "Größe ▁ mark", "表情 😀 \x00 end", "x" * 5000, "the cat " * 9000]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")

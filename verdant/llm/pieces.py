@@ -6,8 +6,9 @@ share under Zipf's law, and the best segmentation is the likeliest one. Forward
 scores are the exact rest cost of a backward A* search, which therefore returns the n best
 segmentations in order, without detours.
 
-A space starts a new piece, so words are independent parts of the lattice and the Viterbi
-scores of all distinct words of a batch are computed together. A second segmentation costs
+No piece has a space after another character, so a word with the run of spaces before it is
+an independent part of the lattice, and the Viterbi scores of all distinct words of a batch
+are computed together. A second segmentation costs
 a text at least the gap between the two best ones of some word: the search opens the words
 with the smallest gaps, and all others keep their best pieces. Characters that no piece
 holds become byte pieces, so decoding gives back every text exactly.
@@ -19,6 +20,7 @@ import heapq
 import re
 from dataclasses import dataclass
 from functools import lru_cache
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -55,7 +57,7 @@ class Vocabulary:
     def of(pieces: list[tuple[str, float]]) -> Vocabulary:
         """From (piece, rank score) by id; the pieces <0x00> to <0xFF> must follow one another."""
         texts = [p for p, _ in pieces]
-        usual = [i for i, t in enumerate(texts) if t and MARK not in t[1:] and not re.fullmatch(r"<0x..>|<unk>|</?s>", t)]
+        usual = [i for i, t in enumerate(texts) if t and MARK not in t.lstrip(MARK) and not re.fullmatch(r"<0x..>|<unk>|</?s>", t)]
         order = sorted(usual, key=lambda i: (-pieces[i][1], i))
         total = np.log(np.sum(1 / np.arange(2, len(usual) + 3)))
         score = np.full(len(texts), -np.log(len(usual) + 2) - total)
@@ -92,7 +94,10 @@ def load_vocabulary(model: bytes) -> Vocabulary:
 
 
 def best_segmentations(vocabulary: Vocabulary, words: list[str], n: int) -> list[tuple[float, list[list[int]]]]:
-    """The n best segmentations of successive words, best first: (score, pieces of each word)."""
+    """The n best segmentations of successive words, best first: (score, pieces of each word).
+
+    Each word follows a space; it begins with the other spaces of its run.
+    """
     text = [RAW_MARK if c == MARK else ord(c) for word in words for c in " " + word]
     spelled = "".join(MARK if c == 32 else "\0" if c == RAW_MARK else chr(c) for c in text)
     before: list[list[tuple[int, float, list[int]]]] = [[] for _ in range(len(text) + 1)]
@@ -109,7 +114,7 @@ def best_segmentations(vocabulary: Vocabulary, words: list[str], n: int) -> list
                 continue
             before[end].append(edge)
             ahead[end] = max(ahead[end], ahead[start] + edge[1])
-    starts = {i for i, c in enumerate(text) if c == 32}
+    starts = {0, *accumulate(len(word) + 1 for word in words)}
     # Equal ranks (up to rounding) go on from the place nearest the start, so ties cost no detours.
     found, heap, made = [], [(-round(ahead[-1], 7), len(text), 0, 0.0, None)], 0
     while heap and len(found) < n:
@@ -176,12 +181,12 @@ def _viterbi(score: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np
 
 
 def segment_words(vocabulary: Vocabulary, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Best pieces of words without spaces: all pieces, the first of each word and the end, scores, and gaps to the second best."""
+    """Best pieces of words as ``split_words`` makes them: all pieces, the first of each word and the end, scores, and gaps to the second best."""
     code = np.frombuffer((" " + " ".join(words)).encode("utf-32-le", "replace"), "<u4").astype(np.int64)
-    start = np.flatnonzero(code == 32)
-    stop = np.append(start[1:], len(code))
+    stop = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
+    start = np.append(0, stop[:-1])
     code[code == ord(MARK)] = RAW_MARK
-    code[start] = ord(MARK)
+    code[code == 32] = ord(MARK)
     stop_at = np.repeat(stop, stop - start)
     score, piece = _edges(vocabulary, code, stop_at)
     ahead, last, after = _viterbi(score, start, stop)
@@ -220,12 +225,27 @@ def segment_words(vocabulary: Vocabulary, words: list[str]) -> tuple[np.ndarray,
     return number.astype(np.int32), np.searchsorted(word, np.arange(len(words) + 1)), total, gap
 
 
+def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Words of all texts, each without the first space before it, and the first word of each text and the end.
+
+    Of a run of spaces the others stay with the word after them, or form a word at the end of a text.
+    """
+    parts = pc.split_pattern(texts, " ")
+    words, end = pc.list_flatten(parts), np.cumsum(pc.list_value_length(parts).to_numpy())
+    whole = pc.binary_length(words).to_numpy() > 0
+    whole[end - 1] = True
+    if not whole.all():
+        at = np.flatnonzero(whole)
+        spaces = pc.binary_repeat(pa.scalar(" ", pa.large_string()), pa.array(np.diff(at, prepend=-1) - 1))
+        words, end = pc.binary_join_element_wise(spaces, words.take(pa.array(at)), pa.scalar("", pa.large_string())), np.cumsum(whole)[end - 1]
+    return words, np.append(0, end)
+
+
 def encode_batch(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> pa.Array:
     """Best pieces, their score and the next ``n_best - 1`` segmentations of each text."""
-    parts = pc.split_pattern(column.cast(pa.large_string()).fill_null(""), " ")
-    words = pc.list_flatten(parts).dictionary_encode()
+    words, first = split_words(column.cast(pa.large_string()).fill_null(""))
+    words = words.dictionary_encode()
     names, use = words.dictionary.to_pylist(), words.indices.to_numpy()
-    first = np.concatenate([[0], np.cumsum(pc.list_value_length(parts).to_numpy())])
     cuts = np.searchsorted(np.cumsum([len(w) for w in names]), np.arange(0, sum(map(len, names)) + SLICE, SLICE), "right")
     cuts = np.unique(np.concatenate([[0], cuts, [len(names)]]))
     made = [segment_words(vocabulary, names[a:b]) for a, b in zip(cuts, cuts[1:])]
@@ -260,7 +280,7 @@ def encode(text: Column | str, model: bytes, n_best: int = 3) -> Column:
 
     The struct holds ``pieces`` (ids of the best segmentation), its ``score`` and the
     ``alternatives`` 2 to ``n_best`` in falling order of score. An alternative lists the words
-    (parts between single spaces, from 0) whose pieces may differ, and their pieces; all
+    (each with the run of spaces before it, from 0) whose pieces may differ, and their pieces; all
     other words are as in ``pieces``. Texts with fewer segmentations have fewer alternatives.
     A null text counts as empty, which is one lone space mark.
     """
