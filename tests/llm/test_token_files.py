@@ -34,16 +34,15 @@ def test_files_hold_what_the_tokenizer_makes(spark, tmp_path):
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         content = file.read()
     own = Tokenizer.from_str(content)
-    own.encode_special_tokens = True
     texts = [
         None, "", " ", "a b", "a  b", " a", "a ", "x \n y", "it's 'sixty' 60 km", "é ü  ß   z", "tab\t \tend", "line\nbreak\n\n x",
-        "<|endoftext|> is text <|endoftext|>", "a\u0085b \u0085 c", "x \x1c y 　", "word " * 3000, "q" * 3000, "​ ​", "don 't",
+        "<|endoftext|> is one id <|endoftext|>", "a <|endoftext|> b", "a<|endoftext|>  b <|endoftext|>c", "a\u0085b \u0085 c", "x \x1c y 　", "word " * 3000, "q" * 3000, "​ ​", "don 't",
     ]
-    docs = spark.createDataFrame([(7 * i % 19, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
+    docs = spark.createDataFrame([(7 * i % 23, t, 0) for i, t in enumerate(texts)], "doc_id long, text string, start int")
     token_files.write_tokens(docs, content, 2, str(tmp_path / "t"))
     rows = sorted(token_files.token_summary(spark.read.parquet(str(tmp_path / "t"))).collect())
     start = 0
-    for row, (doc_id, text) in zip(rows, sorted((7 * i % 19, t) for i, t in enumerate(texts)), strict=True):
+    for row, (doc_id, text) in zip(rows, sorted((7 * i % 23, t) for i, t in enumerate(texts)), strict=True):
         ids = [*own.encode(text or "", add_special_tokens=False).ids, 2]
         assert (row.doc_id, row.start, row.n_tokens) == (doc_id, start, len(ids)), repr(text)
         assert row.ids_crc32 == zlib.crc32(np.array(ids, "<u4").tobytes()), repr(text)
@@ -64,12 +63,12 @@ def test_parts_encode_like_whole_texts():
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
         model = file.read()
     texts = ["", " ", " lead", "two  spaces", "a \vb \v\vc", "x \n y", "a\n b\n\n c", "z 　q", "x \x85 y", "Ġa Ġ Ġb",
-             "it's 12 34\n\n next", "<|endoftext|> hi", "word word Word", "é 🙂 🙂x"]
+             "it's 12 34\n\n next", "<|endoftext|> hi", "a <|endoftext|> b", "a<|endoftext|><|endoftext|> b", "word word Word", "é 🙂 🙂x"]
     plain = Tokenizer.from_str(model)
-    plain.encode_special_tokens = True
     encode = token_files._encoder(model)
     for _ in range(2):  # new parts, then remembered ones
         ids, sizes = encode(pa.array([*texts, None]))
         wanted = [plain.encode(t, add_special_tokens=False).ids for t in [*texts, ""]]
         assert sizes.tolist() == [len(w) for w in wanted]
         assert ids.tolist() == [i for w in wanted for i in w]
+    assert encode(pa.array(["a <|endoftext|> b"]))[0].tolist().count(50256) == 1

@@ -118,7 +118,6 @@ def _encoder(tokenizer: str):
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
-    model.encode_special_tokens = True
     opens = np.zeros(max(model.get_vocab().values()) + 1, bool)
     opens[[i for token, i in model.get_vocab().items() if token.startswith("\u0120")]] = True  # how a space is spelt
     known: dict[str, int] = {}  # part -> its number; ids of part n lie in spelt from ends[n] to ends[n + 1]
@@ -176,8 +175,8 @@ def _encoder(tokenizer: str):
 def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_col: str = "doc_id", text_col: str = "text") -> None:
     """Encode all texts and write them to ``folder``, a wavelet matrix for every thousand documents or so.
 
-    ``tokenizer`` is the content of a byte-level tokenizer file. Every document ends with
-    ``end_id``; null texts are empty. Documents are ordered by id, nulls first.
+    ``tokenizer`` is the content of a byte-level tokenizer file. Its special tokens keep their
+    own ids where a text spells them. Every document ends with ``end_id``; null texts are empty. Documents are ordered by id, nulls first.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
