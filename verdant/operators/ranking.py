@@ -30,12 +30,14 @@ def sequence_number(
     order: Sequence[Column],
     partition_by: Sequence[str] = (),
     name: str = "seq",
+    size: str | None = None,
 ) -> DataFrame:
     """Add ``name``: the 1-based position of each row within ``partition_by`` in ``order``.
 
     ``order`` lists sort expressions (``F.col(c).asc()`` or ``.desc()``); rows equal
     in all of them take consecutive positions in any order. ``partition_by``
-    columns may hold nulls, which form a group.
+    columns may hold nulls, which form a group. ``size`` names a column for the number of
+    rows in the group.
     """
     shared_dir(df.sparkSession)
     groups = [F.col(c).asc_nulls_first() for c in partition_by]
@@ -55,6 +57,7 @@ def sequence_number(
         *[F.col(c).alias(f"_o_{c}") for c in partition_by],
         "_first",
         F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"),
+        *([F.sum("_rows").over(Window.partitionBy(*partition_by)).alias(size)] if size else []),
     )
     cond = [layout["_part"] == offsets["_o_part"]] + [
         layout[c].eqNullSafe(offsets[f"_o_{c}"]) for c in partition_by
