@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from verdant.llm import inner_products, line_quality, mixing, permutation_index, pieces, simhash, url_filter
+from verdant.llm import inner_products, lexical, line_quality, mixing, permutation_index, pieces, simhash, url_filter
 from verdant.llm import token_files as tokens
 from verdant.sources.tables import read_table
 
@@ -76,3 +76,8 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by ``URL_RULES``, and by its path template where none fits."""
     return url_filter.judge(read_table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES)
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that best match each benchmark item by their terms."""
+    return lexical.best_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), k=10)
