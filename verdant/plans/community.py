@@ -106,63 +106,31 @@ def _tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
 def register_organizations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Decide organization sign-ups and append accepted ones to the published additions, each request once."""
     signups, orgs = _tables(spark, data_dir, "org_signups", "organizations")
-    decisions = community.register_organizations(signups, orgs)
-    target = store_dir(spark, data_dir, "register_organizations")
-    decisions.write.mode("overwrite").parquet(f"{target}/decisions")
-    decided = spark.read.parquet(f"{target}/decisions")
-    _append_new(spark, _new_organizations(orgs, signups, decided), f"{target}/added_organizations")
-    return decided
+    return load_organizations(signups, orgs, store_dir(spark, data_dir, "register_organizations"))
 
 
-def _new_organizations(orgs: DataFrame, signups: DataFrame, decisions: DataFrame) -> DataFrame:
-    """Accepted sign-ups as roster rows; ids continue after the largest stored id.
-
-    The new id is the stored maximum plus the request id, unique without any
-    global numbering pass; the maximum is one number read from the roster.
-    """
-    top = orgs.agg(F.coalesce(F.max("org_id"), F.lit(0))).first()[0]
+def load_organizations(signups: DataFrame, orgs: DataFrame, target: str) -> DataFrame:
+    """Decisions on ``signups``; accepted ones join ``<target>/added_organizations`` with score 0."""
+    decisions = _written(community.register_organizations(signups, orgs), f"{target}/decisions")
     accepted = decisions.where(F.col("status") == "accepted").select("request_id")
-    return (
-        signups.join(accepted, "request_id")
-        .select(
-            (F.lit(top) + F.col("request_id")).alias("org_id"),
-            "org_name",
-            F.lower("email").alias("email"),
-            "pass_key",
-            F.lit(0).cast("bigint").alias("green_score"),
-            F.col("requested_at").alias("created_at"),
-            F.col("requested_at").alias("updated_at"),
-            "request_id",
-        )
-    )
+    rows = signups.join(accepted, "request_id").selectExpr("org_name", "lower(email) email", "pass_key", *_NEW_ROW_COLUMNS)
+    _append_new(rows, orgs, "org_id", f"{target}/added_organizations")
+    return decisions
 
 
 def enroll_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resolve member sign-ups and append accepted members, with new ids and score 0, each request once."""
     signups, orgs, members = _tables(spark, data_dir, "member_signups", "organizations", "members")
-    decisions = community.enroll_members(signups, orgs)
-    target = store_dir(spark, data_dir, "enroll_members")
-    decisions.write.mode("overwrite").parquet(f"{target}/decisions")
-    decided = spark.read.parquet(f"{target}/decisions")
-    _append_new(spark, _new_members(members, signups, decided), f"{target}/added_members")
-    return decided
+    return load_members(signups, orgs, members, store_dir(spark, data_dir, "enroll_members"))
 
 
-def _new_members(members: DataFrame, signups: DataFrame, decisions: DataFrame) -> DataFrame:
-    top = members.agg(F.coalesce(F.max("member_id"), F.lit(0))).first()[0]
+def load_members(signups: DataFrame, orgs: DataFrame, members: DataFrame, target: str) -> DataFrame:
+    """Decisions on ``signups``; accepted ones join ``<target>/added_members`` with score 0."""
+    decisions = _written(community.enroll_members(signups, orgs), f"{target}/member_decisions")
     accepted = decisions.where(F.col("status") == "accepted").select("request_id", "org_id")
-    return (
-        signups.join(accepted, "request_id")
-        .select(
-            (F.lit(top) + F.col("request_id")).alias("member_id"),
-            "org_id",
-            "name",
-            F.lit(0).cast("bigint").alias("green_score"),
-            F.col("requested_at").alias("created_at"),
-            F.col("requested_at").alias("updated_at"),
-            "request_id",
-        )
-    )
+    rows = signups.join(accepted, "request_id").selectExpr("org_id", "name", *_NEW_ROW_COLUMNS)
+    _append_new(rows, members, "member_id", f"{target}/added_members")
+    return decisions
 
 
 def roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,42 +143,53 @@ def roster_load(spark: SparkSession, data_dir: str) -> DataFrame:
         spark, data_dir, "org_signups", "member_signups", "organizations", "members"
     )
     target = store_dir(spark, data_dir, "roster_load")
-    org_decisions = community.register_organizations(org_signups, orgs)
-    org_decisions.write.mode("overwrite").parquet(f"{target}/org_decisions")
-    org_decisions = spark.read.parquet(f"{target}/org_decisions")
-
-    new_orgs = _new_organizations(orgs, org_signups, org_decisions)
-    known = orgs.select("org_id", "pass_key", F.lit(False).alias("new_org")).unionByName(
-        new_orgs.select("org_id", "pass_key", F.lit(True).alias("new_org"))
-    )
-    member_decisions = community.enroll_members(member_signups, known.select("org_id", "pass_key"))
-    flags = known.select(F.col("org_id").alias("_oid"), "new_org")
-    results = member_decisions.join(flags, member_decisions["org_id"] == flags["_oid"], "left").select(
-        "request_id", "status", "reason", "org_id", "new_org"
-    )
-    results.write.mode("overwrite").parquet(f"{target}/member_decisions")
-    results = spark.read.parquet(f"{target}/member_decisions")
+    org_decisions = load_organizations(org_signups, orgs, target)
+    accepted = org_decisions.where(F.col("status") == "accepted").select("request_id")
+    added = spark.read.parquet(f"{target}/added_organizations").join(accepted, "request_id", "left_semi")
+    known = orgs.select("org_id", "pass_key").unionByName(added.select("org_id", "pass_key"))
+    results = load_members(member_signups, known, members, target)
+    new_orgs = added.select(F.col("org_id").alias("_new"))
 
-    _append_new(spark, new_orgs, f"{target}/added_organizations")
-    _append_new(spark, _new_members(members, member_signups, results), f"{target}/added_members")
     rejects = org_decisions.where(F.col("status") == "rejected").select(
         "request_id", F.lit("organization").alias("kind"), "reason"
     ).unionByName(
         results.where(F.col("status") == "rejected").select("request_id", F.lit("member").alias("kind"), "reason")
     )
     rejects.write.mode("overwrite").parquet(f"{target}/rejects")
-    return results.select("request_id", "status", "reason", "new_org")
+    is_new = F.when(F.col("org_id").isNotNull(), F.col("_new").isNotNull())
+    return results.join(new_orgs, F.col("org_id") == F.col("_new"), "left").select(
+        "request_id", "status", "reason", is_new.alias("new_org")
+    )
+
+
+# What sign-ups of both kinds bring along when they become roster rows.
+_NEW_ROW_COLUMNS = ["0L green_score", "requested_at created_at", "requested_at updated_at", "request_id"]
+
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
-def _append_new(spark: SparkSession, rows: DataFrame, path: str) -> None:
-    """Append rows whose request id the table does not hold yet."""
+
+def _append_new(rows: DataFrame, roster: DataFrame, id_col: str, path: str) -> None:
+    """Append rows whose request id the table at ``path`` does not hold yet, each with a new id.
+
+    Ids continue above the largest one of the roster and of all rows added before, in the
+    order of request ids: no numbering pass over the load, and no id is given twice,
+    whether or not the roster has taken up earlier additions.
+    """
+    spark = rows.sparkSession
+    top = roster.agg(F.max(id_col)).first()[0] or 0
     try:
-        existing = spark.read.parquet(path).select("request_id")
-        rows = rows.join(existing, "request_id", "left_anti")
+        existing = spark.read.parquet(path).select("request_id", id_col)
+        top = max(top, existing.agg(F.max(id_col)).first()[0] or 0)
+        rows = rows.join(existing.select("request_id"), "request_id", "left_anti")
     except Exception as err:
         if "PATH_NOT_FOUND" not in str(err) and "UNABLE_TO_INFER_SCHEMA" not in str(err):
             raise
-    rows.write.mode("append").parquet(path)
+    first = rows.agg(F.min("request_id")).first()[0] or 0
+    new_id = F.lit(top + 1) + F.col("request_id") - F.lit(first)
+    rows.select(new_id.cast("bigint").alias(id_col), *rows.columns).write.mode("append").parquet(path)
 
 
 def resolve_members(spark: SparkSession, data_dir: str) -> DataFrame:

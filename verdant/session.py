@@ -59,7 +59,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 # Version of the layout of published tables; a new layout is written beside, never over, an old one.
-STORE_LAYOUT = "v7"
+STORE_LAYOUT = "v8"
 
 
 def store_dir(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -7,7 +7,8 @@ or absent gives null, blank text gives null, a decimal gives its value, and
 anything else rejects the post. Only ``timestamp`` keeps its JSON type (as a
 ``variant``), because a number there means epoch milliseconds while text must be
 ISO-8601 with ``Z`` or an offset. A missing timestamp defaults to the arrival time.
-Bodies that are not JSON objects land in the corrupt-record column and are rejected.
+Bodies that are not strict JSON objects (single quotes and ``NaN`` are none) give no struct and
+are rejected.
 """
 
 from __future__ import annotations
@@ -35,12 +36,13 @@ READING_COLUMNS = ["reading_id", "device_id", *MEASURES, "ts", "received_at"]
 _NUMERIC_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 _ISO_INSTANT = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 MAX_MILLIS = 253_402_300_800_000  # the year 10000; larger numbers are no epoch milliseconds
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 BODY_SCHEMA = ", ".join([f"{m}: string" for m in MEASURES] + ["timestamp: variant"])
 
 
-def _timestamp(field: Column, received_at: Column) -> tuple[Column, Column]:
-    """(ts, bad) of the timestamp field, kept as a variant."""
-    absent = field.isNull() | F.is_variant_null(field)
+def _timestamp(field: Column, unread: Column, received_at: Column) -> tuple[Column, Column]:
+    """(ts, bad) of the timestamp field, kept as a variant; ``unread`` where the body has one that no variant holds."""
+    absent = (field.isNull() & ~unread) | F.is_variant_null(field)
     kind = F.schema_of_variant(field)
     text = F.try_variant_get(field, "$", "string")
     is_number = kind.rlike(_NUMERIC_KIND)
@@ -65,25 +67,28 @@ def _typed_columns(posts: DataFrame) -> tuple[DataFrame, list[Column]]:
     branches, which subexpression elimination does not share: about 4x slower.)
     """
     # Inside brackets a body with anything before or after its object is no longer one element.
-    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{BODY_SCHEMA}>>")
+    listed = F.from_json(F.concat(F.lit("["), "body", F.lit("]")), f"array<struct<{BODY_SCHEMA}>>", STRICT_JSON)
     parsed = F.when(F.size(listed) == 1, listed[0])
     keys = ["post_id", "device_id", "received_at"]
-    stage = posts.select(*keys, parsed.alias("_j"))
+    # An object with a repeated key is no variant: it reads as null, though the field is there.
+    has_timestamp = F.contains("body", F.lit("timestamp")) & F.get_json_object("body", "$.timestamp").isNotNull()
+    stage = posts.select(*keys, "body", parsed.alias("_j"))
     stage = stage.select(
         *keys,
         F.col("_j").isNotNull().alias("_object"),
         F.col("_j.timestamp").alias("_ts"),
+        F.when(F.col("_j.timestamp").isNull(), has_timestamp).otherwise(False).alias("_unread"),
         *[strip_ws(F.col(f"_j.{m}")).alias(f"_t_{m}") for m in MEASURES],
     )
     stage = stage.select(
-        *keys, "_object", "_ts",
+        *keys, "_object", "_ts", "_unread",
         *[F.col(f"_t_{m}") for m in MEASURES],
         *[F.col(f"_t_{m}").rlike(FULL_DECIMAL_PATTERN).alias(f"_ok_{m}") for m in MEASURES],
     )
     bad_value = F.lit(False)
     for m in MEASURES:
         bad_value = bad_value | (F.col(f"_t_{m}").isNotNull() & (F.col(f"_t_{m}") != "") & ~F.col(f"_ok_{m}"))
-    ts, bad_ts = _timestamp(F.col("_ts"), F.col("received_at"))
+    ts, bad_ts = _timestamp(F.col("_ts"), F.col("_unread"), F.col("received_at"))
     stage = stage.select(
         *keys, "_object", bad_value.alias("_bad_value"), ts.alias("_time"),
         *[F.when(F.col(f"_ok_{m}"), F.col(f"_t_{m}").try_cast("double")).alias(f"_v_{m}") for m in MEASURES],
