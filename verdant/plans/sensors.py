@@ -110,6 +110,16 @@ SELECT device_id, CAST(timezone('UTC', ts) AS DATE) AS day, count(*) AS readings
 FROM readings GROUP BY ALL"""
 
 
+SENSOR_OUTAGES_SQL = f"""WITH {_CTE},
+spans AS (
+  SELECT device_id, ts AS silent_from, lead(ts) OVER (PARTITION BY device_id ORDER BY ts) AS silent_until
+  FROM readings WHERE device_id IS NOT NULL),
+dated AS (
+  SELECT *, date_diff('microsecond', silent_from,
+                      coalesce(silent_until, (SELECT max(received_at) FROM sensor_posts))) / 86400e6 AS days FROM spans)
+SELECT device_id, silent_from, silent_until, days FROM dated WHERE days > 7"""
+
+
 def parsed_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sensor_posts.parse_sensor_posts(read_table(spark, data_dir, "sensor_posts"))
 

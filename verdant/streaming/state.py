@@ -45,3 +45,16 @@ class BatchVersions:
         df.write.mode("overwrite").parquet(f"{self.path}/data/batch_id={batch_id}")
         marker = self.spark.range(1).select(F.lit(batch_id).cast("long").alias("batch"))
         marker.write.mode("overwrite").parquet(f"{self.path}/commits/batch_id={batch_id}")
+
+
+def compare_versions(before: DataFrame | None, after: DataFrame, key: list[str]) -> DataFrame:
+    """``key`` columns with the other columns as structs ``before`` and ``after``, null where a version lacks the row.
+
+    Keys may hold nulls; each names one row at most in either version.
+    """
+    values = F.struct(*[c for c in after.columns if c not in key])
+    before = after.limit(0) if before is None else before
+    sides = after.select(*key, values.alias("after")).unionByName(
+        before.select(*key, values.alias("before")), allowMissingColumns=True
+    )
+    return sides.groupBy(*key).agg(*[F.first(c, ignorenulls=True).alias(c) for c in ("before", "after")])
