@@ -10,7 +10,7 @@ request is decided.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from verdant.operators.ranking import sequence_number
@@ -204,3 +204,38 @@ def leaderboard(scores: DataFrame, members: DataFrame) -> DataFrame:
         name="rank",
     )
     return ranked.select("rank", "member_id", "name", "org_id", "score")
+
+
+def score_at_submission(footprints: DataFrame, members: DataFrame, events: DataFrame) -> DataFrame:
+    """The challenge score that the member of each footprint had at ``submitted_at``.
+
+    Events count up to that very moment, by the time of the claim. Rows of a member are dealt by
+    hour: within an hour submissions and events are counted in order, and the hours before it
+    add their sums, so a member with a large share of all rows is spread over many tasks.
+    Without a stored member the score, its challenges and the latest one are null.
+    """
+    roster = members.select(F.col("member_id").alias("stored_id"), "green_score")
+    asked = footprints.select("activity_id", "member_id", "submitted_at", "total_kg")
+    asked = asked.join(roster, asked["member_id"] == roster["stored_id"], "left").withColumn("at", F.col("submitted_at"))
+    claims = events.select("member_id", F.col("ts").alias("at"), F.col("ts").alias("claimed"))
+    rows = asked.unionByName(claims, allowMissingColumns=True).withColumn(
+        "hour", F.floor(F.unix_micros("at") / F.lit(3_600_000_000))
+    )
+    so_far = Window.partitionBy("member_id", "hour").orderBy("at", F.col("claimed").isNull()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    inside = rows.withColumns({"inside": F.count("claimed").over(so_far), "last_inside": F.max("claimed").over(so_far)})
+    earlier = Window.partitionBy("member_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.groupBy("member_id", "hour").agg(F.count("claimed").alias("claims"), F.max("claimed").alias("last"))
+    before = hours.select(
+        "member_id", "hour", F.sum("claims").over(earlier).alias("before"), F.max("last").over(earlier).alias("last_before")
+    )
+    found = inside.where(F.col("claimed").isNull()).join(before, ["member_id", "hour"], "left")
+    challenges = F.col("inside") + F.coalesce("before", F.lit(0))
+    stored = F.col("stored_id").isNotNull()
+    return found.select(
+        "activity_id", "member_id", "submitted_at", "total_kg",
+        F.when(stored, challenges).alias("challenges"),
+        F.when(stored, F.col("green_score") + challenges).alias("score"),
+        F.when(stored, F.coalesce("last_inside", "last_before")).alias("last_challenge"),
+    )

@@ -8,6 +8,8 @@ the shuffle. The snapshot uses ``max_by``, a partial aggregate.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -104,3 +106,28 @@ def device_daily_profile(readings: DataFrame) -> DataFrame:
         aggs.append(F.avg(m).alias(f"{m}_mean"))
         aggs.append(F.max(m).alias(f"{m}_max"))
     return readings.groupBy("device_id", utc_date(F.col("ts")).alias("day")).agg(*aggs)
+
+
+SKETCH_SIZE = 13  # registers as a power of two: a standard error of 1.15 %
+
+
+def day_sketches(readings: DataFrame) -> DataFrame:
+    """``day`` and ``sketch``, a mergeable summary of the devices with a reading on that UTC date."""
+    known = readings.where(F.col("device_id").isNotNull())
+    return known.groupBy(utc_date(F.col("ts")).alias("day")).agg(F.hll_sketch_agg("device_id", F.lit(SKETCH_SIZE)).alias("sketch"))
+
+
+def devices_between(sketches: DataFrame, first_day: date, last_day: date) -> int:
+    """About how many devices sent a reading from ``first_day`` to ``last_day``, both included."""
+    chosen = sketches.where(F.col("day").between(F.lit(first_day), F.lit(last_day)))
+    return chosen.agg(F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first()[0] or 0
+
+
+def rolling_active_devices(sketches: DataFrame) -> DataFrame:
+    """For each day with readings, about how many devices were active in the 7 and in the 30 days that end with it."""
+    ahead = sketches.select(F.col("day").alias("seen"), "sketch", F.explode(F.sequence(F.lit(0), F.lit(29))).alias("ahead"))
+    reached = ahead.withColumn("day", F.date_add("seen", F.col("ahead"))).join(sketches.select("day"), "day", "left_semi")
+    week = F.hll_union_agg(F.when(F.col("ahead") < 7, F.col("sketch")))
+    return reached.groupBy("day").agg(
+        F.hll_sketch_estimate(week).alias("active_7d"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("active_30d")
+    )

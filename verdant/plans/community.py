@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.functions import utc_date
-from verdant.operators import community
+from verdant.operators import community, names
 from verdant.session import shared_dir, store_dir
 from verdant.sources.tables import read_table
 
@@ -198,6 +198,13 @@ def resolve_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return community.resolve_members(logins, orgs, members)
 
 
+def login_name_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The member most likely meant by each login whose name no member of its organization has."""
+    logins, orgs, members = _tables(spark, data_dir, "logins", "organizations", "members")
+    unknown = community.resolve_members(logins, orgs, members).where(F.col("status") == "unknown_member")
+    return names.name_suggestions(unknown.select("login_id", "org_id").join(logins.select("login_id", "name"), "login_id"), members)
+
+
 def member_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every member with organization name and initial."""
     members, orgs = _tables(spark, data_dir, "members", "organizations")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdant.operators import footprint
+from verdant.operators import community, footprint
 from verdant.session import store_dir
 from verdant.sources.tables import read_table
 
@@ -111,6 +111,16 @@ FROM latest l JOIN members m USING (member_id)
 GROUP BY m.org_id, l.period"""
 
 
+SCORE_AT_SUBMISSION_SQL = f"""WITH footprints AS ({ACTIVITY_FOOTPRINT_SQL})
+SELECT a.activity_id, a.member_id, a.submitted_at, f.total_kg,
+       CASE WHEN m.member_id IS NOT NULL THEN count(e.event_id) END AS challenges,
+       m.green_score + count(e.event_id) AS score, max(e.ts) AS last_challenge
+FROM activities a JOIN footprints f USING (activity_id)
+LEFT JOIN members m ON m.member_id = a.member_id
+LEFT JOIN challenge_events e ON e.member_id = m.member_id AND e.ts <= a.submitted_at
+GROUP BY a.activity_id, a.member_id, a.submitted_at, f.total_kg, m.member_id, m.green_score"""
+
+
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.normalize_activity(read_table(spark, data_dir, "activities"))
 
@@ -163,3 +173,11 @@ def organization_green_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.organization_green_report(
         *tables, member_period_footprint(spark, data_dir), read_table(spark, data_dir, "challenge_events")
     )
+
+
+def score_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each footprint with the challenge score its member had at that moment."""
+    keep = ("submitted_at",)
+    normal = footprint.normalize_activity(read_table(spark, data_dir, "activities"), keep)
+    members, events = (read_table(spark, data_dir, name) for name in ("members", "challenge_events"))
+    return community.score_at_submission(footprint.activity_footprint(normal, keep=keep), members, events)

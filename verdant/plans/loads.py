@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from verdant.functions import calendar_parts, utc_date
+from verdant.functions import calendar_parts, month_start, utc_date
 from verdant.operators import readings
 from verdant.plans.meters import raw_readings
 from verdant.plans.publish import append_load, changed_keys, commit_load, content_by_key, current_rows
@@ -93,3 +93,66 @@ def table_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
         "meter_id", "ts", "consumption", "date", "hour",
         F.col("month").cast("int"), F.col("year").cast("int"), "day_of_week",
     )
+
+
+MONTH_SCHEMA = "upload_id bigint, meter_id bigint, loaded_at timestamp, readings bigint, added double, month_start date"
+
+
+def load_month_totals(raw: DataFrame, target: str) -> None:
+    """Add the batches (``upload_id``) of ``raw`` to the monthly totals stored below ``target``.
+
+    What each batch adds to each month is kept, so a batch sent again replaces its earlier
+    amounts and an unchanged one is skipped. ``<target>/totals`` holds the current totals by
+    month; only months that a batch adds to, or no longer adds to, are written anew, and before
+    the commit, so that a load that was stopped is done again in full.
+    """
+    spark = raw.sparkSession
+    shared_dir(spark)
+    raw = raw.select("upload_id", "meter_id", "reading_time", "kiloliters", "loaded_at")
+    batches = content_by_key(raw, "upload_id").join(raw.groupBy("upload_id").agg(F.max("loaded_at").alias("loaded_at")), "upload_id")
+    changed = changed_keys(batches, target, "upload_id")
+    if changed.isEmpty():
+        return
+    valid = readings.clean_readings(raw.join(changed.select("upload_id"), "upload_id", "left_semi"))
+    months = valid.groupBy("upload_id", "meter_id", month_start(F.col("ts")).alias("month_start")).agg(
+        F.count(F.lit(1)).alias("readings"), F.sum("consumption").alias("added")
+    )
+    fresh = months.join(changed.select("upload_id", "loaded_at"), "upload_id").checkpoint()
+    load_id = append_load(fresh, target, ["month_start"])
+
+    held = current_rows(spark, target, "upload_id", MONTH_SCHEMA)
+    replaced = held.join(changed.select("upload_id"), "upload_id", "left_semi")
+    touched = fresh.select("month_start").unionByName(replaced.select("month_start")).distinct()
+    kept = held.join(changed.select("upload_id"), "upload_id", "left_anti").join(touched, "month_start", "left_semi")
+    totals = fresh.unionByName(kept).groupBy("meter_id", "month_start").agg(
+        F.sum("added").alias("total"), F.sum("readings").alias("readings")
+    )
+    # A row without readings for each month, so that a month left without any is replaced as well.
+    empty = touched.select(F.lit(None).cast("bigint").alias("meter_id"), "month_start", F.lit(0.0).alias("total"), F.lit(0).cast("bigint").alias("readings"))
+    totals.unionByName(empty).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+        "month_start"
+    ).parquet(f"{target}/totals")
+    commit_load(changed, load_id, target)
+
+
+def read_month_totals(spark: SparkSession, target: str) -> DataFrame:
+    """The current monthly totals, as ``monthly_totals`` has them."""
+    table = spark.read.schema("meter_id bigint, total double, readings bigint, month_start date").parquet(f"{target}/totals")
+    return table.where("readings > 0").select("meter_id", "month_start", "total", "readings")
+
+
+def read_month_revisions(spark: SparkSession, target: str) -> DataFrame:
+    """How each batch changed each month: what it added, and the month's total once it was loaded."""
+    by_load = Window.partitionBy("meter_id", "month_start").orderBy("loaded_at", "upload_id")
+    rows = current_rows(spark, target, "upload_id", MONTH_SCHEMA)
+    return rows.select(
+        "meter_id", "month_start", F.row_number().over(by_load).cast("int").alias("revision"), "upload_id", "loaded_at",
+        "readings", "added", F.sum("added").over(by_load.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("total"),
+    )
+
+
+def meter_month_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load every meter batch into the monthly totals and list how each changed them."""
+    target = store_dir(spark, data_dir, "meter_month_revisions")
+    load_month_totals(raw_readings(spark, data_dir), target)
+    return read_month_revisions(spark, target)

@@ -425,3 +425,14 @@ JOIN (SELECT meter_id, quantile_disc(total, 0.5) AS usual, quantile_disc(total,
       FROM (SELECT meter_id, CAST(ts AS DATE) AS date, sum(consumption) AS total FROM valid GROUP BY ALL)
       GROUP BY meter_id) limits USING (meter_id)
 WHERE total - threshold > 1e-9 * abs(threshold)"""
+
+METER_MONTH_REVISIONS_SQL = _with(VALID_CTE) + """,
+batches AS (SELECT upload_id, max(loaded_at) AS loaded_at FROM meter_readings GROUP BY upload_id),
+added AS (
+  SELECT meter_id, CAST(date_trunc('month', ts) AS DATE) AS month_start, upload_id, loaded_at,
+         count(*) AS readings, sum(consumption) AS added
+  FROM valid JOIN batches USING (upload_id) GROUP BY ALL)
+SELECT meter_id, month_start, CAST(row_number() OVER w AS INTEGER) AS revision, upload_id, loaded_at, readings, added,
+       sum(added) OVER w AS total
+FROM added
+WINDOW w AS (PARTITION BY meter_id, month_start ORDER BY loaded_at, upload_id)"""

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from verdant.operators import alerts, consumption, forecast, readings
+from verdant.operators import alerts, consumption, forecast, readings, shifts
 from verdant.session import shared_dir
 from verdant.sources.tables import read_table
 
@@ -255,3 +255,8 @@ def trend_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
 def meter_anomaly_days(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dates on which a meter used far more water than on its usual day."""
     return alerts.anomaly_days(days_once(spark, data_dir))
+
+
+def meter_usage_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dates on which a meter's daily use moved to a new level and stayed there for four weeks or more."""
+    return shifts.usage_shifts(readings.day_totals(valid_readings(spark, data_dir)))

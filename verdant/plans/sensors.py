@@ -184,3 +184,10 @@ def approx_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
 def device_daily_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per device and UTC day, reading count and mean and maximum of each measure."""
     return sensors.device_daily_profile(accepted(spark, data_dir))
+
+
+def rolling_active_devices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Devices active in the week and month up to each day, answered from one stored summary a day."""
+    target = store_dir(spark, data_dir, "rolling_active_devices") + "/day_sketches"
+    sensors.day_sketches(accepted(spark, data_dir)).write.mode("overwrite").parquet(target)
+    return sensors.rolling_active_devices(spark.read.parquet(target))
