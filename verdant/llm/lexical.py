@@ -28,7 +28,7 @@ from verdant.llm.arrow_text import utf8
 from verdant.session import shared_dir
 
 BUCKET = 1024  # vectors judged together
-LONGEST = 4096  # longest vectors searched first, for scores that all others must reach
+LONGEST = 4096  # about as many of the longest vectors are searched first, for scores that all others must reach
 FOCUS = 6  # terms summed before the bound on the rest
 BLOCK_BYTES = 8_000_000  # text of the items handled in one pass over the documents
 
@@ -132,9 +132,9 @@ def _search_block(docs: DataFrame, texts: pa.Array, k: int) -> DataFrame:
     vectors = vectors.filter("doc_id is not null and size(terms) > 0").withColumn("impacts", F.expr(impact))
     vectors = vectors.withColumn("length", F.expr("sqrt(aggregate(impacts, 0D, (a, x) -> a + double(x) * x))"))
     none = np.zeros(len(items), np.int64)
-    longest = vectors.orderBy(F.desc("length"), "doc_id").limit(LONGEST)
+    shortest = vectors.agg(F.percentile_approx("length", max(0.0, 1 - LONGEST / max(known, 1)))).first()[0] or 0.0
     least = none.copy()
-    for item, score in _best(longest, items, weight, none, k).filter(F.col("rank") == k).select("item", "score").collect():
+    for item, score in _best(vectors.filter(F.col("length") >= shortest), items, weight, none, k).filter(F.col("rank") == k).select("item", "score").collect():
         least[item] = score
     return _best(vectors.sortWithinPartitions(F.desc("length")), items, weight, least, k)
 
