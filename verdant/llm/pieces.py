@@ -19,7 +19,7 @@ from __future__ import annotations
 import heapq
 import re
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from itertools import accumulate
 
 import numpy as np
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 MARK = "▁"  # how vocabularies write a space
 RAW_MARK = 0x110000  # stands for a space mark that the text itself holds
 SLICE = 200_000  # characters of distinct words handled at once
+BATCH = 2000  # texts encoded at once, to bound memory
 ENCODED = """struct<pieces: array<int>, score: double,
     alternatives: array<struct<score: double, words: array<int>, pieces: array<array<int>>>>>"""
 ENCODED_ARROW = pa.struct([
@@ -78,6 +79,14 @@ class Vocabulary:
             texts, score, texts.index("<0x00>"), ids, max(map(len, ids)), keys[at], nodes, np.array(piece, np.int64)
         )
 
+    @cached_property
+    def spelling(self) -> pa.Array:
+        """The UTF-8 bytes that each piece stands for."""
+        return pa.array([
+            bytes([i - self.first_byte]) if 0 <= i - self.first_byte < 256 else t.replace(MARK, " ").encode()
+            for i, t in enumerate(self.texts)
+        ], pa.large_binary())
+
     def bytes_of(self, character: int) -> list[int]:
         """Byte pieces of a character that no piece holds."""
         raw = MARK if character == RAW_MARK else chr(character)
@@ -275,35 +284,46 @@ def encode_batch(vocabulary: Vocabulary, column: pa.Array, n_best: int) -> pa.Ar
     )
 
 
-def encode(text: Column | str, model: bytes, n_best: int = 3) -> Column:
+def decode_batch(vocabulary: Vocabulary, column: pa.Array) -> pa.Array:
+    """The text of each array of pieces; null for null."""
+    parts = vocabulary.spelling.take(pc.list_flatten(column))
+    ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())])
+    joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), parts), pa.scalar(b"", pa.large_binary()))
+    texts = pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
+    return pc.if_else(column.is_valid(), texts, None)
+
+
+def encode(text: Column | str, model: bytes, n_best: int = 3, check: bool = False) -> Column:
     """Segment each text with the vocabulary in ``model``, the content of a SentencePiece model file.
 
     The struct holds ``pieces`` (ids of the best segmentation), its ``score`` and the
     ``alternatives`` 2 to ``n_best`` in falling order of score. An alternative lists the words
     (each with the run of spaces before it, from 0) whose pieces may differ, and their pieces; all
     other words are as in ``pieces``. Texts with fewer segmentations have fewer alternatives.
-    A null text counts as empty, which is one lone space mark.
+    A null text counts as empty, which is one lone space mark. Rows are encoded on their own,
+    whatever their ids. With ``check`` the struct also tells whether decoding the pieces gave the
+    text back (``restored``), found in the same pass.
     """
 
     def run(column: pa.Array) -> pa.Array:
-        return encode_batch(load_vocabulary(model), column, n_best)
+        vocabulary, made = load_vocabulary(model), []
+        for at in range(0, len(column), BATCH):
+            part = column.slice(at, BATCH)
+            found = encode_batch(vocabulary, part, n_best)
+            if check:
+                restored = pc.equal(decode_batch(vocabulary, found.field("pieces")), part.cast(pa.string()).fill_null(""))
+                found = pa.StructArray.from_arrays([*found.flatten(), restored], fields=[*ENCODED_ARROW, pa.field("restored", pa.bool_())])
+            made.append(found)
+        return pa.concat_arrays(made) if made else encode_batch(vocabulary, column, n_best)
 
-    return F.arrow_udf(run, ENCODED).asNondeterministic()(text)
+    kind = ENCODED[:-1] + ", restored: boolean>" if check else ENCODED
+    return F.arrow_udf(run, kind).asNondeterministic()(text)
 
 
 def decode(pieces: Column | str, model: bytes) -> Column:
     """The text of each array of pieces; null for null."""
 
     def run(column: pa.Array) -> pa.Array:
-        vocabulary = load_vocabulary(model)
-        spelt = [
-            bytes([i - vocabulary.first_byte]) if 0 <= i - vocabulary.first_byte < 256 else t.replace(MARK, " ").encode()
-            for i, t in enumerate(vocabulary.texts)
-        ]
-        parts = pa.array(spelt, pa.large_binary()).take(pc.list_flatten(column))
-        ends = np.concatenate([[0], np.cumsum(pc.list_value_length(column).fill_null(0).to_numpy())])
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(pa.array(ends), parts), pa.scalar(b"", pa.large_binary()))
-        texts = pc.utf8_slice_codeunits(joined.cast(pa.large_string()), 1).cast(pa.string())
-        return pc.if_else(column.is_valid(), texts, None)
+        return decode_batch(load_vocabulary(model), column)
 
     return F.arrow_udf(run, "string").asNondeterministic()(pieces)

@@ -41,9 +41,7 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     with open(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     docs = read_table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", "text", pieces.encode("text", model, n_best=3).alias("found"))
-    restored = pieces.decode("found.pieces", model) == F.coalesce("text", F.lit(""))
-    return encoded.select("doc_id", "found.*", restored.alias("restored"))
+    return docs.select("doc_id", pieces.encode("text", model, n_best=3, check=True).alias("found")).select("doc_id", "found.*")
 
 
 def vector_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
