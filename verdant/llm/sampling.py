@@ -6,19 +6,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def chosen_labels(labels: DataFrame, label: str, max_labels: int) -> DataFrame:
+    """The rows of ``labels`` with the ``max_labels`` smallest hashes of ``doc_id``: ``doc_id`` and ``label`` (int).
+
+    Null and negative labels are left out. Choosing again from the result gives the same rows.
+    """
+    known = labels.filter(F.col(label) >= 0).select("doc_id", F.col(label).cast("int").alias("label"))
+    return known.orderBy(F.xxhash64("doc_id"), "doc_id", "label").limit(max_labels)
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labels: int) -> DataFrame:
     """``text`` and ``label`` (int) of the documents that ``max_labels`` rows of ``labels`` name.
 
-    ``labels`` has ``doc_id`` and the column ``label``. Its rows with the smallest hashes of
-    ``doc_id`` are taken, null and negative labels left out. Only their ids travel: the bound
-    on the sample bounds what is broadcast, and texts are read where they lie.
+    The rows are those of ``chosen_labels``. Only their ids travel: the bound on the sample
+    bounds what is broadcast, and texts are read where they lie.
     """
-    chosen = (
-        labels.filter(F.col(label) >= 0)
-        .select(F.col("doc_id").alias("_of"), F.col(label).cast("int").alias("_label"))
-        .orderBy(F.xxhash64("_of"), "_of", "_label")
-        .limit(max_labels)
-    )
+    chosen = chosen_labels(labels, label, max_labels).toDF("_of", "_label")
     return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_of"]).select(
         docs["text"].alias("text"), F.col("_label").alias("label")
     )
