@@ -67,3 +67,20 @@ def test_empty_tables(spark):
     assert mixing.words_taken(docs).count() == 0
     assert mixing.mixed_documents(docs).count() == 0
     assert mixing.words_taken(spark.createDataFrame([(1, None, None)], docs.schema)).first().taken == 0
+
+
+def test_mix_does_not_depend_on_how_rows_are_dealt(spark):
+    # Made-up documents, some with null or repeated ids, some repeated in full.
+    rows = [(i if i % 7 else None, f"s{i % 3}", f"w{i} " * (i % 90)) for i in range(600)] + [(i % 5, "s0", "a b c " * i) for i in range(60)]
+    rows += [(3, "s1", "same words " * 40)] * 9
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+
+    def taken(table):
+        return sorted(map(str, mixing.words_taken(table, block_words=16, shards=8).collect()))
+
+    def mixed(table):
+        return sorted(map(str, mixing.mixed_documents(table, block_words=16, shards=8).collect()))
+
+    first, other = docs.coalesce(1), docs.repartition(7, "text")
+    assert taken(first) == taken(other)
+    assert mixed(first) == mixed(other)

@@ -10,7 +10,8 @@ taken twice before all are taken once. Slots and blocks then meet in a join on t
 The draw is a table of shards by sources (its size does not depend on the documents);
 slots are numbers of a Spark range, each resolved on its own, so a source with a third of
 all words is spread as evenly as any other. Sources must be few enough to list, some
-thousands. The same input and seed give the same mix.
+thousands. The same rows and seed give the same mix, however the input is split into tasks:
+a document's place follows from its id, source and text.
 """
 
 from __future__ import annotations
@@ -118,6 +119,7 @@ def mix(
     row = F.col(row_col) if row_col else F.monotonically_increasing_id()
     sized = docs.select(
         row.alias("row"), F.col(id_col).alias("id"), F.col(source_col).cast("string").alias("source"), size.alias("size"),
+        F.xxhash64(id_col, text_col).alias("place"),
     ).checkpoint()
     per_source = {r.source: (r.n, r.rows) for r in sized.groupBy("source").agg(F.sum("size").alias("n"), F.count(F.lit(1)).alias("rows")).collect()}
     names = sorted((s for s in per_source if s is not None)) + [None] * (None in per_source)
@@ -130,7 +132,7 @@ def mix(
     known = sized.join(F.broadcast(facts), F.col("source").eqNullSafe(F.col("name")))  # one row for each source
     chunks = max(1, -(-sum(rows for _, rows in per_source.values()) // CHUNK_ROWS))
     placed = known.filter("size > 0").select(
-        "row", "number", "size", F.pmod(F.xxhash64("row"), F.lit(chunks)).alias("chunk")
+        "row", "id", "number", "size", "place", F.pmod("place", F.lit(chunks)).alias("chunk")
     )
     lengths = placed.groupBy("number", "chunk").agg(F.ceil(F.sum("size") / block_words).alias("own_blocks"))
     earlier = Window.partitionBy("number").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
@@ -148,7 +150,7 @@ def mix(
             yield pa.RecordBatch.from_arrays(arrays, ["shard", "slot", "number", "block"])
 
     taken = spark.range(int(plan.wanted.sum())).mapInArrow(slots, "shard int, slot long, number int, block long")
-    so_far = Window.partitionBy("number", "chunk").orderBy("row")
+    so_far = Window.partitionBy("number", "chunk").orderBy("place", "id", "size", "row")  # rows equal but for their number may swap
     ends = placed.withColumn("end", F.sum("size").over(so_far)).join(lengths, ["number", "chunk"])
     begin = "(end - size)"
     parts = ends.selectExpr(
