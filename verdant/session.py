@@ -43,13 +43,16 @@ def shared_dir(spark: SparkSession) -> str:
 
     Jobs cut lineage and publish tables below it. A folder registered with
     ``setCheckpointDir`` is used when the setting is absent. When the session
-    names neither (a local run), one is chosen under the session's warehouse
-    folder and registered as the checkpoint folder, so later calls agree.
+    names neither, a local one gets a folder under its warehouse, registered as the
+    checkpoint folder so that later calls agree; on a cluster that is an error, since
+    executors would not see each other's files.
     """
     sc = spark.sparkContext
     configured = sc.getConf().get("spark.checkpoint.dir", None)
     if not configured and sc.getCheckpointDir():
         configured = sc.getCheckpointDir().rstrip("/").rsplit("/", 1)[0]
+    if not configured and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not configured:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         configured = warehouse.rstrip("/") + "/_verdant_checkpoints"
