@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from verdant.functions import decimal_or_null, leading_number, strip_ws, utc_date
+from verdant.operators.ranking import sequence_number
 
 # Emission factors in kg CO2 per unit: electricity per kWh, water per m3, waste
 # per kg, gas per m3; transport per km by exact, case-sensitive mode name, with
@@ -141,15 +142,21 @@ def travel_advice(trips: DataFrame) -> DataFrame:
     )
 
 
-def member_period_footprint(footprints: DataFrame) -> DataFrame:
+def high_use_codes() -> Column:
+    """The codes of ``usage_suggestions`` with tier ``high``, by position, from the columns of ``normalize_activity``."""
+    codes = [F.when(F.col(column) > high, F.lit(f"{category}_high")) for category, column, _, high in USAGE_TIERS]
+    return F.array_compact(F.array(*codes))
+
+
+def member_period_footprint(footprints: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Per member and period, the footprint of the latest submission (resubmissions replace earlier ones).
 
     ``footprints`` is ``activity_footprint`` output carrying ``submitted_at``.
     Rows without a member or with a blank period are left out. The latest is the one submitted last, ties to the higher
     activity id; ``max_by`` keeps it with a partial aggregate, so a member with
-    very many submissions does not overload one task.
+    very many submissions does not overload one task. Columns in ``keep`` come from the same submission.
     """
-    parts = ["electricity_kg", "water_kg", "waste_kg", "transport_kg", "gas_kg", "total_kg"]
+    parts = ["electricity_kg", "water_kg", "waste_kg", "transport_kg", "gas_kg", "total_kg", *keep]
     rows = footprints.where(
         F.col("member_id").isNotNull() & F.col("period").isNotNull() & (strip_ws(F.col("period")) != "")
     )
@@ -178,6 +185,18 @@ def organization_footprint_summary(member_periods: DataFrame, members: DataFrame
 SOURCES = ["electricity", "water", "waste", "transport", "gas"]
 
 
+def _with_month(member_periods: DataFrame) -> DataFrame:
+    """Rows whose period is exactly ``yyyy-MM``, with the first day of that month."""
+    month = F.concat("period", F.lit("-01")).try_cast("date")
+    return member_periods.where(F.col("period").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")).withColumn("month", month)
+
+
+def _top_source() -> Column:
+    """The largest of the five parts; ties go to the first of ``SOURCES``."""
+    largest = F.greatest(*[F.col(f"{s}_kg") for s in SOURCES])
+    return F.coalesce(*[F.when(F.col(f"{s}_kg") == largest, F.lit(s)) for s in SOURCES])
+
+
 def organization_green_report(
     organizations: DataFrame, members: DataFrame, member_periods: DataFrame, events: DataFrame
 ) -> DataFrame:
@@ -189,9 +208,7 @@ def organization_green_report(
     """
     staff = members.select("member_id", "org_id").join(organizations.select("org_id"), "org_id", "left_semi")
     kg = [f"{s}_kg" for s in SOURCES] + ["total_kg"]
-    month = F.concat("period", F.lit("-01")).try_cast("date")
-    reported = member_periods.where(F.col("period").rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")).withColumn("month", month)
-    footprints = reported.join(staff, "member_id").groupBy("org_id", "month").agg(
+    footprints = _with_month(member_periods).join(staff, "member_id").groupBy("org_id", "month").agg(
         F.count(F.lit(1)).alias("reporting_members"), *[F.sum(c).alias(c) for c in kg]
     )
     claimed = events.groupBy("member_id", F.trunc(utc_date(F.col("ts")), "month").alias("month")).agg(F.count(F.lit(1)).alias("n"))
@@ -201,12 +218,38 @@ def organization_green_report(
     counts = ["reporting_members", "active_members", "challenges"]
     joined = footprints.join(challenges, ["org_id", "month"], "full").fillna(0, [*counts, *kg])
     anyone = F.col("reporting_members") > 0
-    largest = F.greatest(*[F.col(f"{s}_kg") for s in SOURCES])
-    top = F.coalesce(*[F.when(F.col(f"{s}_kg") == largest, F.lit(s)) for s in SOURCES])
     before = F.lag(F.struct("month", "total_kg", anyone.alias("anyone"))).over(Window.partitionBy("org_id").orderBy("month"))
     known = anyone & F.col("_b.anyone") & (F.col("_b.month") == F.add_months("month", -1)) & (F.col("_b.total_kg") != 0)
     change = (F.col("total_kg") - F.col("_b.total_kg")) / F.nullif(F.col("_b.total_kg"), F.lit(0.0)) * 100
     return joined.withColumn("_b", before).select(
         "org_id", "month", "reporting_members", *kg,
-        F.when(anyone, top).alias("top_source"), F.when(known, change).alias("change_pct"), "active_members", "challenges",
+        F.when(anyone, _top_source()).alias("top_source"), F.when(known, change).alias("change_pct"), "active_members", "challenges",
+    )
+
+
+def member_month_report(members: DataFrame, member_periods: DataFrame, events: DataFrame) -> DataFrame:
+    """Per stored member and month: footprint, largest source, change, place among colleagues, advice and challenges.
+
+    ``member_periods`` is ``member_period_footprint`` with ``high_use``. ``place`` is 1 plus the number
+    of colleagues with a smaller footprint, compared to six decimals. Colleagues are numbered over many
+    tasks, so that one organization may hold most members; equal footprints share the first number.
+    """
+    rows = _with_month(member_periods).join(members.select("member_id", "org_id"), "member_id")
+    before = F.lag(F.struct("month", "total_kg")).over(Window.partitionBy("member_id").orderBy("month"))
+    adjacent = F.col("_b.month") == F.add_months("month", -1)
+    change = (F.col("total_kg") - F.col("_b.total_kg")) / F.nullif(F.col("_b.total_kg"), F.lit(0.0)) * 100
+    rows = rows.withColumn("_b", before).select(
+        "member_id", "month", "org_id", "activity_id", "total_kg", _top_source().alias("top_source"),
+        F.when(adjacent, change).alias("change_pct"), "high_use", F.round("total_kg", 6).alias("_kg"),
+    )
+    placed = sequence_number(rows, [F.col("_kg").asc()], ["org_id", "month"], name="_seq", size="peers")
+    first = placed.groupBy("org_id", "month", "_kg").agg(F.min("_seq").alias("place"))
+    claimed = events.groupBy("member_id", F.trunc(utc_date(F.col("ts")), "month").alias("month")).agg(F.count(F.lit(1)).alias("challenges"))
+    return (
+        placed.join(first, ["org_id", "month", "_kg"])
+        .join(claimed, ["member_id", "month"], "left")
+        .select(
+            "member_id", "month", "org_id", "activity_id", "total_kg", "top_source", "change_pct", "peers", "place", "high_use",
+            F.coalesce("challenges", F.lit(0)).alias("challenges"),
+        )
     )

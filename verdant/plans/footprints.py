@@ -121,6 +121,32 @@ LEFT JOIN challenge_events e ON e.member_id = m.member_id AND e.ts <= a.submitte
 GROUP BY a.activity_id, a.member_id, a.submitted_at, f.total_kg, m.member_id, m.green_score"""
 
 
+MEMBER_MONTH_REPORT_SQL = MEMBER_PERIOD_FOOTPRINT_SQL + f""",
+advice AS (
+  SELECT activity_id, list(code ORDER BY position) AS high_use FROM ({USAGE_SUGGESTIONS_SQL}) WHERE tier = 'high' GROUP BY activity_id
+),
+months AS (
+  SELECT l.*, m.org_id, CAST(l.period || '-01' AS DATE) AS month
+  FROM latest l JOIN members m USING (member_id) WHERE regexp_full_match(l.period, '[0-9]{{4}}-(0[1-9]|1[0-2])')
+),
+claimed AS (
+  SELECT member_id, CAST(date_trunc('month', timezone('UTC', ts)) AS DATE) AS month, count(*) AS challenges
+  FROM challenge_events GROUP BY ALL
+)
+SELECT a.member_id, a.month, a.org_id, a.activity_id, a.total_kg,
+       CASE greatest(a.electricity_kg, a.water_kg, a.waste_kg, a.transport_kg, a.gas_kg)
+         WHEN a.electricity_kg THEN 'electricity' WHEN a.water_kg THEN 'water' WHEN a.waste_kg THEN 'waste'
+         WHEN a.transport_kg THEN 'transport' ELSE 'gas' END AS top_source,
+       (a.total_kg - b.total_kg) / nullif(b.total_kg, 0) * 100 AS change_pct,
+       count(*) OVER (PARTITION BY a.org_id, a.month) AS peers,
+       rank() OVER (PARTITION BY a.org_id, a.month ORDER BY round(a.total_kg, 6)) AS place,
+       coalesce(h.high_use, []) AS high_use, coalesce(c.challenges, 0) AS challenges
+FROM months a
+LEFT JOIN months b ON b.member_id = a.member_id AND b.month = a.month - INTERVAL 1 MONTH
+LEFT JOIN advice h ON h.activity_id = a.activity_id
+LEFT JOIN claimed c ON c.member_id = a.member_id AND c.month = a.month"""
+
+
 def normalized(spark: SparkSession, data_dir: str) -> DataFrame:
     return footprint.normalize_activity(read_table(spark, data_dir, "activities"))
 
@@ -181,3 +207,13 @@ def score_at_submission(spark: SparkSession, data_dir: str) -> DataFrame:
     normal = footprint.normalize_activity(read_table(spark, data_dir, "activities"), keep)
     members, events = (read_table(spark, data_dir, name) for name in ("members", "challenge_events"))
     return community.score_at_submission(footprint.activity_footprint(normal, keep=keep), members, events)
+
+
+def member_month_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly letter to each member: footprint, change, place among colleagues, advice and challenges."""
+    keep = ("submitted_at", "high_use")
+    activities = read_table(spark, data_dir, "activities")
+    normal = footprint.normalize_activity(activities, keep[:1]).withColumn("high_use", footprint.high_use_codes())
+    latest = footprint.member_period_footprint(footprint.activity_footprint(normal, keep=keep), keep[1:])
+    members, events = (read_table(spark, data_dir, name) for name in ("members", "challenge_events"))
+    return footprint.member_month_report(members, latest, events)
