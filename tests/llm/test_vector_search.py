@@ -52,6 +52,19 @@ def test_index_finds_the_neighbours(table):
     assert len(met) >= 0.9 * len(true)
 
 
+@pytest.mark.parametrize("size", [300, 2000, 6000])
+def test_the_index_alone_finds_nine_of_ten_neighbours(size):
+    rng = np.random.default_rng(size)
+    centres = rng.normal(size=(40, 32))
+    vectors = centres[rng.integers(40, size=size)] + 0.7 * rng.normal(size=(size, 32))
+    index = permutation_index.fit_index(vectors[:4096], 20)
+    ids, asked = np.arange(size), np.arange(0, size, 20)
+    i, j, _ = index.search(ids[asked], vectors[asked], ids, vectors)
+    met = set(zip(asked[i].tolist(), j.tolist()))
+    true = {(q, v) for q, _, v in brute(dict(enumerate(vectors)), asked.tolist(), 20)}
+    assert len(met & true) >= 0.9 * len(true)
+
+
 def test_footrule_equals_its_definition():
     rng = np.random.default_rng(2)
     index = permutation_index.PermutationIndex(rng.normal(size=(12, 5)), 4, math.inf)

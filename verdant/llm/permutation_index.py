@@ -8,12 +8,14 @@ true inner product.
 
 The radius is fitted on a bounded sample, so that it holds the stated share of true
 neighbours there; neighbours in the whole table are closer still. No candidate within it is
-left out. Queries that find too few are answered by an exact search.
+left out. Queries that find too few search again within a wider radius, and only those that
+still find too few compare all rows.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +24,9 @@ from pyspark.sql import functions as F
 from verdant.llm.vector_blocks import finite_vectors, nearest, sure_bound
 from verdant.session import shared_dir
 
+# Rows that cannot be among the best of this share of the table are not passed on.
+BOUND_SHARE = 8  # one row in eight at most, so that small tables are searched by the index as large ones are
+
 
 @dataclass(frozen=True)
 class PermutationIndex:
@@ -66,15 +71,18 @@ class PermutationIndex:
 def fit_index(vectors: np.ndarray, most: int, pivots: int = 256, places: int = 64, recall: float = 0.95) -> PermutationIndex:
     """An index whose radius holds ``recall`` of the ``most`` nearest neighbours within ``vectors``, the sample."""
     size = np.linalg.norm(vectors, axis=1, keepdims=True)
+    pivots = max(1, min(pivots, len(vectors) // 4))
     index = PermutationIndex((vectors / np.maximum(size, 1e-300))[:pivots], places, np.inf)
-    asked, held = vectors[:256], vectors[pivots:]
-    if len(held) <= 4 * most:
+    held = vectors[pivots:]  # a pivot heads its own list, so pivots would be unlike other queries
+    most = min(most, len(held) - 1)
+    if most < 1:
         return index
-    product = asked @ held.T
-    product[np.arange(len(asked))[:, None] == np.arange(pivots, len(vectors))] = -np.inf
-    true = np.argpartition(-product, most, axis=1)[:, :most]
-    distance = np.take_along_axis(index.footrule(index.weights(asked), index.weights(held)), true, axis=1)
-    return PermutationIndex(index.pivots, places, float(np.quantile(distance, recall)))
+    product = held[:256] @ held.T
+    np.fill_diagonal(product, -np.inf)
+    true = np.argpartition(-product, most - 1, axis=1)[:, :most]
+    weights = index.weights(held)
+    distance = np.take_along_axis(index.footrule(weights[:256], weights), true, axis=1)
+    return replace(index, radius=float(np.quantile(distance, recall)))
 
 
 def nearest_neighbours(
@@ -94,20 +102,26 @@ def nearest_neighbours(
     width = max((len(r.vector) for r in chosen), default=1)
     known = np.array([r.vector + [0.0] * (width - len(r.vector)) for r in chosen]).reshape(len(chosen), width)
     known_id, index = np.array([r.id for r in chosen], np.int64), fit_index(known, most)
+    total = rows.count()
+    part = total // BOUND_SHARE
 
     def useful(by: PermutationIndex):
         def search(query_id, query, row_id, row):
             i, j, score = by.search(query_id, query, row_id, row)
-            kept = score >= sure_bound(query_id, query, known_id, known, most)[i] - 1e-9 * np.abs(score)
+            kept = score >= sure_bound(query_id, query, known_id[:part], known[:part], most)[i] - 1e-9 * np.abs(score)
             return i[kept], j[kept], score[kept]
 
         return search
 
-    found = nearest(asked, rows, useful(index), most, "double").checkpoint()
-    enough = found.filter(F.col("rank") == min(most, max(rows.count() - 1, 1))).select(F.col("query_id").alias("id"))
-    short = asked.join(enough, "id", "left_anti").checkpoint()
-    if short.isEmpty():
-        return found
-    exact = PermutationIndex(index.pivots, index.places, np.inf)
-    again = nearest(short, rows, useful(exact), most, "double")
-    return found.join(short.select(F.col("id").alias("query_id")), "query_id", "left_anti").select(found.columns).unionByName(again)
+    wider = (index.radius + index.places * (index.places + 1)) / 2
+    results, left = [], asked
+    for radius in (index.radius, wider, np.inf):
+        found = nearest(left, rows, useful(replace(index, radius=radius)), most, "double").checkpoint()
+        enough = found.filter(F.col("rank") == min(most, max(total - 1, 1))).select(F.col("query_id").alias("id"))
+        short = left.join(enough, "id", "left_anti").checkpoint()
+        if radius == np.inf or short.isEmpty():
+            results.append(found)
+            break
+        results.append(found.join(enough.withColumnRenamed("id", "query_id"), "query_id", "left_semi").select(found.columns))
+        left = short
+    return reduce(DataFrame.unionByName, results)
