@@ -72,3 +72,19 @@ def test_parts_encode_like_whole_texts():
         assert sizes.tolist() == [len(w) for w in wanted]
         assert ids.tolist() == [i for w in wanted for i in w]
     assert encode(pa.array(["a <|endoftext|> b"]))[0].tolist().count(50256) == 1
+
+
+def test_forgotten_parts_are_encoded_again(monkeypatch):
+    import pyarrow as pa
+    from tokenizers import Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    monkeypatch.setattr(token_files, "REMEMBERED", 40)
+    token_files._encoder.cache_clear()
+    plain, encode, rng = Tokenizer.from_str(model), token_files._encoder(model), np.random.default_rng(3)
+    for size in (5, 30, 5, 90, 5, 5, 30):
+        texts = [" ".join(["often", *(f"word{n}" for n in rng.integers(0, 200, size)), "seen"]) for _ in range(3)]
+        ids, sizes = encode(pa.array(texts))
+        wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+        assert ids.tolist() == sum(wanted, []) and sizes.tolist() == [len(w) for w in wanted]

@@ -25,7 +25,7 @@ from verdant.session import shared_dir
 
 SHARD_DOCUMENTS = 1000
 WORD_BITS = 64
-REMEMBERED = 1_000_000  # parts of texts whose ids a Python worker keeps
+REMEMBERED = 300_000  # parts of texts whose ids a Python worker keeps
 FILE_SCHEMA = "part int, shard int, doc_ids array<long>, lengths array<int>, depth int, planes binary"
 
 
@@ -107,12 +107,18 @@ class WaveletMatrix:
         return out.astype(np.uint32)
 
 
+def _runs(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
+    """Positions of runs end to end; each starts at ``begin`` and has ``count`` places."""
+    return np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
     """A function from texts to (ids end to end, number of ids of each text), for a byte-level tokenizer.
 
     Such tokenizers never join text across a space that a visible character follows. Texts are
-    cut there, and each distinct part is encoded once for as long as it is remembered. New parts
+    cut there, and each distinct part is encoded once for as long as it is remembered. When there are
+    too many, those that came in most batches stay, half of the allowed number at most. New parts
     are encoded many at a time: a token that begins with a space begins the next part.
     """
     from tokenizers import Tokenizer
@@ -122,12 +128,22 @@ def _encoder(tokenizer: str):
     opens[[i for token, i in model.get_vocab().items() if token.startswith("\u0120")]] = True  # how a space is spelt
     known: dict[str, int] = {}  # part -> its number; ids of part n lie in spelt from ends[n] to ends[n + 1]
     spelt, ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
+    uses = np.zeros(0, np.int32)  # batches that held each part
 
     def encode(texts: list[str]) -> list[np.ndarray]:
         return [np.frombuffer(array("I", x.ids), np.uint32) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def forget() -> None:
+        nonlocal spelt, ends, uses
+        stay = np.argsort(-uses, kind="stable")[: REMEMBERED // 2]
+        stay = stay[uses[stay] > 1]
+        parts, count = list(known), np.diff(ends)[stay]
+        known.clear()
+        known.update((parts[i], n) for n, i in enumerate(stay.tolist()))
+        spelt, ends, uses = spelt[_runs(ends[stay], count)], np.concatenate([[0], np.cumsum(count)]), uses[stay] // 2
+
     def learn(parts: list[str]) -> None:
-        nonlocal spelt, ends
+        nonlocal spelt, ends, uses
         spaced = [p for p in parts if p.startswith(" ")]
         first = [p for p in parts if not p.startswith(" ")]
         joined = np.concatenate([spelt[:0], *encode(["".join(spaced[i : i + 500]) for i in range(0, len(spaced), 500)])])
@@ -135,9 +151,9 @@ def _encoder(tokenizer: str):
         sizes = np.concatenate([np.diff(np.flatnonzero(opens[joined]), append=len(joined)), np.array([len(x) for x in alone], np.int64)])
         known.update(zip(spaced + first, range(len(known), len(known) + len(parts))))
         spelt, ends = np.concatenate([spelt, joined, *alone]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
+        uses = np.concatenate([uses, np.zeros(len(parts), np.int32)])
 
     def run(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        nonlocal spelt, ends
         texts = texts.cast(pa.large_string()).fill_null("")
         if not len(texts):
             return spelt[:0], np.empty(0, np.int64)
@@ -157,17 +173,18 @@ def _encoder(tokenizer: str):
         use, names = (np.cumsum(used) - 1)[use], [n for n, held in zip(names, used.tolist()) if held]
         new = [n for n in names if n not in known]
         if len(known) + len(new) > REMEMBERED:
-            known.clear()
-            spelt, ends, new = spelt[:0], ends[:1], names
+            forget()
+            new = [n for n in names if n not in known]
         learn(new)
-        number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))[use]
+        number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
+        uses[number] += 1
+        number = number[use]
         begin, count = ends[number], ends[number + 1] - ends[number]
         places = start[whole.to_numpy(zero_copy_only=False)]
         entire = encode(texts.filter(whole).to_pylist())
         count[places] = [len(x) for x in entire]
         begin[places] = len(spelt) + np.cumsum(count[places]) - count[places]
-        where = np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
-        return np.concatenate([spelt, *entire])[where], np.add.reduceat(count, start)
+        return np.concatenate([spelt, *entire])[_runs(begin, count)], np.add.reduceat(count, start)
 
     return run
 
@@ -176,7 +193,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_c
     """Encode all texts and write them to ``folder``, a wavelet matrix for every thousand documents or so.
 
     ``tokenizer`` is the content of a byte-level tokenizer file. Its special tokens keep their
-    own ids where a text spells them. Every document ends with ``end_id``; null texts are empty. Documents are ordered by id, nulls first.
+    own ids where a text spells them. Every document ends with ``end_id``; null texts are empty. Documents are ordered by id,
+    nulls first; those with the same id by a hash of their text.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -195,7 +213,8 @@ def write_tokens(docs: DataFrame, tokenizer: str, end_id: int, folder: str, id_c
                 shard += 1
 
     ordered = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
-    ordered = ordered.repartitionByRange("id").sortWithinPartitions("id").select(F.spark_partition_id().alias("part"), "id", "text")
+    order = ["id", F.xxhash64("text")]  # rows that share an id, or have none, are spread over tasks too
+    ordered = ordered.repartitionByRange(*order).sortWithinPartitions(*order).select(F.spark_partition_id().alias("part"), "id", "text")
     ordered.mapInArrow(run, FILE_SCHEMA).write.parquet(folder)
 
 
