@@ -41,6 +41,14 @@ def test_small_sections_of_a_large_host_are_judged_apart(spark):
     assert {r.template for r in found if r.path.endswith("/about")} == {"/*/about"}
 
 
+def test_endless_nesting_needs_few_levels(spark):
+    urls = [f"http://trap.org/{'next/' * n}" for n in range(1000)] + [f"http://trap.org/{'a/7/b/' * n}" for n in range(1, 300)]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    found = url_filter.judge(pages, [("trap.org/a/", "block")]).collect()
+    assert len(found) == len(urls)
+    assert {(r.path.split("/")[1], r.template, r.verdict) for r in found if r.path != "/"} == {("next", "/next", "allow"), ("a", "/a/*/*", "block")}
+
+
 def test_calls_are_linked_ordered_checked_and_canonical(spark):
     schemas = {"add": {"properties": {"b": {"type": "integer"}, "a": {"type": "string"}}, "required": ["b"]}}
     calls = [

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from verdant.llm.row_numbers import ROW, numbered
+from verdant.llm.row_numbers import numbered, unused_name
 from verdant.session import shared_dir
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -180,9 +180,10 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
     column) its length; other columns are copied. Every row is a document of its own, also
     where ids are null or repeated.
     """
-    keyed = numbered(docs)
-    _, pieces = mix(keyed, row_col=ROW, **options)
-    cuts = pieces.groupBy(F.col("row").alias(ROW)).agg(F.collect_list(F.struct("first", "words")).alias("_cuts"))  # bounded by ``most`` passes
+    row, cuts_col, piece = (unused_name(docs, name) for name in ("_row", "_cuts", "_piece"))
+    keyed = numbered(docs, row)
+    _, pieces = mix(keyed, row_col=row, **options)
+    cuts = pieces.groupBy(F.col("row").alias(row)).agg(F.collect_list(F.struct("first", "words")).alias(cuts_col))  # bounded by ``most`` passes
 
     def cut(text: pa.Array, where: pa.Array) -> pa.Array:
         out = []
@@ -192,6 +193,6 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
         return pa.array(out, pa.list_(pa.string()))
 
     pieces_of = F.arrow_udf(cut, "array<string>").asNondeterministic()
-    shown = keyed.join(cuts, ROW).withColumn("_texts", pieces_of("text", "_cuts")).withColumn("_piece", F.explode("_texts"))
-    change = {"text": F.col("_piece"), "n_chars": F.length("_piece").cast("long")}
+    shown = keyed.join(cuts, row).withColumn(piece, pieces_of("text", cuts_col)).withColumn(piece, F.explode(piece))
+    change = {"text": F.col(piece), "n_chars": F.length(piece).cast("long")}
     return shown.select(*[change[c].alias(c) if c in change else F.col(c) for c in docs.columns])

@@ -23,5 +23,5 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_labels:
     """
     chosen = chosen_labels(labels, label, max_labels).toDF("_of", "_label")
     return docs.join(F.broadcast(chosen), docs["doc_id"] == chosen["_of"]).select(
-        docs["text"].alias("text"), F.col("_label").alias("label")
+        docs["text"].alias("text"), chosen["_label"].alias("label")
     )

@@ -2,7 +2,8 @@
 
 Paths of a host form a tree. Segments that vary become wildcards, which leaves few templates:
 numbers, values with one page, and values that are one of many with about as few pages under
-the same parent. A section stays, however small its share of the host. A template whose
+the same parent. A section stays, however small its share of the host. A segment that a path
+repeats counts once, wildcards too: traps for crawlers nest the same names without end. A template whose
 labelled pages do not differ clearly from those of its parent (the template with its last
 fixed segment opened) is merged into it. A template is rejected when the share of blocked
 pages among its labelled ones, smoothed towards the share among all, reaches one half.
@@ -89,7 +90,7 @@ def judge(pages: DataFrame, rules: Sequence[tuple[str, str]], id_col: str = "pag
     url = F.col(url_col)
     parts = pages.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), host_of(url).alias("host"), path_of(url).alias("path"))
     names = F.filter(F.split("path", "/"), lambda s: s != "")
-    parts = parts.withColumn("segments", F.transform(names, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s)))
+    parts = parts.withColumn("segments", F.array_distinct(F.transform(names, lambda s: F.when(s.rlike("[0-9]"), "*").otherwise(s))))
     known = parts.withColumn("found", best_rule(F.col("host"), F.col("path"), rules)).checkpoint()
     placed = known.join(templates(known), ["host", "segments"]).select("id", "host", "path", "found", "own")
     parent = F.regexp_replace("own", r"[^/*]+((?:/\*)*)$", "*$1")
