@@ -6,7 +6,7 @@ last return the columns of ``documents``. ``run`` writes every stage as Parquet
 again for the next, so a lost executor never costs more than the current stage.
 
 Every row is a document of its own, also where its ``doc_id`` is null or repeated. Null texts
-count as empty.
+count as empty. Columns beyond those of ``documents`` are carried along, whatever their names.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from verdant.llm import line_quality, mixing, pieces, simhash, toxicity
-from verdant.llm.row_numbers import ROW, numbered
+from verdant.llm.row_numbers import numbered, unused_name
 from verdant.session import shared_dir
 from verdant.sources.tables import read_table
 
@@ -27,25 +27,24 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents whose lines score below 0.3, learned from the quality labels."""
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label"))
     model = line_quality.fit_quality(docs, labels)
-    scored = docs.withColumn("_score", line_quality.quality_score("text", model))
-    return scored.filter("_score >= 0.3").select(docs.columns)
+    return docs.filter(line_quality.quality_score("text", model) >= 0.3)
 
 
 def keep_harmless(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents with an expected severity of 0.5 or more; the labels know two grades, harmless and toxic."""
     grades = read_table(spark, data_dir, "labels").select("doc_id", F.col("toxic").alias("grade"))
     model = toxicity.fit_severity(docs, grades)
-    scored = docs.withColumn("_severity", toxicity.expected_severity("text", model))
-    return scored.filter("_severity < 0.5").select(docs.columns)
+    return docs.filter(toxicity.expected_severity("text", model) < 0.5)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Of near-duplicate documents keep the one with the smallest id; one without an id only if none has one."""
-    keyed = numbered(docs)
-    groups = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4, id_col=ROW)
-    ranked = groups.join(keyed.select(ROW, "doc_id"), ROW).select("component_id", F.struct(F.col("doc_id").isNull(), "doc_id", ROW).alias("rank"))
-    kept = ranked.groupBy("component_id").agg(F.min("rank").alias("first")).select(f"first.{ROW}")
-    return keyed.join(kept, ROW, "left_semi").select(docs.columns)
+    row = unused_name(docs, "_row")
+    keyed = numbered(docs, row)
+    groups = simhash.near_duplicates(keyed, shingle_words=4, max_bits=4, id_col=row)
+    ranked = groups.join(keyed.select(row, "doc_id"), row).select("component_id", F.struct(F.col("doc_id").isNull(), "doc_id", row).alias("rank"))
+    kept = ranked.groupBy("component_id").agg(F.min("rank").alias("first")).select(f"first.{row}")
+    return keyed.join(kept, row, "left_semi").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
