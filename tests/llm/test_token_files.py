@@ -88,3 +88,55 @@ def test_forgotten_parts_are_encoded_again(monkeypatch):
         ids, sizes = encode(pa.array(texts))
         wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
         assert ids.tolist() == sum(wanted, []) and sizes.tolist() == [len(w) for w in wanted]
+
+
+def test_words_are_encoded_once_whatever_follows_them(monkeypatch):
+    """The same words before many marks and line breaks, made up for this test."""
+    import pyarrow as pa
+    import tokenizers
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        model = file.read()
+    plain, given = tokenizers.Tokenizer.from_str(model), []
+
+    class Recorded:
+        from_str = staticmethod(lambda content: Recorded())
+
+        def __getattr__(self, name):
+            return getattr(plain, name)
+
+        def encode_batch_fast(self, texts, **options):
+            given.extend(texts)
+            return plain.encode_batch_fast(texts, **options)
+
+    texts = [f"so marmalade{mark} and tangerine{mark}\nSo it{mark}" for mark in (",", ".", "!", ";", "?!", "'s", "...", ")", "%%%", "")]
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorded)
+    token_files._encoder.cache_clear()
+    try:
+        ids, _ = token_files._encoder(model)(pa.array(texts))
+    finally:
+        token_files._encoder.cache_clear()
+    assert ids.tolist() == [i for t in texts for i in plain.encode(t, add_special_tokens=False).ids]
+    assert "".join(given).count("marmalade") == "".join(given).count("tangerine") == 1
+
+
+@pytest.mark.parametrize("prefix", [False, True])
+def test_cuts_never_change_ids(prefix):
+    """Random mixtures, made up for this test, of characters that tokenizers treat differently."""
+    import json
+
+    import pyarrow as pa
+    from tokenizers import AddedToken, Tokenizer
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+        content = json.load(file)
+    content["pre_tokenizer"]["add_prefix_space"] = prefix
+    plain = Tokenizer.from_str(json.dumps(content))
+    plain.add_tokens([AddedToken("<l>", lstrip=True), AddedToken("<r>", rstrip=True), AddedToken("cat", single_word=True)])
+    signs = [*"abs'é .,-(1²\n\t\r\v\x00\x1c\x7f\x85\xa0  　​中䀀́Ġ", " ", " ", "  ", "'s", "'ll", "cat", "<l>", "<r>", "<|endoftext|>"]
+    rng, encode = np.random.default_rng(6), token_files._encoder(plain.to_str())
+    for _ in range(5):
+        texts = ["".join(rng.choice(signs, rng.integers(0, 14))) for _ in range(600)]
+        ids, sizes = encode(pa.array(texts))
+        for text, found in zip(texts, np.split(ids, np.cumsum(sizes)[:-1]), strict=True):
+            assert found.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)

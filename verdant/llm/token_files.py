@@ -8,6 +8,7 @@ ascending order of document id; lengths of the documents stand beside the planes
 
 from __future__ import annotations
 
+import re
 import uuid
 import zlib
 from array import array
@@ -112,79 +113,120 @@ def _runs(begin: np.ndarray, count: np.ndarray) -> np.ndarray:
     return np.repeat(begin - (np.cumsum(count) - count), count) + np.arange(count.sum())
 
 
+# The last two bytes in UTF-8 of white space outside ASCII.
+BLANKS = sorted({int.from_bytes(c.encode()[-2:]) for c in "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B)))})
+
+
+def _cuts(model) -> np.ndarray:
+    """For each pair of bytes, first byte times 256 plus second: whether a text can be cut between them.
+
+    No token of a byte-level tokenizer reaches from a visible character over a space. Where the usual pattern
+    is in force, none reaches from there over a line break or tab either, nor from a letter to another kind of character.
+    """
+    from tokenizers.pre_tokenizers import ByteLevel
+
+    byte = np.arange(256)
+    letter = (byte | 32 >= ord("a")) & (byte | 32 <= ord("z"))
+    cuts = np.outer(byte > 32, byte == 32)
+    usual = model.pre_tokenizer
+    if isinstance(usual, ByteLevel) and usual.use_regex and not usual.add_prefix_space and model.normalizer is None:
+        cuts |= np.outer(byte > 32, np.isin(byte, [9, 10, 13])) | np.outer(letter, (byte < 128) & ~letter)
+    for token in model.get_added_tokens_decoder().values():  # these are found before anything else
+        spelt = list(token.content.encode())
+        cuts[spelt[:-1], spelt[1:]] = False
+        if token.single_word or token.rstrip:
+            cuts[spelt[-1]] = False
+        if token.single_word:
+            cuts[:, spelt[0]] = False
+    return cuts.ravel()
+
+
+def _bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of large strings without nulls, and where each begins, with the end of the last."""
+    ends = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+    return np.frombuffer(texts.buffers()[2] or b"", np.uint8)[ends[0] : ends[-1]], ends - ends[0]
+
+
+def _strings(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The reverse of ``_bytes``."""
+    return pa.Array.from_buffers(pa.large_string(), len(ends) - 1, [None, pa.py_buffer(ends), pa.py_buffer(data)])
+
+
+def _after_blank(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space, or what may be some, ends before each place."""
+    last = data[at - 1]
+    return (last <= 32) | (last > 127) & np.isin(data[np.maximum(at, 2) - 2].astype(np.uint16) << 8 | last, BLANKS)
+
+
 @lru_cache(maxsize=1)
 def _encoder(tokenizer: str):
     """A function from texts to (ids end to end, number of ids of each text), for a byte-level tokenizer.
 
-    Such tokenizers never join text across a space that a visible character follows. Texts are
-    cut there, and each distinct part is encoded once for as long as it is remembered. When there are
-    too many, those that came in most batches stay, half of the allowed number at most. New parts
-    are encoded many at a time: a token that begins with a space begins the next part.
+    Texts are cut where no token can reach across, and each distinct part is encoded once for as long as
+    it is remembered. When there are too many, those that came in most batches stay, half of the allowed
+    number at most. New words are encoded many at a time: a token that begins with a space begins the next one.
     """
     from tokenizers import Tokenizer
 
     model = Tokenizer.from_str(tokenizer)
+    cuts = _cuts(model)
     opens = np.zeros(max(model.get_vocab().values()) + 1, bool)
     opens[[i for token, i in model.get_vocab().items() if token.startswith("\u0120")]] = True  # how a space is spelt
-    known: dict[str, int] = {}  # part -> its number; ids of part n lie in spelt from ends[n] to ends[n + 1]
+    added = "|".join(["^$", *(re.escape(token.content) for token in model.get_added_tokens_decoder().values())])
+    known = pa.array([], pa.large_string())  # ids of part n lie in spelt from ends[n] to ends[n + 1]
     spelt, ends = np.empty(0, np.uint32), np.zeros(1, np.int64)
     uses = np.zeros(0, np.int32)  # batches that held each part
 
-    def encode(texts: list[str]) -> list[np.ndarray]:
-        return [np.frombuffer(array("I", x.ids), np.uint32) for x in model.encode_batch_fast(texts, add_special_tokens=False)]
+    def encode(texts: pa.Array) -> list[np.ndarray]:
+        found = model.encode_batch_fast(texts.to_pylist(), add_special_tokens=False)
+        return [np.frombuffer(array("I", x.ids), np.uint32) for x in found]
 
     def forget() -> None:
-        nonlocal spelt, ends, uses
+        nonlocal known, spelt, ends, uses
         stay = np.argsort(-uses, kind="stable")[: REMEMBERED // 2]
         stay = stay[uses[stay] > 1]
-        parts, count = list(known), np.diff(ends)[stay]
-        known.clear()
-        known.update((parts[i], n) for n, i in enumerate(stay.tolist()))
-        spelt, ends, uses = spelt[_runs(ends[stay], count)], np.concatenate([[0], np.cumsum(count)]), uses[stay] // 2
-
-    def learn(parts: list[str]) -> None:
-        nonlocal spelt, ends, uses
-        spaced = [p for p in parts if p.startswith(" ")]
-        first = [p for p in parts if not p.startswith(" ")]
-        joined = np.concatenate([spelt[:0], *encode(["".join(spaced[i : i + 500]) for i in range(0, len(spaced), 500)])])
-        alone = encode(first)
+        count = np.diff(ends)[stay]
+        spelt, ends = spelt[_runs(ends[stay], count)], np.concatenate([[0], np.cumsum(count)])
+        known, uses = known.take(pa.array(stay)), uses[stay] // 2
+
+    def learn(parts: pa.Array) -> np.ndarray:
+        """Encode new parts; returns their numbers."""
+        nonlocal known, spelt, ends, uses
+        data, place = _bytes(parts)
+        spaces = np.concatenate([[0], np.cumsum(data == 32)])[place]
+        word = (data[place[:-1]] == 32) & (np.diff(spaces) == 1) & ~_after_blank(data, place[1:])
+        word &= ~pc.match_substring_regex(parts, added).to_numpy(zero_copy_only=False)
+        words, others = parts.filter(pa.array(word)), parts.filter(pa.array(~word))
+        data, place = _bytes(words)
+        joined = np.concatenate([spelt[:0], *encode(_strings(data, np.append(place[:-1:500], place[-1])))])
+        alone = encode(others)
         sizes = np.concatenate([np.diff(np.flatnonzero(opens[joined]), append=len(joined)), np.array([len(x) for x in alone], np.int64)])
-        known.update(zip(spaced + first, range(len(known), len(known) + len(parts))))
+        known = pa.concat_arrays([known, words, others])
         spelt, ends = np.concatenate([spelt, joined, *alone]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
         uses = np.concatenate([uses, np.zeros(len(parts), np.int32)])
+        return len(known) - len(parts) + np.where(word, np.cumsum(word) - 1, len(words) + np.cumsum(~word) - 1)
 
     def run(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         texts = texts.cast(pa.large_string()).fill_null("")
         if not len(texts):
             return spelt[:0], np.empty(0, np.int64)
-        # A space before other white space is no cut: such texts are encoded whole.
-        whole = pc.match_substring_regex(texts, r" [\s\v\p{Z}\x{85}]| $")
-        cut = pc.split_pattern(pc.if_else(whole, pa.scalar("", pa.large_string()), texts), " ")
-        size = pc.list_value_length(cut).to_numpy()
-        start = np.cumsum(size) - size
-        parts = pc.list_flatten(cut).dictionary_encode()
-        use, names = parts.indices.to_numpy(), parts.dictionary.to_pylist()
-        # The first part of a text has no space before it: it is another part than the same word inside a text.
-        heads, place = np.unique(use[start], return_inverse=True)
-        use = use.copy()
-        use[start] = len(names) + place
-        names = [" " + n for n in names] + [names[i] for i in heads]
-        used = np.bincount(use, minlength=len(names)) > 0
-        use, names = (np.cumsum(used) - 1)[use], [n for n, held in zip(names, used.tolist()) if held]
-        new = [n for n in names if n not in known]
-        if len(known) + len(new) > REMEMBERED:
+        data, borders = _bytes(texts)
+        at = np.flatnonzero(cuts[data[:-1].astype(np.uint16) << 8 | data[1:]]) + 1
+        at = np.sort(np.concatenate([at[~_after_blank(data, at)], borders]), kind="stable")
+        at = at[np.diff(at, prepend=-1) > 0]
+        parts = _strings(data, at).dictionary_encode()
+        number = pc.index_in(parts.dictionary, known).fill_null(-1).to_numpy()
+        if len(known) + np.count_nonzero(number < 0) > REMEMBERED:
             forget()
-            new = [n for n in names if n not in known]
-        learn(new)
-        number = np.fromiter(map(known.__getitem__, names), np.int64, len(names))
+            number = pc.index_in(parts.dictionary, known).fill_null(-1).to_numpy()
+        new = number < 0
+        if new.any():
+            number = number.astype(np.int64)
+            number[new] = learn(parts.dictionary.filter(pa.array(new)))
         uses[number] += 1
-        number = number[use]
+        number = number[parts.indices.to_numpy()]
         begin, count = ends[number], ends[number + 1] - ends[number]
-        places = start[whole.to_numpy(zero_copy_only=False)]
-        entire = encode(texts.filter(whole).to_pylist())
-        count[places] = [len(x) for x in entire]
-        begin[places] = len(spelt) + np.cumsum(count[places]) - count[places]
-        return np.concatenate([spelt, *entire])[_runs(begin, count)], np.add.reduceat(count, start)
+        return spelt[_runs(begin, count)], np.diff(np.concatenate([[0], np.cumsum(count)])[np.searchsorted(at, borders)])
 
     return run
 
