@@ -8,6 +8,7 @@ ascending order of document id; lengths of the documents stand beside the planes
 
 from __future__ import annotations
 
+import os
 import re
 import uuid
 import zlib
@@ -168,6 +169,7 @@ def _encoder(tokenizer: str):
     """
     from tokenizers import Tokenizer
 
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task on every core already
     model = Tokenizer.from_str(tokenizer)
     cuts = _cuts(model)
     opens = np.zeros(max(model.get_vocab().values()) + 1, bool)
