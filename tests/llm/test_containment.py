@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pyarrow as pa
+import xxhash
 from pyspark.sql import functions as F
 
 from verdant.llm import containment
@@ -46,6 +47,27 @@ def test_prints_of_parts_merge_into_that_of_the_whole(spark):
         assert r.both.split() == [h for i, h in enumerate(hashes) if i < 32 or h < limit]
 
 
+def plain_print(text):
+    """The fingerprint of a text's bytes, shingle by shingle."""
+    words, factors = text.split(), containment._ODD.tolist()
+    found = set()
+    for i in range(max(1, len(words) - 4) if words else 0):
+        x = sum(xxhash.xxh64_intdigest(w) * f for w, f in zip(words[i : i + 5], factors)) % 2**64
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            x = (x ^ x >> shift) * factor % 2**64
+        found.add(x ^ x >> 31)
+    return " ".join(f"{h:016x}" for i, h in enumerate(sorted(found)) if i < 32 or h < 2**60)
+
+
+def test_prints_equal_their_definition_also_for_damaged_texts(spark):
+    texts = [made(n, n).encode() for n in (1, 4, 5, 6, 40, 2000)]
+    texts += [b"", b" \n", b"a b c d e " * 500, "Ünï çödé \0 x y z".encode(), texts[4]]
+    texts += [b"\xff\xfe one two three \xc3 four five six"]  # corrupted for the test: not valid UTF-8
+    table = spark.createDataFrame(list(enumerate(texts)), "i int, text binary").withColumn("text", F.expr("cast(text as string)"))
+    found = table.select("i", containment.fingerprint("text").alias("x")).orderBy("i").collect()
+    assert [r.x for r in found] == [plain_print(t) for t in texts]
+
+
 def test_odd_texts(spark):
     texts = [None, "", " \t\n", "one", "one two", "one  two\v", "b " * 30_000, "b " * 9, "b b b b b", "Ünï çödé \x00 x y z"]
     table = spark.createDataFrame(list(enumerate(texts)), "i int, text string").withColumn("x", containment.fingerprint("text"))

Text fingerprints: hash words from their bytes, sort hashes instead of tabling them

Symptom: op11_threshold_sketch spent most of its CPU time in Python while making fingerprints of texts.
Evidence: In a profile of 5,000 documents, over half of the time turned distinct words into Python strings one by one, and a sixth went into np.unique's hash table.
Fix: Arrow hands over all words' bytes in one call, and each text's hashes are sorted and repeats dropped; results are the same, and texts that are not valid UTF-8 no longer stop the job.
Effect: at 0.6 GB of input CPU 755 -> 545 s, shuffle 0.69 -> 0.69 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 52 -> 34 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5140 -> 2876 s, shuffle 6.84 -> 6.84 GB, spill 0.00 -> 0.00 GB, read 6.10 -> 6.10 GB, longest task 69 -> 35 s, peak JVM execution memory of a task 170 -> 170 MB; with hot keys, at 0.6 GB of input CPU 409 -> 340 s, shuffle 0.20 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 21 -> 16 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -35,13 +35,20 @@ def _mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _distinct(hashes: np.ndarray) -> np.ndarray:
+    """The distinct hashes, rising; for one text's hashes sorting takes less time than the table that np.unique fills."""
+    hashes = np.sort(hashes)
+    return hashes[np.diff(hashes, prepend=~hashes[:1]) != 0]
+
+
 def shingle_hashes(column: pa.Array) -> list[np.ndarray]:
     """The distinct shingle hashes of each text, rising. Fewer than five words are one shingle, no word is none."""
     parts = pc.ascii_split_whitespace(column.cast(pa.large_string()).fill_null(""))
     words, rows = pc.list_flatten(parts), pc.list_parent_indices(parts)
     held = pc.greater(pc.binary_length(words), 0)
     words, rows = words.filter(held).dictionary_encode(), rows.filter(held).to_numpy()
-    known = np.array([xxhash.xxh64_intdigest(w) for w in words.dictionary.to_pylist()], np.uint64)
+    known = words.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+    known = np.fromiter(map(xxhash.xxh64_intdigest, known), np.uint64, len(known))
     count = len(rows)
     word = np.append(known[words.indices.to_numpy()], np.zeros(SHINGLE, np.uint64))
     row = np.append(rows, np.full(SHINGLE, -1))
@@ -53,7 +60,7 @@ def shingle_hashes(column: pa.Array) -> list[np.ndarray]:
     few = np.flatnonzero((np.diff(ends) > 0) & (np.diff(ends) < SHINGLE))
     whole[ends[few]] = True
     hashes, ends = _mixed(total[whole]), np.append(0, np.cumsum(whole))[ends]
-    return [np.unique(hashes[a:b]) for a, b in zip(ends, ends[1:])]
+    return [_distinct(hashes[a:b]) for a, b in zip(ends, ends[1:])]
 
 
 def fingerprint(text: Column | str) -> Column:
