@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -37,6 +38,25 @@ def test_integer_products_are_exact(table):
     assert all(r.score == int(rows[r.query_id] @ rows[r.vec_id]) for r in found)
 
 
+def test_vectors_of_one_length_take_no_copy_for_each_pair():
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(1200, 64))
+    vectors = np.floor(256 * vectors / np.linalg.norm(vectors, axis=1, keepdims=True))
+    vectors[:10] = vectors[0]
+    ids, asked = np.arange(1200), np.arange(0, 1200, 3)
+    search = inner_products.pruned_search(5, ids[:100], vectors[:100])
+    tracemalloc.start()
+    i, j, score = search(ids[asked], vectors[asked], ids, vectors)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < len(asked) * inner_products.STEP * 64 * 8 / 2
+    product = vectors @ vectors.T
+    np.fill_diagonal(product, -np.inf)
+    assert (score == product[asked[i], j]).all()
+    for n, q in enumerate(asked):
+        assert sorted(score[i == n])[-5:] == sorted(product[q])[-5:]
+
+
 def test_huge_components_stop_at_the_limits():
     big = np.array([[1e30, 1.0]])
     assert inner_products.exact_products(big, big).tolist() == [2**63 - 1]

Highest inner products: multiply blocks as matrices instead of copying each pair

Symptom: op5_norm_sorted_products spent most of its CPU time in the Python search for the highest products.
Evidence: Where vectors are nearly of one length, few pairs are ruled out early, and a profile of four blocks showed nearly all time in copying both vectors of every remaining pair and multiplying them one pair at a time.
Fix: Queries that still have candidates are multiplied with the block of rows as one matrix product; order by length, bounds and exact final scores are unchanged.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 256 -> 196 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 9 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB; at 6 GB of input CPU 6383 -> 1632 s, shuffle 1.04 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.28 GB, longest task 432 -> 94 s, peak JVM execution memory of a task 319 -> 319 MB; with hot keys, at 0.6 GB of input CPU 233 -> 179 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -3,9 +3,10 @@
 Vectors are processed by falling length. All are rotated onto the singular vectors of the
 longest ones, which gathers most of a product in its first terms; the rest is at most the
 product of the two remaining lengths (Cauchy-Schwarz). Whatever cannot reach a query's
-k-th best score so far is passed over. Every block starts from the k-th best score among
-the longest vectors of the whole table, a sample of bounded size. Rotation and bounds only
-decide what is looked at: scores are exact integer products.
+k-th best score so far is passed over; queries with rows left get their products as one
+matrix. Every block starts from the k-th best score among the longest vectors of the whole
+table, a sample of bounded size. Rotation and bounds only decide what is looked at: scores
+are exact integer products.
 """
 
 from __future__ import annotations
@@ -53,15 +54,15 @@ def pruned_search(most: int, longest_id: np.ndarray, longest: np.ndarray):
             reach = q[open_, :LEAD] @ x[part, :LEAD].T + q_rest[open_, None] * x_rest[part]
             near = reach >= (bound - slack)[open_, None]
             near &= query_id[open_, None] != row_id[part]
+            hopeful = near.any(axis=1)
+            open_, near = open_[hopeful], near[hopeful]
+            score = query[open_] @ row[part].T
+            near &= score >= (bound - slack)[open_, None]
             i, j = np.nonzero(near)
-            score = np.einsum("ij,ij->i", query[open_[i]], row[part[j]])
-            kept = score >= (bound - slack)[open_[i]]
-            i, j, score = open_[i[kept]], part[j[kept]], score[kept]
-            found.append((i, j))
-            block = np.full((len(query), len(part)), -np.inf)
-            block[i, np.searchsorted(np.sort(part), j)] = score
-            top = np.sort(np.concatenate([top, block], axis=1), axis=1)[:, -most:]
-            bound = np.maximum(bound, top[:, 0])
+            found.append((open_[i], part[j]))
+            seen = np.concatenate([top[open_], np.where(near, score, -np.inf)], axis=1)
+            top[open_] = np.partition(seen, -most, axis=1)[:, -most:]
+            bound = np.maximum(bound, top.min(axis=1))
         i, j = (np.concatenate([f[n] for f in found]) if found else np.empty(0, int) for n in (0, 1))
         return i, j, exact_products(query[i], row[j])
 
