@@ -67,6 +67,23 @@ def test_every_pair_within_four_bits_meets_at_a_home():
     assert met.all()
 
 
+def test_linked_fingerprints_meet_though_many_are_posted_only_at_home(spark):
+    rng = np.random.default_rng(8)
+    bits = rng.integers(-(2**63), 2**63, 600)
+    near = bits.copy()
+    for _ in range(4):
+        near ^= np.left_shift(1, rng.integers(0, 64, 600))
+    rows = [(int(b), n) for n, b in enumerate([*bits, *near])]
+    posted, homes = [set() for _ in rows], [set() for _ in rows]
+    for r in simhash._post(spark.createDataFrame(rows, "bits long, node long")).collect():
+        posted[r.node].add(r.anchor)
+        if r.home:
+            homes[r.node].add(r.anchor)
+    assert all(posted[n] & homes[n + 600] or posted[n + 600] & homes[n] for n in range(600))
+    every = sum((simhash.anchors(bits.view(np.uint64), segment) >= 0).sum() for segment in range(3))
+    assert sum(map(len, posted[:600])) < 0.6 * every
+
+
 def test_busy_anchors_are_cut_into_cells_without_losing_links(spark, monkeypatch):
     docs = spark.range(400).selectExpr("id doc_id", "concat_ws(' ', transform(sequence(1, 200), i -> if(i = id % 40, 'new', 'w' || i))) text")
     whole = {r.doc_id: r.component_id for r in simhash.near_duplicates(docs).collect()}

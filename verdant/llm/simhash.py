Near duplicates: post half as many anchors and move them once

Symptom: op4_simhash_near_dedup shuffled about as many bytes as it reads.
Evidence: The postings of fingerprints to anchors, 9.8 million rows for 256,410 documents, were shuffled twice: 176 MB to look up busy anchors and 279 MB to compare postings.
Fix: Of two values one bit apart one has an even number of set bits, so only those are posted to neighbouring anchors and all links are still found; busy anchors are broadcast, as there are at most 524,288 of them however many documents come.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 576 -> 462 s, shuffle 0.66 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 168 -> 101 MB; at 6 GB of input CPU 3034 -> 2409 s, shuffle 6.65 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 44 -> 42 s, peak JVM execution memory of a task 336 -> 269 MB; with hot keys, at 0.6 GB of input CPU 397 -> 381 s, shuffle 0.53 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 12 -> 14 s, peak JVM execution memory of a task 134 -> 118 MB.

@@ -8,9 +8,11 @@ How links are found. The 64 bits are cut into three segments of 21 or 22 bits. F
 differing bits leave at least one segment with at most one of them. In each segment the
 anchors are the words whose first 15 bits are a codeword of the [15, 11] Hamming code;
 every segment value lies within covering radius 1 of exactly one anchor, its home. A
-fingerprint is posted to every anchor that is home to a value at most one bit away (all
-such anchors lie within covering radius plus threshold). So of two linked fingerprints,
-one always meets the other at its own home, and only those meetings are compared.
+fingerprint with an even number of set bits in the segment is posted to every anchor that is
+home to a value at most one bit away (all such anchors lie within covering radius plus
+threshold), one with an odd number only to its home. Values one bit apart are never both odd
+or both even, so of two linked fingerprints one always meets the other at its home, and only
+those meetings are compared.
 
 Scale. Equal fingerprints are collapsed first, so exact copies cost one comparison. An
 anchor with many postings is cut into cells of bounded size, and a cell returns a
@@ -37,6 +39,7 @@ HASH_SEED = 42
 SEGMENTS = ((0, 21), (21, 21), (42, 22))  # first bit and number of bits
 CODE_BITS = 15
 CELL_ROWS = 2048
+PART_ROWS = 20_000  # fingerprints posted by one task
 
 
 def shingle_hashes(text: str | None, shingle_words: int) -> list[int]:
@@ -99,6 +102,15 @@ def anchors(bits: np.ndarray, segment: int) -> np.ndarray:
     return np.concatenate([home, rest], axis=1)
 
 
+def postings(bits: np.ndarray, segment: int) -> np.ndarray:
+    """``anchors`` without those that another fingerprint's posting makes needless."""
+    start, length = SEGMENTS[segment]
+    found = anchors(bits, segment)
+    odd = np.bitwise_count((bits >> np.uint64(start)) & np.uint64((1 << length) - 1)) % 2 == 1
+    found[odd, 1:] = -1
+    return found
+
+
 def _post(distinct: DataFrame) -> DataFrame:
     """One row per fingerprint and anchor; ``home`` marks the fingerprint's own anchor of the segment."""
 
@@ -107,7 +119,7 @@ def _post(distinct: DataFrame) -> DataFrame:
             bits = batch.column(0).to_numpy().view(np.uint64)
             node = batch.column(1).to_numpy()
             for segment in range(len(SEGMENTS)):
-                found = anchors(bits, segment)
+                found = postings(bits, segment)
                 row, column = np.nonzero(found >= 0)
                 arrays = [(segment << 22) | found[row, column], bits.view(np.int64)[row], node[row], column == 0]
                 yield pa.RecordBatch.from_arrays([pa.array(a) for a in arrays], ["anchor", "bits", "node", "home"])
@@ -179,14 +191,16 @@ def near_duplicates(
     shared_dir(docs.sparkSession)
     marked = fingerprints(docs, shingle_words, id_col, text_col).checkpoint()
     distinct = marked.filter("id is not null").groupBy("bits").agg(F.min("id").alias("node")).checkpoint()
-    posted = _post(distinct)
+    many = distinct.count()
+    posted = _post(distinct.repartition(many // PART_ROWS + 1, "bits"))
     busy = (
         posted.groupBy(F.col("anchor").alias("busy"))
         .agg(F.ceil(F.count(F.lit(1)) / CELL_ROWS).cast("int").alias("chunks"))
         .filter("chunks > 1")
         .checkpoint()
     )
-    chunked = posted.join(busy, posted["anchor"] == busy["busy"], "left").selectExpr(
+    # There are 2**19 anchors whatever the number of documents, so busy ones always fit a broadcast.
+    chunked = posted.join(F.broadcast(busy), posted["anchor"] == busy["busy"], "left").selectExpr(
         "anchor", "bits", "node", "home", "coalesce(chunks, 1) chunks", "pmod(xxhash64(bits), coalesce(chunks, 1)) mine"
     )
     meets = chunked.selectExpr(
@@ -195,7 +209,7 @@ def near_duplicates(
            || if(home, transform(filter(sequence(0, chunks - 1), k -> k <> mine), k -> struct(cast(mine as int) row,
            cast(k as bigint) col, true as_home, false as_post)), array()))""",
     )
-    bins = max(1, distinct.count() * 45 // 50_000)
+    bins = max(1, many * 45 // 50_000)
     cells = meets.selectExpr("xxhash64(anchor, row, col) cell", "bits", "node", "as_home", "as_post")
     links = (
         cells.withColumn("bin", F.expr(f"pmod(cell, {bins})"))
